@@ -132,7 +132,11 @@ def feedbacks(cores: DataFrame, responses: DataFrame, questions: DataFrame) -> D
     """
     dim = feedback_dimension(cores, questions)
     facts = feedback_answers(responses)
-    joined = join_dimension(facts, dim, facts["key"] == dim["joinId"])
+    return feedback_documents(join_dimension(facts, dim, facts["key"] == dim["joinId"]))
+
+
+def feedback_documents(joined: DataFrame) -> DataFrame:
+    """Final projection of answer rows paired with their groups and question labels."""
     user_id = C.respondent_id(F.col("caseId"), F.col("questionId"), F.col("answer_text"))
     return joined.select(
         "consultationId",

@@ -10,7 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from consultflow.plans import documents, reports
+from consultflow.plans import documents, ingest, reports, staged
+from consultflow.sources import drops, storage
 from consultflow.sources import collections as load
 
 
@@ -222,3 +223,31 @@ def campaign_answers(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def approx_top_answers(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.approx_top_answers(load.questions(spark, base_dir), load.responses(spark, base_dir))
+
+
+def ingest_response_drops(spark: SparkSession, base_dir: str) -> DataFrame:
+    return drops.ingest(load.response_drops(spark, base_dir))
+
+
+def drop_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
+    return drops.quarantine(load.response_drops(spark, base_dir))
+
+
+def upsert_responses(spark: SparkSession, base_dir: str) -> DataFrame:
+    return ingest.upsert_responses(load.responses(spark, base_dir), load.response_drops(spark, base_dir))
+
+
+def infer_drop_schema(spark: SparkSession, base_dir: str) -> DataFrame:
+    drop_table = load.table_path(base_dir, "response_drops")
+    stage = storage.work_dir(spark, "infer_drop_schema", storage.fingerprint(spark, [drop_table]))
+    return ingest.infer_drop_schema(spark, load.response_drops(spark, base_dir), stage)
+
+
+def consultation_slice(spark: SparkSession, base_dir: str) -> DataFrame:
+    key = ingest.slice_key(load.cores(spark, base_dir))
+    target = storage.work_dir(spark, "consultation_slice")
+    return ingest.consultation_slice(spark, base_dir, key, target)
+
+
+def feedbacks_restart(spark: SparkSession, base_dir: str) -> DataFrame:
+    return staged.feedbacks_restartable(spark, base_dir)

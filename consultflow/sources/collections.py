@@ -43,9 +43,28 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     return df.select(columns)
 
 
+# Collections whose rows fan out into many output rows (answers, documents).
+FACT_COLLECTIONS = ("responses", "response_drops")
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin the rows over the cluster when the scan has fewer splits than cores.
+
+    A fact table landed as one or a few files would otherwise parse JSON and
+    build every fanned-out document row in a handful of tasks. Inputs with
+    enough files keep their scan partitioning and pay no shuffle.
+    """
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < parallelism:
+        return df.repartition(parallelism)
+    return df
+
+
 def read_collection(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read one collection with its declared schema."""
     raw = spark.read.parquet(table_path(base_dir, name))
+    if name in FACT_COLLECTIONS:
+        raw = spread(raw)
     return conform(raw, schemas.COLLECTIONS[name])
 
 

@@ -158,3 +158,15 @@ COLLECTIONS = {
     "question_totals": QUESTION_TOTALS,
     "response_drops": RESPONSE_DROPS,
 }
+
+
+def ddl(data_type: T.DataType) -> str:
+    """Type text with every field name quoted, for functions taking a type string."""
+    if isinstance(data_type, T.StructType):
+        inner = ", ".join(f"`{f.name}`: {ddl(f.dataType)}" for f in data_type.fields)
+        return f"STRUCT<{inner}>"
+    if isinstance(data_type, T.ArrayType):
+        return f"ARRAY<{ddl(data_type.elementType)}>"
+    if isinstance(data_type, T.MapType):
+        return f"MAP<{ddl(data_type.keyType)}, {ddl(data_type.valueType)}>"
+    return data_type.simpleString()

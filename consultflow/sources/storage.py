@@ -53,6 +53,22 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         out.close()
 
 
+def fingerprint(spark: SparkSession, paths: list[str]) -> str:
+    """Short digest of paths with their sizes and modification times.
+
+    Staged results are keyed by it, so changed inputs never reuse old stages.
+    """
+    import hashlib
+
+    digest = hashlib.sha1()
+    for path in paths:
+        fs, jpath = _fs(spark, path)
+        summary = fs.getContentSummary(jpath)
+        status = fs.getFileStatus(jpath)
+        digest.update(f"{fs.makeQualified(jpath).toString()}|{summary.getLength()}|{status.getModificationTime()}".encode())
+    return digest.hexdigest()[:16]
+
+
 def work_dir(spark: SparkSession, *parts: str) -> str:
     """A folder under the cluster's shared checkpoint folder.
 
