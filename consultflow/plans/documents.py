@@ -37,6 +37,11 @@ def _answers(responses: DataFrame, *extra) -> DataFrame:
 
 # --- users -------------------------------------------------------------------
 
+USERS_SCHEMA = (
+    "userId string, name string, email string, country string, "
+    "consultationId string, feedbackId string, userType string"
+)
+
 
 def users(cores: DataFrame, responses: DataFrame) -> DataFrame:
     """Respondent details, one row per answer of every matched submission.

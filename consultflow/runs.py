@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from consultflow.plans import documents, ingest, reports, staged
 from consultflow.sources import drops, storage
+from consultflow.streaming import jobs as streams
+from consultflow.streaming import sources as stream_sources
 from consultflow.sources import collections as load
 
 
@@ -251,3 +253,85 @@ def consultation_slice(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def feedbacks_restart(spark: SparkSession, base_dir: str) -> DataFrame:
     return staged.feedbacks_restartable(spark, base_dir)
+
+
+# --- streaming jobs: run to the end of the available input, then read the sink ---
+
+
+def _stream_folder(spark: SparkSession, base_dir: str, job: str, tables: tuple[str, ...]) -> str:
+    inputs = [load.table_path(base_dir, name) for name in tables]
+    return storage.work_dir(spark, "streams", job, storage.fingerprint(spark, inputs))
+
+
+def stream_users(spark: SparkSession, base_dir: str) -> DataFrame:
+    folder = _stream_folder(spark, base_dir, "users", ("cores", "responses"))
+    query = streams.stream_users(
+        stream_sources.stream_table(spark, base_dir, "responses"), load.cores(spark, base_dir),
+        f"{folder}/sink", f"{folder}/checkpoint",
+    )
+    streams.run(query)
+    return spark.read.schema(documents.USERS_SCHEMA).json(f"{folder}/sink")
+
+
+def stream_response_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    folder = _stream_folder(spark, base_dir, "response_counts", ("responses",))
+    for query in streams.stream_response_counts(
+        stream_sources.stream_table(spark, base_dir, "responses"), f"{folder}/tables", f"{folder}/checkpoint"
+    ):
+        streams.run(query)
+    return streams.response_counts_table(spark, f"{folder}/tables")
+
+
+def stream_latest_responses(spark: SparkSession, base_dir: str) -> DataFrame:
+    folder = _stream_folder(spark, base_dir, "latest_responses", ("responses",))
+    streams.run(
+        streams.stream_latest_responses(
+            stream_sources.stream_table(spark, base_dir, "responses"), f"{folder}/table", f"{folder}/checkpoint"
+        )
+    )
+    return streams.latest_responses_table(spark, f"{folder}/table")
+
+
+def stream_late_submission_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
+    folder = _stream_folder(spark, base_dir, "late_submission_alerts", ("cores", "responses"))
+    streams.run(
+        streams.stream_late_submission_alerts(
+            stream_sources.stream_table(spark, base_dir, "responses"), load.cores(spark, base_dir),
+            f"{folder}/sink", f"{folder}/checkpoint",
+        )
+    )
+    return spark.read.schema("feedbackId string, consultationId string").parquet(f"{folder}/sink")
+
+
+def stream_campaign_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
+    folder = _stream_folder(spark, base_dir, "campaign_alerts", ("questions", "responses"))
+    streams.run(
+        streams.stream_campaign_alerts(
+            stream_sources.stream_table(spark, base_dir, "responses"), load.questions(spark, base_dir),
+            f"{folder}/alerts", f"{folder}/checkpoint",
+        )
+    )
+    return stream_sources.BatchTable(spark, f"{folder}/alerts").read("consultationKey string, text string")
+
+
+def stream_windowed_submissions(spark: SparkSession, base_dir: str) -> DataFrame:
+    folder = _stream_folder(spark, base_dir, "windowed_submissions", ("responses",))
+    streams.run(
+        streams.stream_windowed_submissions(
+            stream_sources.stream_table(spark, base_dir, "responses"), f"{folder}/sink", f"{folder}/checkpoint"
+        )
+    )
+    return spark.read.schema(
+        "consultationKey string, windowStart timestamp, windowEnd timestamp, submissions bigint"
+    ).parquet(f"{folder}/sink")
+
+
+def stream_ingest_drops(spark: SparkSession, base_dir: str) -> DataFrame:
+    folder = _stream_folder(spark, base_dir, "ingest_drops", ("response_drops",))
+    streams.run(
+        streams.stream_ingest_drops(
+            stream_sources.stream_table(spark, base_dir, "response_drops"),
+            f"{folder}/valid", f"{folder}/quarantine", f"{folder}/checkpoint",
+        )
+    )
+    return stream_sources.BatchTable(spark, f"{folder}/valid").read(streams.VALID_DROP_SCHEMA)
