@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from consultflow.functions import columns as C
 from consultflow.functions import text as X
+from consultflow.operators.graph import connected_components
 from consultflow.operators.joins import bounded_broadcast, join_dimension
 from consultflow.operators.unnest import link_groups
 from consultflow.plans.common import (
@@ -886,3 +887,79 @@ def approx_top_answers(questions: DataFrame, responses: DataFrame, support: floa
     counts = rows.groupBy("text").agg(F.count(F.lit(1)).alias("approxCount"))
     total = counts.agg(F.sum("approxCount")).collect()[0][0] or 0
     return counts.filter(F.col("approxCount") >= F.lit(total * support)).select("text", "approxCount")
+
+
+# --- consultation families --------------------------------------------------------
+
+
+def linked_consultation_components(cores: DataFrame) -> DataFrame:
+    """Families of consultations connected through shared linked parent questions.
+
+    The graph is bipartite (consultation - parent question), so a parent
+    shared by many consultations adds one edge per consultation rather than
+    an edge per pair. Parents carry no label; a family is named by its
+    smallest consultation id.
+    """
+    links = cores.select("name", F.explode(F.col("links").getField("parentId")).alias("parent")).filter(
+        F.col("parent").isNotNull()
+    )
+    consultation = F.concat(F.lit("c:"), F.col("name"))
+    parent = F.concat(F.lit("p:"), F.col("parent").cast("string"))
+    edges = links.select(consultation.alias("src"), parent.alias("dst"))
+    labels = cores.select(consultation.alias("node"), F.col("name").alias("label")).unionByName(
+        links.select(parent.alias("node"), F.lit(None).cast("string").alias("label")).distinct()
+    )
+    components = connected_components(edges, labels).filter(F.col("node").startswith("c:"))
+    members = components.select(F.expr("substring(node, 3)").alias("consultationId"), F.col("label").alias("component"))
+    sizes = members.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
+    return members.join(sizes, "component").filter(F.col("size") >= 2).select("consultationId", "component", "size")
+
+
+def data_quality_summary(cores: DataFrame, responses: DataFrame, questions: DataFrame) -> DataFrame:
+    """Row counts of every known defect of the collections, 0 when absent."""
+    keys = cores.filter(F.col("displayName").isNotNull()).select(F.col("displayName").alias("_known")).distinct()
+    key = F.col(KEY)
+    countries = F.col("user_info.countries")
+    marked = responses.join(bounded_broadcast(keys), key == F.col("_known"), "left")
+    per_row = marked.agg(
+        F.count_if(key.isNull()).alias("responses_null_key"),
+        F.count_if(key.isNotNull() & F.col("_known").isNull()).alias("responses_unknown_key"),
+        F.count_if(F.col("questions_answers_list").isNull()).alias("responses_null_answers"),
+        F.count_if(F.array_size("questions_answers_list") == 0).alias("responses_empty_answers"),
+        F.count_if(countries.isNotNull() & C.parse_country(countries).isNull()).alias("responses_bad_countries"),
+        F.count(F.lit(1)).alias("_rows"),
+    )
+    exact_repeats = responses.agg(
+        (F.count(F.lit(1)) - F.count_distinct(F.struct(*responses.columns))).alias("responses_exact_repeats")
+    )
+    superseded = responses.groupBy(C.object_id(F.col("_id")).alias("_oid"), "modified_at").agg(
+        F.lit(1).alias("_v")
+    ).agg((F.count(F.lit(1)) - F.count_distinct("_oid")).alias("responses_superseded"))
+    question_counts = questions.agg(
+        F.count_if(F.col(KEY).isNull()).alias("questions_null_key"),
+        (F.count(F.lit(1)) - F.count_distinct(F.struct(*questions.columns))).alias("questions_exact_repeats"),
+        F.count_if(~F.coalesce(F.col("is_open").isin("true", "false"), F.lit(False))).alias(
+            "questions_noncanonical_flag"
+        ),
+    )
+    core_counts = cores.agg(
+        F.count_if(F.col("displayName").isNull()).alias("cores_null_key"),
+        F.count_if(F.col("links").isNull()).alias("cores_null_links"),
+    )
+    parts = [per_row.drop("_rows"), exact_repeats, superseded, question_counts, core_counts]
+    result = None
+    for part in parts:
+        rows = part.select(
+            F.explode(
+                F.array(*[F.struct(F.lit(c).alias("check"), F.col(c).cast("bigint").alias("rows")) for c in part.columns])
+            ).alias("c")
+        ).select("c.check", "c.rows")
+        result = rows if result is None else result.unionByName(rows)
+    order = [
+        "responses_null_key", "responses_unknown_key", "responses_null_answers", "responses_empty_answers",
+        "responses_exact_repeats", "responses_superseded", "responses_bad_countries", "questions_null_key",
+        "questions_exact_repeats", "questions_noncanonical_flag", "cores_null_key", "cores_null_links",
+    ]
+    return result.select("check", F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows")).filter(
+        F.col("check").isin(*order)
+    )

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from consultflow.plans import documents, ingest, reports, staged
+from consultflow.plans import documents, ingest, reports, staged, text_mining
 from consultflow.sources import drops, storage
 from consultflow.streaming import jobs as streams
 from consultflow.streaming import sources as stream_sources
@@ -335,3 +335,41 @@ def stream_ingest_drops(spark: SparkSession, base_dir: str) -> DataFrame:
         )
     )
     return stream_sources.BatchTable(spark, f"{folder}/valid").read(streams.VALID_DROP_SCHEMA)
+
+
+def linked_consultation_components(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.linked_consultation_components(load.cores(spark, base_dir))
+
+
+def data_quality_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.data_quality_summary(
+        load.cores(spark, base_dir), load.responses(spark, base_dir), load.questions(spark, base_dir)
+    )
+
+
+def near_duplicate_answers(spark: SparkSession, base_dir: str) -> DataFrame:
+    return text_mining.near_duplicate_answers(load.questions(spark, base_dir), load.responses(spark, base_dir))
+
+
+def campaign_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
+    return text_mining.campaign_clusters(load.questions(spark, base_dir), load.responses(spark, base_dir))
+
+
+def question_keywords_tfidf(spark: SparkSession, base_dir: str) -> DataFrame:
+    return text_mining.question_keywords_tfidf(load.questions(spark, base_dir), load.responses(spark, base_dir))
+
+
+def extractive_summaries(spark: SparkSession, base_dir: str) -> DataFrame:
+    return text_mining.extractive_summaries(load.questions(spark, base_dir), load.responses(spark, base_dir))
+
+
+def answer_topics(spark: SparkSession, base_dir: str) -> DataFrame:
+    return text_mining.answer_topics(load.questions(spark, base_dir), load.responses(spark, base_dir))
+
+
+def sentiment_classifier(spark: SparkSession, base_dir: str) -> DataFrame:
+    return text_mining.sentiment_classifier(load.questions(spark, base_dir), load.responses(spark, base_dir))
+
+
+def answer_language_classifier(spark: SparkSession, base_dir: str) -> DataFrame:
+    return text_mining.answer_language_classifier(load.questions(spark, base_dir), load.responses(spark, base_dir))
