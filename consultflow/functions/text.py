@@ -1,14 +1,15 @@
 """Text normalisation shared by the answer reports.
 
 Spark has no Unicode normalisation expression, so NFC runs as an Arrow-batched
-UDF backed by Arrow's vectorised ``utf8_normalize`` kernel; everything else
-(case folding, white-space collapsing, trimming) stays in JVM expressions.
+UDF (Python's ``unicodedata``, skipping strings already in NFC); everything
+else (case folding, white-space collapsing, trimming) stays in JVM expressions.
 """
 
 from __future__ import annotations
 
+import unicodedata
+
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -17,7 +18,13 @@ from pyspark.sql import types as T
 @F.arrow_udf(T.StringType())
 def nfc(text: pa.Array) -> pa.Array:
     """Unicode NFC form of every string in the batch; nulls stay null."""
-    return pc.utf8_normalize(text, "NFC")
+    return pa.array(
+        [
+            s if s is None or unicodedata.is_normalized("NFC", s) else unicodedata.normalize("NFC", s)
+            for s in text.to_pylist()
+        ],
+        type=pa.string(),
+    )
 
 
 # Any run of Unicode white space, including the no-break spaces.
