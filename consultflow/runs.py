@@ -373,3 +373,18 @@ def sentiment_classifier(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def answer_language_classifier(spark: SparkSession, base_dir: str) -> DataFrame:
     return text_mining.answer_language_classifier(load.questions(spark, base_dir), load.responses(spark, base_dir))
+
+
+def incremental_consultation_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
+    folder = _stream_folder(
+        spark, base_dir, "consultation_refresh", ("cores", "questions", "responses", "response_drops")
+    )
+    cores, questions, responses = load.cores(spark, base_dir), load.questions(spark, base_dir), load.responses(spark, base_dir)
+    streams.run(
+        streams.stream_consultation_refresh(
+            stream_sources.stream_table(spark, base_dir, "response_drops"), cores, questions, responses,
+            f"{folder}/tables", f"{folder}/checkpoint",
+        )
+    )
+    current = streams.current_summary(spark, f"{folder}/tables")
+    return current if current is not None else reports.consultation_summary(cores, questions, responses)

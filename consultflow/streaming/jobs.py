@@ -230,3 +230,50 @@ VALID_DROP_SCHEMA = T.StructType(
     list(schemas.RESPONSES.fields) + [T.StructField("path", T.StringType()), T.StructField("line_no", T.LongType())]
 )
 QUARANTINE_SCHEMA = "path string, line_no bigint, line string, reason string"
+
+
+# --- incremental summary refresh -------------------------------------------------------
+
+
+def stream_consultation_refresh(
+    stream: DataFrame, cores: DataFrame, questions: DataFrame, responses: DataFrame, root: str, checkpoint: str
+) -> StreamingQuery:
+    """Keep the consultation summary current as drop batches land.
+
+    Per micro-batch: the valid drop lines are merged into the submissions
+    table (latest version per id), and only the summary rows of
+    consultations whose key occurs in the batch are recomputed; all other
+    rows are carried over unchanged. Both tables are written once per batch
+    id, each from the state committed before that batch, so a replayed batch
+    reproduces the same tables and is never applied twice.
+    """
+    from consultflow.plans import ingest, reports
+
+    spark = stream.sparkSession
+    submissions = BatchTable(spark, f"{root}/submissions")
+    summary = BatchTable(spark, f"{root}/summary")
+
+    def before(table: BatchTable, batch_id: int, initial):
+        paths = table.committed_paths(before=batch_id)
+        return spark.read.parquet(paths[-1]) if paths else initial()
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        if summary.committed_path(batch_id) is not None:
+            return
+        valid = DR.ingest(batch).select(*RESPONSE_COLUMNS)
+        current = before(submissions, batch_id, lambda: responses)
+        submissions.write(ingest.merge_submissions(current, valid), batch_id)
+        merged = spark.read.parquet(submissions.committed_path(batch_id))
+        touched = valid.filter(F.col(KEY).isNotNull()).select(F.col(KEY).alias("displayName")).distinct()
+        touched_cores = cores.join(touched, "displayName", "left_semi")
+        fresh = reports.consultation_summary(touched_cores, questions, merged)
+        previous = before(summary, batch_id, lambda: reports.consultation_summary(cores, questions, responses))
+        kept = previous.join(touched_cores.select(F.col("name").alias("consultationId")), "consultationId", "left_anti")
+        summary.write(kept.unionByName(fresh), batch_id)
+
+    return _start(stream, checkpoint).foreachBatch(apply).start()
+
+
+def current_summary(spark: SparkSession, root: str) -> DataFrame | None:
+    paths = BatchTable(spark, f"{root}/summary").committed_paths()
+    return spark.read.parquet(paths[-1]) if paths else None
