@@ -105,9 +105,17 @@ def top_k_with_ties(df: DataFrame, value: str, k: int, rank_name: str = "rank")
     return kept.join(F.broadcast(ranks), value)
 
 
-def share(count: Column, partition: list[str]) -> Column:
-    """``count`` divided by its sum over ``partition``."""
-    return count / F.sum(count).over(Window.partitionBy(*partition))
+def with_share(df: DataFrame, count: str, partition: list[str], name: str = "share") -> DataFrame:
+    """Add ``count`` divided by its sum over ``partition``.
+
+    The sums come from a grouped aggregation joined back, not from a window,
+    so a group with very many rows is never gathered into one task. The
+    totals are derived from the same data, so instead of counting them first
+    the join is left to adaptive execution, which broadcasts the totals when
+    their materialised size is small and sort-merges them otherwise.
+    """
+    totals = df.groupBy(*partition).agg(F.sum(count).alias("_total"))
+    return df.join(totals, partition).withColumn(name, F.col(count) / F.col("_total")).drop("_total")
 
 
 def utc_day(ts: Column) -> Column:

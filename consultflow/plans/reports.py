@@ -25,7 +25,7 @@ from consultflow.plans.common import (
     open_answers,
     question_flags,
     ranked,
-    share,
+    with_share,
     top_k_with_ties,
     utc_day,
     day_after_utc,
@@ -216,7 +216,9 @@ def _mix(cores: DataFrame, responses: DataFrame, label_name: str, label) -> Data
     counts = matched.groupBy("consultationId", label.alias(label_name)).agg(
         F.count_distinct("feedbackId").alias("submissions")
     )
-    return counts.withColumn("share", share(F.col("submissions"), ["consultationId"]))
+    return with_share(counts, "submissions", ["consultationId"]).select(
+        "consultationId", label_name, "submissions", "share"
+    )
 
 
 def user_type_label():
@@ -495,7 +497,9 @@ def _closed_answer_counts(questions: DataFrame, responses: DataFrame) -> DataFra
 def closed_answer_distribution(questions: DataFrame, responses: DataFrame) -> DataFrame:
     """Count and share of every answer option of every closed question."""
     counts = _closed_answer_counts(questions, responses)
-    return counts.withColumn("share", share(F.col("answers"), ["consultationKey", "questionId"]))
+    return with_share(counts, "answers", ["consultationKey", "questionId"]).select(
+        "consultationKey", "questionId", "answer", "answers", "share"
+    )
 
 
 def top_answers_per_question(questions: DataFrame, responses: DataFrame, k: int = 3) -> DataFrame:

@@ -145,3 +145,26 @@ def test_data_quality_summary_lists_every_check(spark, case):
     assert got["cores_null_key"] == int(t.cores.displayName.isna().sum())
     assert got["questions_noncanonical_flag"] == int((~t.questions.is_open.isin(["true", "false"])).sum())
     assert got["responses_superseded"] == len({(r["oid"], r["modified"]) for r in t.responses}) - len(t.latest)
+
+
+def test_answer_length_quantiles_within_rank_tolerance(spark, case):
+    folder, t = case
+    lengths = defaultdict(list)
+    for r in t.latest:
+        for a in r["answers"] or []:
+            if (r["key"], a.get("question_number")) in t.open:
+                text = a.get("answer_text")
+                lengths[(r["key"], a.get("question_number"))].append(
+                    len(unicodedata.normalize("NFC", text).strip()) if text is not None else 0
+                )
+    got = {(r.consultationKey, r.questionId): r for r in runs.answer_length_quantiles(spark, folder).collect()}
+    assert set(got) == set(lengths)
+    for key, values in lengths.items():
+        ordered = sorted(values)
+        n = len(ordered)
+        row = got[key]
+        assert row.answers == n
+        for q, value in ((0.5, row.p50), (0.9, row.p90), (0.99, row.p99)):
+            target = -(-q * n // 1)
+            ranks = [i + 1 for i, v in enumerate(ordered) if v == value]
+            assert ranks and min(abs(rank - target) for rank in ranks) <= 0.01 * n, (key, q, value)
