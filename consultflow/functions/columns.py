@@ -181,19 +181,14 @@ def groups_struct(
     )
 
 
-def open_question_stats(answer: Column, total_answers: Column) -> Column:
-    """Text analytics of an answer: its sentiment and its question's summary.
+def summary_stats(total_answers: Column) -> Column:
+    """Question-level part of the text analytics: main sentences, key phrases, entities.
 
     Keywords and entities become structs of parallel arrays.
     """
-    sentiment = answer.getField("main_sentiment_en")
     keywords = total_answers.getField("main_keywords_en")
     entities = total_answers.getField("main_entities_en")
     return F.struct(
-        F.struct(
-            sentiment.getField("type").alias("finalSentiment"),
-            sentiment.getField("score").alias("sentimentScore"),
-        ).alias("sentiment"),
         total_answers.getField("main_sentences_edmundson_classical").alias("mainSentences"),
         F.struct(
             keywords.getField("lemma_count").alias("rank"),
@@ -205,3 +200,19 @@ def open_question_stats(answer: Column, total_answers: Column) -> Column:
             entities.getField("text").alias("text"),
         ).alias("mainEntities"),
     )
+
+
+def open_question_stats(sentiment: Column, summary: Column) -> Column:
+    """Text analytics of an answer: its own sentiment plus its question's summary.
+
+    ``summary`` is a struct built by ``summary_stats``.
+    """
+    return F.struct(
+        F.struct(
+            sentiment.getField("type").alias("finalSentiment"),
+            sentiment.getField("score").alias("sentimentScore"),
+        ).alias("sentiment"),
+        summary.getField("mainSentences").alias("mainSentences"),
+        summary.getField("keyPhrase").alias("keyPhrase"),
+        summary.getField("mainEntities").alias("mainEntities"),
+    )

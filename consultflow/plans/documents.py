@@ -265,10 +265,8 @@ def analytics(cores: DataFrame, responses: DataFrame, questions: DataFrame, tota
     )
     # The question-summary part of the statistics is built once per summary row
     # of the dimension, not once per output row.
-    summary_stats = C.open_question_stats(F.struct(F.lit(None).cast("struct<type:string,score:double>").alias(
-        "main_sentiment_en")), F.col("total_answers"))
     summaries = totals.filter(F.col("public_consultation_id").isNotNull()).select(
-        F.col("public_consultation_id").alias("summaryKey"), summary_stats.alias("summaryStats")
+        F.col("public_consultation_id").alias("summaryKey"), C.summary_stats(F.col("total_answers")).alias("summaryStats")
     )
     summary_pairs = summaries.join(labels, summaries["summaryKey"] == labels["questionKey"]).drop("questionKey")
     dim = per_link_and_owner.join(summary_pairs, per_link_and_owner["displayName"] == summary_pairs["summaryKey"])
@@ -287,16 +285,6 @@ def analytics(cores: DataFrame, responses: DataFrame, questions: DataFrame, tota
         F.col("answer.main_sentiment_en").alias("sentiment"),
     )
     joined = join_dimension(facts, dim, facts["key"] == dim["displayName"])
-    stats = F.col("summaryStats")
-    open_question_stats = F.struct(
-        F.struct(
-            F.col("sentiment").getField("type").alias("finalSentiment"),
-            F.col("sentiment").getField("score").alias("sentimentScore"),
-        ).alias("sentiment"),
-        stats.getField("mainSentences").alias("mainSentences"),
-        stats.getField("keyPhrase").alias("keyPhrase"),
-        stats.getField("mainEntities").alias("mainEntities"),
-    )
     return joined.select(
         "consultationId",
         "questionId",
@@ -313,7 +301,7 @@ def analytics(cores: DataFrame, responses: DataFrame, questions: DataFrame, tota
         "endDate",
         "kind",
         "units",
-        open_question_stats.alias("openQueStats"),
+        C.open_question_stats(F.col("sentiment"), F.col("summaryStats")).alias("openQueStats"),
         C.author_struct(F.col("owner")).alias("author"),
     )
 
