@@ -90,6 +90,14 @@ def attachment_path(consultation_key: Column, folder: str, file_name: Column) ->
     )
 
 
+def _one_object_text(text: Column) -> Column:
+    """Text shaped as one JSON object: ``{`` first and ``}`` last, white space aside.
+
+    Spark's JSON parser stops after the first value; this rejects trailing text.
+    """
+    return text.rlike(r"^\s*\{") & text.rlike(r"\}\s*$")
+
+
 def parse_country(countries: Column) -> Column:
     """Country named in the embedded location JSON of a respondent.
 
@@ -100,7 +108,7 @@ def parse_country(countries: Column) -> Column:
     """
     parsed = F.try_parse_json(countries)
     member = F.try_variant_get(parsed, "$.country", "variant")
-    is_object = countries.rlike(r"^\s*\{") & parsed.isNotNull()
+    is_object = _one_object_text(countries) & parsed.isNotNull()
     is_string = F.schema_of_variant(member) == "STRING"
     return F.when(is_object & is_string, F.try_variant_get(parsed, "$.country", "string"))
 
@@ -113,7 +121,7 @@ def country_failure(countries: Column) -> Column:
     """
     parsed = F.try_parse_json(countries)
     member = F.try_variant_get(parsed, "$.country", "variant")
-    is_object = countries.rlike(r"^\s*\{") & parsed.isNotNull()
+    is_object = _one_object_text(countries) & parsed.isNotNull()
     return (
         F.when(countries.isNull(), F.lit(None))
         .when(F.trim(F.regexp_replace(countries, r"(?U)\s+", "")) == "", F.lit("empty"))

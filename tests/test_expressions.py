@@ -25,6 +25,7 @@ def test_parse_country_rules(spark):
         ('{"country":null}', None),
         ('{"country":5}', None),
         ('{"geometry":{}}', None),
+        ('{"country":"Malta"} trailing', None),
         (None, None),
     ]
     got = values(spark, [(c,) for c, _ in cases], "c string", C.parse_country(F.col("c")))
