@@ -2,7 +2,8 @@
 
 Callers normally bring their own session; ``tune`` applies the settings the
 plans rely on (adaptive execution with skew-join splitting and partition
-coalescing, UTC timestamps). ``local_session`` is for tests and local runs.
+coalescing, UTC timestamps, RocksDB for large streaming state).
+``local_session`` is for tests and local runs.
 """
 
 from __future__ import annotations
@@ -15,6 +16,9 @@ RECOMMENDED = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
 }
 
 

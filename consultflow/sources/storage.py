@@ -84,7 +84,10 @@ def work_dir(spark: SparkSession, *parts: str) -> str:
     root = spark.conf.get(WORK_DIR_CONF, None) or spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError(f"set {WORK_DIR_CONF} to a shared folder before running staged or streaming jobs")
-    return "/".join([root.rstrip("/"), "consultflow", *parts])
+    from consultflow import __version__
+
+    # Versioned, so a newer release never resumes from files an older one wrote.
+    return "/".join([root.rstrip("/"), "consultflow", __version__, *parts])
 
 
 def new_snapshot_name() -> str:
