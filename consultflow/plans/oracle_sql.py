@@ -144,3 +144,160 @@ SELECT consultationKey, email, CAST(count(DISTINCT feedback_id) AS BIGINT) AS su
 FROM e WHERE email IS NOT NULL AND email <> ''
 GROUP BY 1, 2 HAVING count(DISTINCT feedback_id) >= 2
 """
+
+# Latest version of every submission, and its answer elements (shared by the statements below).
+_LATEST = """
+latest AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, json_extract_string(_id, '$."$oid"') AS feedback_id,
+           row_number() OVER (PARTITION BY json_extract_string(_id, '$."$oid"') ORDER BY modified_at DESC) AS rn
+    FROM responses) WHERE rn = 1
+), elements AS (
+  SELECT feedback_id, public_consultation_id AS k, submitted_at,
+         unnest(CAST(json_extract(questions_answers_list, '$[*]') AS JSON[])) AS el
+  FROM latest
+), answers AS (
+  SELECT feedback_id, k, submitted_at,
+         TRY_CAST(json_extract(el, '$.question_number') AS BIGINT) AS qn,
+         json_extract_string(el, '$.answer_text') AS answer_text,
+         json_extract_string(el, '$.nameAttachment') AS attachment,
+         json_extract_string(el, '$.main_sentiment_en.type') AS sentiment_type,
+         TRY_CAST(json_extract(el, '$.main_sentiment_en.score') AS DOUBLE) AS sentiment_score
+  FROM elements
+), flags AS (
+  SELECT public_consultation_id AS k, question_number AS qn, bool_or(coalesce(is_open = 'true', false)) AS is_open
+  FROM questions WHERE public_consultation_id IS NOT NULL GROUP BY 1, 2
+)
+"""
+
+# Submissions whose latest version points to no known consultation.
+ORPHAN_RESPONSES = "WITH" + _LATEST + """
+, copies AS (
+  SELECT json_extract_string(_id, '$."$oid"') AS feedback_id, count(*) AS n FROM responses GROUP BY 1
+)
+SELECT l.feedback_id AS feedbackId, l.public_consultation_id AS consultationKey,
+       CASE WHEN l.public_consultation_id IS NULL THEN 'null_key' ELSE 'unknown_key' END AS reason,
+       CAST(c.n AS BIGINT) AS "rows"
+FROM latest l JOIN copies c ON l.feedback_id = c.feedback_id
+WHERE l.public_consultation_id IS NULL
+   OR l.public_consultation_id NOT IN (SELECT displayName FROM cores WHERE displayName IS NOT NULL)
+"""
+
+# Questions no latest submission of their consultation answered.
+UNANSWERED_QUESTIONS = "WITH" + _LATEST + """
+SELECT f.k AS consultationKey, f.qn AS questionId, f.is_open AS isOpen
+FROM flags f
+WHERE NOT EXISTS (SELECT 1 FROM answers a WHERE a.k = f.k AND a.qn = f.qn)
+"""
+
+# Answers to question numbers their consultation does not define.
+ANSWERS_WITHOUT_QUESTION = "WITH" + _LATEST + """
+SELECT a.k AS consultationKey, a.qn AS questionId, CAST(count(*) AS BIGINT) AS answers,
+       CAST(count(DISTINCT a.feedback_id) AS BIGINT) AS submissions
+FROM answers a
+WHERE a.k IN (SELECT k FROM flags)
+  AND NOT EXISTS (SELECT 1 FROM flags f WHERE f.k = a.k AND f.qn = a.qn)
+GROUP BY 1, 2
+"""
+
+# E-mail addresses that submitted to more than one consultation.
+CROSS_CONSULTATION_RESPONDENTS = "WITH" + _LATEST + """
+, e AS (
+  SELECT lower(trim(json_extract_string(user_info, '$.email'))) AS email, public_consultation_id AS k, feedback_id
+  FROM latest
+)
+SELECT email, CAST(count(DISTINCT k) AS BIGINT) AS consultations,
+       CAST(count(DISTINCT feedback_id) AS BIGINT) AS submissions
+FROM e WHERE email IS NOT NULL AND email <> ''
+GROUP BY 1 HAVING count(DISTINCT k) >= 2
+"""
+
+# Every attached file of the latest submissions with its storage paths.
+ATTACHMENT_MANIFEST = "WITH" + _LATEST + """
+, files AS (SELECT DISTINCT feedback_id, qn, attachment, k FROM answers WHERE attachment IS NOT NULL)
+SELECT feedback_id AS feedbackId, qn AS questionId, attachment AS fileName, k AS consultationKey,
+       'attachments/' || k || '/999999/UploadedFiles/no-feedback-id/' || attachment AS originalFilePath,
+       'attachments/' || k || '/999999/ExtractedFiles/no-feedback-id/' || attachment AS extractedFilePath,
+       'attachments/' || k || '/999999/TranslatedFiles/no-feedback-id/' || attachment AS englishTextFilePath
+FROM files
+"""
+
+# Labelled answers per sentiment class and mean score, per question.
+SENTIMENT_BY_QUESTION = "WITH" + _LATEST + """
+, s AS (
+  SELECT k, qn, sentiment_type IS NOT NULL AS labelled, lower(trim(sentiment_type)) AS kind, sentiment_score
+  FROM answers WHERE k IS NOT NULL
+), g AS (
+  SELECT k AS consultationKey, qn AS questionId,
+         CAST(count(*) FILTER (WHERE labelled) AS BIGINT) AS labelled,
+         CAST(count(*) FILTER (WHERE labelled AND kind = 'positive') AS BIGINT) AS positive,
+         CAST(count(*) FILTER (WHERE labelled AND kind = 'negative') AS BIGINT) AS negative,
+         CAST(count(*) FILTER (WHERE labelled AND kind = 'neutral') AS BIGINT) AS neutral,
+         avg(CASE WHEN labelled THEN sentiment_score END) AS meanScore
+  FROM s GROUP BY 1, 2
+)
+SELECT consultationKey, questionId, labelled, positive, negative, neutral,
+       labelled - positive - negative - neutral AS other, meanScore
+FROM g WHERE labelled > 0
+"""
+
+# Precomputed keywords rolled up per consultation with weight and rank.
+_KEYWORDS = """
+kw AS (
+  SELECT public_consultation_id AS k, question_number AS qn,
+         unnest(CAST(json_extract(total_answers, '$.main_keywords_en[*]') AS JSON[])) AS item
+  FROM question_totals
+), lemmas AS (
+  SELECT k, qn, lower(trim(json_extract_string(item, '$.lemmatized'))) AS lemma,
+         coalesce(TRY_CAST(json_extract(item, '$.lemma_count') AS BIGINT), 0) AS weight
+  FROM kw
+)
+"""
+
+KEYWORD_ROLLUP = "WITH" + _KEYWORDS + """
+, g AS (
+  SELECT k AS consultationKey, lemma, CAST(sum(weight) AS BIGINT) AS total,
+         CAST(count(DISTINCT qn) AS BIGINT) AS questions
+  FROM lemmas WHERE k IS NOT NULL AND lemma IS NOT NULL AND lemma <> '' GROUP BY 1, 2
+)
+SELECT consultationKey, lemma, total, questions,
+       CAST(rank() OVER (PARTITION BY consultationKey ORDER BY total DESC) AS INTEGER) AS rank
+FROM g
+"""
+
+# The hundred most weighted keywords over all consultations, ties kept.
+TOP_KEYWORDS = "WITH" + _KEYWORDS + """
+, g AS (
+  SELECT lemma, CAST(sum(weight) AS BIGINT) AS total, CAST(count(DISTINCT k) AS BIGINT) AS consultations
+  FROM lemmas WHERE lemma IS NOT NULL AND lemma <> '' GROUP BY 1
+), r AS (SELECT *, CAST(rank() OVER (ORDER BY total DESC) AS INTEGER) AS rank FROM g)
+SELECT lemma, total, consultations, rank FROM r WHERE rank <= 100
+"""
+
+# Per-consultation overview of the latest submissions and questions.
+CONSULTATION_SUMMARY = "WITH" + _LATEST + """
+, per_key AS (
+  SELECT public_consultation_id AS k, count(*) AS submissions,
+         sum(coalesce(json_array_length(questions_answers_list), 0)) AS answers,
+         count(DISTINCT nullif(lower(trim(json_extract_string(user_info, '$.email'))), '')) AS respondents,
+         min(submitted_at) AS first_submission, max(submitted_at) AS last_submission
+  FROM latest WHERE public_consultation_id IS NOT NULL GROUP BY 1
+), attached AS (
+  SELECT k, count(*) AS attachments FROM answers WHERE attachment IS NOT NULL AND k IS NOT NULL GROUP BY 1
+), mix AS (
+  SELECT k, count(*) FILTER (WHERE is_open) AS open_questions, count(*) FILTER (WHERE NOT is_open) AS closed_questions
+  FROM flags GROUP BY 1
+)
+SELECT c.name AS consultationId,
+       CAST(coalesce(p.submissions, 0) AS BIGINT) AS submissions,
+       CAST(coalesce(p.answers, 0) AS BIGINT) AS answers,
+       CAST(coalesce(m.open_questions, 0) AS BIGINT) AS openQuestions,
+       CAST(coalesce(m.closed_questions, 0) AS BIGINT) AS closedQuestions,
+       CAST(coalesce(p.respondents, 0) AS BIGINT) AS respondents,
+       CAST(coalesce(a.attachments, 0) AS BIGINT) AS attachments,
+       p.first_submission AS firstSubmission, p.last_submission AS lastSubmission
+FROM cores c
+LEFT JOIN per_key p ON p.k = c.displayName
+LEFT JOIN attached a ON a.k = c.displayName
+LEFT JOIN mix m ON m.k = c.displayName
+"""

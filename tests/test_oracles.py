@@ -19,6 +19,15 @@ CASES = [
     ("consultations_without_responses", runs.consultations_without_responses, oracle_sql.CONSULTATIONS_WITHOUT_RESPONSES),
     ("language_mix", runs.language_mix, oracle_sql.LANGUAGE_MIX),
     ("repeat_respondents", runs.repeat_respondents, oracle_sql.REPEAT_RESPONDENTS),
+    ("orphan_responses", runs.orphan_responses, oracle_sql.ORPHAN_RESPONSES),
+    ("unanswered_questions", runs.unanswered_questions, oracle_sql.UNANSWERED_QUESTIONS),
+    ("answers_without_question", runs.answers_without_question, oracle_sql.ANSWERS_WITHOUT_QUESTION),
+    ("cross_consultation_respondents", runs.cross_consultation_respondents, oracle_sql.CROSS_CONSULTATION_RESPONDENTS),
+    ("attachment_manifest", runs.attachment_manifest, oracle_sql.ATTACHMENT_MANIFEST),
+    ("sentiment_by_question", runs.sentiment_by_question, oracle_sql.SENTIMENT_BY_QUESTION),
+    ("keyword_rollup", runs.keyword_rollup, oracle_sql.KEYWORD_ROLLUP),
+    ("top_keywords", runs.top_keywords, oracle_sql.TOP_KEYWORDS),
+    ("consultation_summary", runs.consultation_summary, oracle_sql.CONSULTATION_SUMMARY),
 ]
 
 
