@@ -31,10 +31,6 @@ TRANSLATED_FILES = "TranslatedFiles"
 BATCH_UPLOADER = "BATCH"
 
 
-def col(name: str) -> Column:
-    return F.col(name)
-
-
 def object_id(oid: Column) -> Column:
     """The text id inside an extended-JSON object id ``{"$oid": ...}``."""
     return oid.getField("$oid")
@@ -169,7 +165,8 @@ def attachments_struct(consultation_key: Column, answer: Column) -> Column:
 
 
 def groups_struct(
-    order: Column, sets: Column, flag: Column, consultation_key: Column, question_text: Column, answer: Column
+    order: Column, group_kind: Column, question_id: Column, question_text: Column, question_kind: Column,
+    answer_text: Column,
 ) -> Column:
     """Group document: the set, and under it the answered question and answer.
 
@@ -178,13 +175,13 @@ def groups_struct(
     """
     return F.struct(
         order.alias("id"),
-        group_type(sets, flag).alias("type"),
+        group_kind.alias("type"),
         F.struct(
-            question_key(consultation_key, answer.getField("question_number")).alias("id"),
+            question_id.alias("id"),
             question_text.alias("text"),
             F.lit("question_number").alias("order"),
-            question_type(flag, "close").alias("type"),
-            F.struct(answer.getField("answer_text").alias("text")).alias("answers"),
+            question_kind.alias("type"),
+            F.struct(answer_text.alias("text")).alias("answers"),
         ).alias("questions"),
     )
 

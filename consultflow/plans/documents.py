@@ -218,16 +218,9 @@ def consultations(cores: DataFrame, responses: DataFrame, questions: DataFrame)
         "totalFeedbacks",
         "status",
         C.author_struct(F.col("owner")).alias("author"),
-        F.struct(
-            F.col("order").alias("id"),
-            group_type.alias("type"),
-            F.struct(
-                F.col("questionId").alias("id"),
-                F.col("question_text").alias("text"),
-                F.lit("question_number").alias("order"),
-                F.col("questionType").alias("type"),
-                F.struct(F.col("answerText").alias("text")).alias("answers"),
-            ).alias("questions"),
+        C.groups_struct(
+            F.col("order"), group_type, F.col("questionId"), F.col("question_text"), F.col("questionType"),
+            F.col("answerText"),
         ).alias("groups"),
         C.audit_struct().alias("audit"),
     )
