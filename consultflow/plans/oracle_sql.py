@@ -1,4 +1,4 @@
-"""Reference statements, in DuckDB SQL, for results that SQL states directly.
+"""Independent statements, in DuckDB SQL, for results that SQL states directly.
 
 They read the raw collection tables (JSON documents as text) registered as
 views named cores, responses, questions and question_totals.

@@ -22,3 +22,27 @@ def test_document_jobs_stay_in_the_jvm_and_broadcast(spark, small_dir, job):
 def test_scans_read_only_referenced_columns(spark, small_dir):
     plan = plan_text(runs.users(spark, small_dir))
     assert "open_answers_language" not in plan and "modified_at" not in plan
+
+
+@pytest.mark.parametrize("job", ["users", "feedbacks", "respondents"])
+def test_shuffle_join_fallback_gives_the_same_rows(spark, small_dir, job):
+    broadcast_rows = sorted(str(tuple(r)) for r in getattr(runs, job)(spark, small_dir).collect())
+    settings = {
+        "consultflow.broadcast.maxRows": "0",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+    }
+    previous = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        shuffled = getattr(runs, job)(spark, small_dir)
+        plan = plan_text(shuffled)
+        assert "BroadcastHashJoin" not in plan and "SortMergeJoin" in plan
+        assert sorted(str(tuple(r)) for r in shuffled.collect()) == broadcast_rows
+    finally:
+        for key, value in previous.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
