@@ -16,6 +16,8 @@ from consultflow.functions import text as X
 from consultflow.operators.graph import connected_components
 from consultflow.operators.joins import bounded_broadcast, join_dimension
 from consultflow.operators.unnest import link_groups
+from consultflow.sources import collections as load
+from consultflow.sources import storage
 from consultflow.plans.common import (
     KEY,
     answers,
@@ -967,3 +969,20 @@ def data_quality_summary(cores: DataFrame, responses: DataFrame, questions: Data
     return result.select("check", F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows")).filter(
         F.col("check").isin(*order)
     )
+
+
+# --- written tables -------------------------------------------------------------------
+
+
+def run_latest_responses_job(spark, input_dir: str, target: str) -> str:
+    """Write the deduplicated submissions table as a new committed Parquet snapshot.
+
+    Reports over many loads can read this table instead of deduplicating the
+    raw submissions again; running the job on its own output changes nothing.
+    """
+    return storage.write_snapshot(latest_responses(load.responses(spark, input_dir)), target)
+
+
+def run_answer_facts_job(spark, input_dir: str, target: str) -> str:
+    """Write the answer fact table as a new committed Parquet snapshot."""
+    return storage.write_snapshot(answer_facts(load.responses(spark, input_dir)), target)

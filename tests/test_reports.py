@@ -168,3 +168,17 @@ def test_answer_length_quantiles_within_rank_tolerance(spark, case):
             target = -(-q * n // 1)
             ranks = [i + 1 for i, v in enumerate(ordered) if v == value]
             assert ranks and min(abs(rank - target) for rank in ranks) <= 0.01 * n, (key, q, value)
+
+
+def test_written_tables_round_trip(spark, medium_dir, scratch):
+    from consultflow.plans import reports
+    from consultflow.sources import schemas
+
+    path = reports.run_latest_responses_job(spark, medium_dir, f"{scratch}/latest")
+    written = spark.read.schema(schemas.RESPONSES).parquet(path)
+    fresh = runs.latest_responses(spark, medium_dir)
+    assert written.exceptAll(fresh).count() == 0 and fresh.exceptAll(written).count() == 0
+    again = reports.latest_responses(written)
+    assert again.exceptAll(written).count() == 0 and written.exceptAll(again).count() == 0
+    facts = spark.read.parquet(reports.run_answer_facts_job(spark, medium_dir, f"{scratch}/facts"))
+    assert facts.count() == runs.answer_facts(spark, medium_dir).count()
