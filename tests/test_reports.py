@@ -182,3 +182,45 @@ def test_written_tables_round_trip(spark, medium_dir, scratch):
     assert again.exceptAll(written).count() == 0 and written.exceptAll(again).count() == 0
     facts = spark.read.parquet(reports.run_answer_facts_job(spark, medium_dir, f"{scratch}/facts"))
     assert facts.count() == runs.answer_facts(spark, medium_dir).count()
+
+
+def test_consultation_documents_match_plain_python(spark, case):
+    folder, t = case
+    answer_counts = Counter()
+    for r in t.latest:
+        for a in r["answers"] or []:
+            answer_counts[(r["key"], a.get("question_number"))] += 1
+    texts = defaultdict(list)
+    for k, n, text in zip(t.questions.public_consultation_id, t.questions.question_number, t.questions.question_text):
+        texts[(k, n)].append(text)
+    got = {r.consultationId: r for r in runs.consultation_documents(spark, folder).collect()}
+    assert set(got) == set(t.cores.name)
+    for c in t.cores.to_dict("records"):
+        doc = got[c["name"]]
+        sets = sorted(parse(c["sets"]) or [], key=lambda s: s["order"])
+        assert [g.id for g in doc.groups] == [s["order"] for s in sets]
+        for group, s in zip(doc.groups, sets):
+            key = c["displayName"]
+            assert [q.id for q in group.questions] == [
+                None if key is None else f"{key}_{n}" for n in (s["questions"] or [])
+            ]
+            for q, n in zip(group.questions, s["questions"] or []):
+                assert q.answers == (answer_counts[(key, n)] if key is not None else 0)
+                candidates = [x for x in texts.get((key, n), []) if x is not None]
+                assert q.text == (min(candidates) if candidates else None)
+                assert q.type == ("open" if (key, n) in t.open else "close")
+
+
+def test_feedbacks_by_question_row_law(spark, case):
+    folder, t = case
+    matches = Counter(k for k in t.cores.displayName if k is not None)
+    expected = sum(len(r["answers"] or []) * matches[r["key"]] for r in t.responses if r["key"] is not None)
+    assert runs.feedbacks_by_question(spark, folder).count() == expected
+
+
+def test_infer_drop_schema_reads_every_line(spark, case):
+    folder, _ = case
+    raw = pd.read_parquet(f"{folder}/response_drops.parquet")
+    inferred = runs.infer_drop_schema(spark, folder)
+    assert "questions_answers_list" in inferred.columns
+    assert inferred.count() == sum(1 for line in raw.line if line.strip())
