@@ -224,3 +224,189 @@ def test_infer_drop_schema_reads_every_line(spark, case):
     inferred = runs.infer_drop_schema(spark, folder)
     assert "questions_answers_list" in inferred.columns
     assert inferred.count() == sum(1 for line in raw.line if line.strip())
+
+
+def _label(value):
+    cleaned = (value or "").strip().lower()
+    return cleaned or "unknown"
+
+
+def _country(text):
+    if text is None or not text.strip().startswith("{") or not text.strip().endswith("}"):
+        return None
+    try:
+        doc = json.loads(text)
+    except ValueError:
+        return None
+    if not isinstance(doc, dict):
+        return None
+    value = doc.get("country")
+    return value if isinstance(value, str) else None
+
+
+def _matched(t):
+    keys = defaultdict(list)
+    for c in t.cores.to_dict("records"):
+        if c["displayName"] is not None:
+            keys[c["displayName"]].append(c)
+    return keys
+
+
+def test_type_and_country_mix(spark, case):
+    folder, t = case
+    keys = _matched(t)
+    types, countries = Counter(), Counter()
+    for r in t.latest:
+        for c in keys.get(r["key"], []):
+            types[(c["name"], _label(r["user"].get("ind_type")))] += 1
+            countries[(c["name"], _label(_country(r["user"].get("countries"))))] += 1
+    got_types = {(r.consultationId, r.userType): r.submissions for r in runs.respondent_type_mix(spark, folder).collect()}
+    got_countries = {(r.consultationId, r.country): r.submissions for r in runs.country_mix(spark, folder).collect()}
+    assert got_types == dict(types) and got_countries == dict(countries)
+    shares = defaultdict(float)
+    for r in runs.country_mix(spark, folder).collect():
+        shares[r.consultationId] += r.share
+    assert all(abs(v - 1.0) < 1e-9 for v in shares.values())
+
+
+def test_respondent_id_coverage_and_answer_rate(spark, case):
+    folder, t = case
+    got = {r.consultationId: (r.submissions, r.withCaseId) for r in runs.respondent_id_coverage(spark, folder).collect()}
+    expected = {}
+    for c in t.cores.to_dict("records"):
+        case_id = (parse(c["questions_metadata"]) or {}).get("caseId")
+        if case_id is None:
+            continue
+        subs = [r for r in t.latest if c["displayName"] is not None and r["key"] == c["displayName"]]
+        with_case = sum(
+            1 for r in subs
+            if any(a.get("question_number") == case_id and (a.get("answer_text") or "").strip() for a in r["answers"] or [])
+        )
+        expected[c["name"]] = (len(subs), with_case)
+    assert got == expected
+    per_key = Counter(r["key"] for r in t.latest)
+    answered = Counter()
+    for r in t.latest:
+        for n in {a.get("question_number") for a in r["answers"] or [] if (a.get("answer_text") or "").strip()}:
+            answered[(r["key"], n)] += 1
+    rates = {(r.consultationKey, r.questionId): (r.submissions, r.answered) for r in runs.question_answer_rate(spark, folder).collect()}
+    assert rates == {(k, n): (per_key[k], answered[(k, n)]) for k, n in t.question_keys}
+
+
+def test_country_parse_failures(spark, case):
+    folder, t = case
+    expected = {}
+    for r in t.latest:
+        text = r["user"].get("countries")
+        if text is None or _country(text) is not None:
+            continue
+        if not text.strip():
+            reason = "empty"
+        elif _country_object(text) is None:
+            reason = "malformed"
+        else:
+            reason = "no_country"
+        expected[r["oid"]] = reason
+    got = {r.feedbackId: r.reason for r in runs.country_parse_failures(spark, folder).collect()}
+    assert got == expected
+
+
+def _country_object(text):
+    try:
+        doc = json.loads(text)
+    except ValueError:
+        return None
+    return doc if isinstance(doc, dict) and text.strip().endswith("}") else None
+
+
+def test_response_versions(spark, case):
+    folder, t = case
+    by_id = defaultdict(list)
+    for r in t.responses:
+        by_id[r["oid"]].append(r)
+    got = {r.feedbackId: (r.versions, r.rows, r.answers_changed) for r in runs.response_versions(spark, folder).collect()}
+    expected = {}
+    for oid, rows in by_id.items():
+        first = min(rows, key=lambda r: r["modified"])
+        last = max(rows, key=lambda r: r["modified"])
+        expected[oid] = (len({r["modified"] for r in rows}), len(rows), first["answers"] != last["answers"])
+    assert got == expected
+
+
+def test_set_coverage_and_catalog(spark, case):
+    folder, t = case
+    defined = defaultdict(set)
+    for k, n in t.question_keys:
+        defined[k].add(n)
+    expected = {}
+    for c in t.cores.to_dict("records"):
+        sets = parse(c["sets"])
+        if sets is None:
+            continue
+        listed = [n for s in sets for n in (s.get("questions") or [])]
+        numbers = defined.get(c["displayName"], set()) if c["displayName"] is not None else set()
+        missing = sorted(numbers - set(listed))
+        unknown = sorted(set(listed) - numbers)
+        repeated = sorted(n for n, k in Counter(listed).items() if k > 1)
+        if missing or unknown or repeated:
+            expected[c["name"]] = (missing, unknown, repeated)
+    got = {r.consultationId: (r.missing, r.unknown, r.repeated) for r in runs.set_coverage_check(spark, folder).collect()}
+    assert got == expected
+    catalog = {(r.consultationId, r.questionKey): (r.groupId, r.isCaseId, r.questionType) for r in runs.question_catalog(spark, folder).collect()}
+    for c in t.cores.to_dict("records"):
+        key = c["displayName"]
+        if key is None:
+            continue
+        case_id = (parse(c["questions_metadata"]) or {}).get("caseId")
+        for n in defined.get(key, set()):
+            orders = [s["order"] for s in parse(c["sets"]) or [] if n in (s.get("questions") or [])]
+            row = catalog[(c["name"], f"{key}_{n}")]
+            assert row == (min(orders) if orders else None, case_id == n, "open" if (key, n) in t.open else "closed")
+
+
+def test_daily_and_late_submissions(spark, case):
+    folder, t = case
+    import datetime as dt
+
+    keys = _matched(t)
+    earliest = {}
+    for r in t.responses:
+        if r["oid"] not in earliest or r["submitted"] < earliest[r["oid"]]["submitted"]:
+            earliest[r["oid"]] = r
+    daily = Counter()
+    for r in earliest.values():
+        for c in keys.get(r["key"], []):
+            daily[(c["name"], r["submitted"].tz_convert("UTC").date())] += 1
+    got = {(r.consultationId, r.day): r.submissions for r in runs.daily_submissions(spark, folder).collect()}
+    assert got == dict(daily)
+    late = {}
+    for r in t.latest:
+        for c in keys.get(r["key"], []):
+            if c["endDate"] is None:
+                continue
+            closed = dt.datetime.fromisoformat(c["endDate"]).replace(tzinfo=dt.timezone.utc) + dt.timedelta(days=1)
+            submitted = r["submitted"].to_pydatetime()
+            if submitted >= closed:
+                late[(r["oid"], c["name"])] = round((submitted - closed).total_seconds() / 3600, 6)
+    got_late = {(r.feedbackId, r.consultationId): round(r.hours_late, 6) for r in runs.late_submissions(spark, folder).collect()}
+    assert got_late == late
+
+
+def test_approximate_and_sampled_reports_keep_their_bounds(spark, case):
+    folder, t = case
+    emails = defaultdict(set)
+    for r in t.responses:
+        if r["key"] is not None:
+            e = (r["user"].get("email") or "").strip().lower()
+            emails[r["key"]]
+            if e:
+                emails[r["key"]].add(e)
+    got = {r.consultationKey: r.respondents for r in runs.approx_distinct_respondents(spark, folder).collect()}
+    assert set(got) == set(emails)
+    for k, v in emails.items():
+        assert abs(got[k] - len(v)) <= max(0.02 * len(v), 1)
+    sample = runs.stratified_response_sample(spark, folder).collect()
+    per_key = Counter(r["key"] for r in t.latest if r["key"] is not None)
+    drawn = Counter(r.consultationKey for r in sample)
+    assert drawn == Counter({k: min(100, n) for k, n in per_key.items()})
+    assert len({r.feedbackId for r in sample}) == len(sample)
