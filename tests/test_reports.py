@@ -410,3 +410,79 @@ def test_approximate_and_sampled_reports_keep_their_bounds(spark, case):
     drawn = Counter(r.consultationKey for r in sample)
     assert drawn == Counter({k: min(100, n) for k, n in per_key.items()})
     assert len({r.feedbackId for r in sample}) == len(sample)
+
+
+def test_owner_workload_and_top_answers(spark, case):
+    folder, t = case
+    owned = defaultdict(set)
+    for c in t.cores.to_dict("records"):
+        for owner in c["owners"] if c["owners"] is not None else []:
+            if owner is not None and owner.strip():
+                owned[owner.strip()].add((c["name"], c["displayName"]))
+    ids_by_key = defaultdict(set)
+    for r in t.responses:
+        ids_by_key[r["key"]].add(r["oid"])
+    expected = {
+        o: (len({n for n, _ in cs}), len(set().union(*[ids_by_key.get(k, set()) for _, k in cs if k is not None])))
+        for o, cs in owned.items()
+    }
+    got = {r.owner: (r.consultations, r.submissions) for r in runs.owner_workload(spark, folder).collect()}
+    assert got == expected
+    closed = t.question_keys - t.open
+    counts = defaultdict(Counter)
+    for r in t.latest:
+        for a in r["answers"] or []:
+            if (r["key"], a.get("question_number")) in closed:
+                counts[(r["key"], a.get("question_number"))][a.get("answer_text")] += 1
+    top = {}
+    for q, c in counts.items():
+        for answer, n in c.items():
+            rank = 1 + sum(1 for m in c.values() if m > n)
+            if rank <= 3:
+                top[(q[0], q[1], answer)] = (n, rank)
+    got_top = {(r.consultationKey, r.questionId, r.answer): (r.answers, r.rank) for r in runs.top_answers_per_question(spark, folder).collect()}
+    assert got_top == top
+
+
+def test_translation_and_sentiment_by_type(spark, case):
+    folder, t = case
+    coverage = defaultdict(lambda: [0, 0])
+    for r in t.latest:
+        for a in r["answers"] or []:
+            if r["key"] is not None and (r["key"], a.get("question_number")) in t.open:
+                cell = coverage[(r["key"], _label(a.get("source_language")))]
+                cell[0] += 1
+                cell[1] += 1 if (a.get("translated_answer") or "").strip() else 0
+    got = {(r.consultationKey, r.sourceLanguage): [r.openAnswers, r.translated] for r in runs.translation_coverage(spark, folder).collect()}
+    assert got == dict(coverage)
+    keys = _matched(t)
+    profile = defaultdict(Counter)
+    for r in t.latest:
+        for c in keys.get(r["key"], []):
+            for a in r["answers"] or []:
+                s = a.get("main_sentiment_en") or {}
+                if s.get("type") is not None:
+                    kind = s["type"].strip().lower()
+                    cell = profile[(c["name"], _label(r["user"].get("ind_type")))]
+                    cell["labelled"] += 1
+                    cell[kind if kind in ("positive", "negative", "neutral") else "other"] += 1
+    got_profile = {
+        (r.consultationId, r.userType): (r.labelled, r.positive, r.negative, r.neutral, r.other)
+        for r in runs.sentiment_by_respondent_type(spark, folder).collect()
+    }
+    assert got_profile == {
+        k: (v["labelled"], v["positive"], v["negative"], v["neutral"], v["other"]) for k, v in profile.items()
+    }
+
+
+def test_respondents_lift_the_case_answer(spark, case):
+    folder, t = case
+    keys = _matched(t)
+    expected = {}
+    for r in t.latest:
+        for c in keys.get(r["key"], []):
+            case_id = (parse(c["questions_metadata"]) or {}).get("caseId")
+            hits = [a.get("answer_text") for a in r["answers"] or [] if case_id is not None and a.get("question_number") == case_id]
+            expected[(r["oid"], c["name"])] = (hits[0] if hits else None, _country(r["user"].get("countries")))
+    got = {(r.feedbackId, r.consultationId): (r.userId, r.country) for r in runs.respondents(spark, folder).collect()}
+    assert got == expected
