@@ -301,3 +301,91 @@ LEFT JOIN per_key p ON p.k = c.displayName
 LEFT JOIN attached a ON a.k = c.displayName
 LEFT JOIN mix m ON m.k = c.displayName
 """
+
+# Closed questions: (key, number) with a key and no row flagged exactly 'true'.
+_CLOSED_COUNTS = "WITH" + _LATEST + """
+, closed AS (SELECT k, qn FROM flags WHERE NOT is_open)
+, counts AS (
+  SELECT a.k AS consultationKey, a.qn AS questionId, a.answer_text AS answer, count(*) AS answers
+  FROM answers a JOIN closed c ON a.k = c.k AND a.qn = c.qn
+  GROUP BY 1, 2, 3
+)
+"""
+
+# Count and share of every answer option of every closed question.
+CLOSED_ANSWER_DISTRIBUTION = _CLOSED_COUNTS + """
+SELECT consultationKey, questionId, answer, CAST(answers AS BIGINT) AS answers,
+       answers / sum(answers) OVER (PARTITION BY consultationKey, questionId) AS share
+FROM counts
+"""
+
+# The three most frequent options of every closed question, ties kept.
+TOP_ANSWERS_PER_QUESTION = _CLOSED_COUNTS + """
+, ranked AS (
+  SELECT *, CAST(rank() OVER (PARTITION BY consultationKey, questionId ORDER BY answers DESC) AS INTEGER) AS rank
+  FROM counts
+)
+SELECT consultationKey, questionId, answer, CAST(answers AS BIGINT) AS answers, rank FROM ranked WHERE rank <= 3
+"""
+
+# Latest submissions per consultation by respondent type.
+RESPONDENT_TYPE_MIX = "WITH" + _LATEST + """
+, m AS (
+  SELECT c.name AS consultationId,
+         coalesce(nullif(lower(trim(json_extract_string(l.user_info, '$.ind_type'))), ''), 'unknown') AS userType,
+         l.feedback_id
+  FROM latest l JOIN cores c ON l.public_consultation_id = c.displayName
+), g AS (
+  SELECT consultationId, userType, CAST(count(DISTINCT feedback_id) AS BIGINT) AS submissions FROM m GROUP BY 1, 2
+)
+SELECT consultationId, userType, submissions,
+       submissions / sum(submissions) OVER (PARTITION BY consultationId) AS share
+FROM g
+"""
+
+# The twenty consultations with the most distinct submissions, ties kept.
+TOP_CONSULTATIONS = """
+WITH n AS (
+  SELECT public_consultation_id AS k, count(DISTINCT json_extract_string(_id, '$."$oid"')) AS submissions
+  FROM responses WHERE public_consultation_id IS NOT NULL GROUP BY 1
+), c AS (
+  SELECT cores.name AS consultationId, cores.displayName AS alias, CAST(coalesce(n.submissions, 0) AS BIGINT) AS submissions
+  FROM cores LEFT JOIN n ON n.k = cores.displayName
+), r AS (SELECT *, CAST(rank() OVER (ORDER BY submissions DESC) AS INTEGER) AS rank FROM c)
+SELECT consultationId, alias, submissions, rank FROM r WHERE rank <= 20
+"""
+
+# Consultations owned and distinct submissions received, per owner.
+OWNER_WORKLOAD = """
+WITH o AS (
+  SELECT name, displayName, trim(unnest(owners)) AS owner FROM cores
+), owned AS (SELECT * FROM o WHERE owner IS NOT NULL AND owner <> '')
+, ids AS (
+  SELECT DISTINCT public_consultation_id AS k, json_extract_string(_id, '$."$oid"') AS feedback_id
+  FROM responses WHERE public_consultation_id IS NOT NULL
+), counted AS (
+  SELECT owned.owner, count(DISTINCT ids.feedback_id) AS submissions
+  FROM owned JOIN ids ON ids.k = owned.displayName GROUP BY 1
+)
+SELECT owned.owner AS owner, CAST(count(DISTINCT owned.name) AS BIGINT) AS consultations,
+       CAST(coalesce(any_value(counted.submissions), 0) AS BIGINT) AS submissions
+FROM owned LEFT JOIN counted ON counted.owner = owned.owner
+GROUP BY owned.owner
+"""
+
+# Share of each consultation's latest submissions that answered each question.
+QUESTION_ANSWER_RATE = "WITH" + _LATEST + """
+, per_key AS (SELECT public_consultation_id AS k, count(*) AS submissions FROM latest GROUP BY 1)
+, answered AS (
+  SELECT k, qn, count(DISTINCT feedback_id) AS answered FROM answers
+  WHERE answer_text IS NOT NULL AND regexp_replace(answer_text, '[\\s\\p{Z}]+', '', 'g') <> ''
+  GROUP BY 1, 2
+)
+SELECT f.k AS consultationKey, f.qn AS questionId,
+       CAST(coalesce(p.submissions, 0) AS BIGINT) AS submissions,
+       CAST(coalesce(a.answered, 0) AS BIGINT) AS answered,
+       CASE WHEN coalesce(p.submissions, 0) > 0 THEN coalesce(a.answered, 0) / p.submissions END AS rate
+FROM flags f
+LEFT JOIN per_key p ON p.k = f.k
+LEFT JOIN answered a ON a.k = f.k AND a.qn = f.qn
+"""

@@ -28,6 +28,12 @@ CASES = [
     ("keyword_rollup", runs.keyword_rollup, oracle_sql.KEYWORD_ROLLUP),
     ("top_keywords", runs.top_keywords, oracle_sql.TOP_KEYWORDS),
     ("consultation_summary", runs.consultation_summary, oracle_sql.CONSULTATION_SUMMARY),
+    ("closed_answer_distribution", runs.closed_answer_distribution, oracle_sql.CLOSED_ANSWER_DISTRIBUTION),
+    ("top_answers_per_question", runs.top_answers_per_question, oracle_sql.TOP_ANSWERS_PER_QUESTION),
+    ("respondent_type_mix", runs.respondent_type_mix, oracle_sql.RESPONDENT_TYPE_MIX),
+    ("top_consultations", runs.top_consultations, oracle_sql.TOP_CONSULTATIONS),
+    ("owner_workload", runs.owner_workload, oracle_sql.OWNER_WORKLOAD),
+    ("question_answer_rate", runs.question_answer_rate, oracle_sql.QUESTION_ANSWER_RATE),
 ]
 
 
