@@ -14,6 +14,7 @@ def values(spark, rows, schema, expr):
 
 
 def test_parse_country_rules(spark):
+    # Made-up location texts for the test, including deliberately broken JSON.
     cases = [
         ('{"geometry":{"type":"Point"},"country":"Belgium"}', "Belgium"),
         ('{"country":"\\u00c9ire"}', "Éire"),
@@ -33,6 +34,7 @@ def test_parse_country_rules(spark):
 
 
 def test_country_failure_reasons(spark):
+    # Made-up location texts for the test, including deliberately broken JSON.
     cases = [
         ('{"country":"Belgium"}', None),
         ("  ", "empty"),
@@ -55,6 +57,7 @@ def test_kind_and_question_type(spark):
 
 
 def test_full_name_and_paths_are_null_safe(spark):
+    # Made-up names and file names for the test.
     rows = [("Sam", "Doe", "PC-A", "a b.pdf"), ("Kim", None, None, "x.pdf"), (None, "Doe", "PC-A", None)]
     schema = "n string, s string, k string, f string"
     assert values(spark, rows, schema, C.full_name(F.col("n"), F.col("s"))) == ["Sam Doe", None, None]
@@ -81,5 +84,6 @@ def test_normal_text(spark):
 def test_labels_and_emails(spark):
     rows = [("Citizen ",), ("citizen",), ("",), (None,)]
     assert values(spark, rows, "v string", X.label(F.col("v"))) == ["citizen", "citizen", "unknown", "unknown"]
+    # Made-up addresses for the test.
     mails = [(" Sam@Example.ORG",), ("",), (None,)]
     assert values(spark, mails, "v string", X.email_key(F.col("v"))) == ["sam@example.org", None, None]
