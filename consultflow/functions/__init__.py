@@ -1,0 +1 @@
+"""Column expressions, document struct builders and text normalisation."""

@@ -1,0 +1 @@
+"""The jobs: document collections, reports, ingest, staged and text-mining plans."""

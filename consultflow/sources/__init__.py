@@ -1,0 +1 @@
+"""Declared schemas, readers of the collection tables, drop validation and snapshot storage."""

@@ -1,0 +1 @@
+"""Structured Streaming sources, exactly-once batch tables and streaming jobs."""
