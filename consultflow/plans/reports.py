@@ -37,6 +37,11 @@ from consultflow.plans.common import (
 SENTIMENT_CLASSES = ("positive", "negative", "neutral")
 
 
+def _elements(array) -> "F.Column":
+    """Number of elements, 0 for a null array, whatever the session's ANSI setting."""
+    return F.when(array.isNull(), F.lit(0)).otherwise(F.size(array))
+
+
 # --- counts and groups of the document jobs ----------------------------------
 
 
@@ -396,12 +401,10 @@ def consultation_summary(cores: DataFrame, questions: DataFrame, responses: Data
     submissions = latest(responses).filter(F.col(KEY).isNotNull())
     per_key = submissions.groupBy(F.col(KEY).alias("displayName")).agg(
         F.count(F.lit(1)).alias("submissions"),
-        F.sum(F.coalesce(F.array_size("questions_answers_list"), F.lit(0))).alias("answers"),
+        F.sum(_elements(F.col("questions_answers_list"))).alias("answers"),
         F.count_distinct(X.email_key(F.col("user_info.email"))).alias("respondents"),
         F.sum(
-            F.coalesce(
-                F.array_size(F.filter("questions_answers_list", lambda a: a["nameAttachment"].isNotNull())), F.lit(0)
-            )
+            _elements(F.filter("questions_answers_list", lambda a: a["nameAttachment"].isNotNull()))
         ).alias("attachments"),
         F.min("submitted_at").alias("firstSubmission"),
         F.max("submitted_at").alias("lastSubmission"),

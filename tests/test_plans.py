@@ -46,3 +46,20 @@ def test_shuffle_join_fallback_gives_the_same_rows(spark, small_dir, job):
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+@pytest.mark.parametrize(
+    "job",
+    ["users", "consultation_summary", "data_quality_summary", "consultation_documents", "country_parse_failures",
+     "set_coverage_check", "count_unlinked", "ingest_response_drops"],
+)
+def test_results_do_not_depend_on_ansi_mode(spark, small_dir, job):
+    previous = spark.conf.get("spark.sql.ansi.enabled")
+    results = []
+    try:
+        for mode in ("true", "false"):
+            spark.conf.set("spark.sql.ansi.enabled", mode)
+            results.append(sorted(str(tuple(r)) for r in getattr(runs, job)(spark, small_dir).collect()))
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", previous)
+    assert results[0] == results[1]
