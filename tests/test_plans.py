@@ -63,3 +63,16 @@ def test_results_do_not_depend_on_ansi_mode(spark, small_dir, job):
     finally:
         spark.conf.set("spark.sql.ansi.enabled", previous)
     assert results[0] == results[1]
+
+
+@pytest.mark.parametrize("job", ["daily_submissions", "late_submissions", "ingest_response_drops"])
+def test_results_do_not_depend_on_session_time_zone(spark, medium_dir, job):
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    results = []
+    try:
+        for zone in ("UTC", "America/New_York", "Asia/Tokyo"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            results.append(sorted(str(tuple(r)) for r in getattr(runs, job)(spark, medium_dir).collect()))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
+    assert results[0] == results[1] == results[2]
