@@ -331,15 +331,25 @@ def analytics_from(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+# Rows per output file of the fan-out jobs. A task can emit many times its input
+# rows; splitting its output into files of bounded size keeps files readable in
+# parallel downstream. Every row is written; only the file boundaries change.
+ROWS_PER_FILE = 5_000_000
+
+
 def run_users_job(spark: SparkSession, input_dir: str, output_dir: str) -> str:
     """Write the users documents as JSON lines (fails if the target exists)."""
-    users_from(spark, input_dir).write.mode("errorifexists").json(output_dir)
+    users_from(spark, input_dir).write.mode("errorifexists").option("maxRecordsPerFile", ROWS_PER_FILE).json(
+        output_dir
+    )
     return output_dir
 
 
 def run_feedbacks_job(spark: SparkSession, input_dir: str, output_dir: str) -> str:
     """Write the feedback documents as Parquet (fails if the target exists)."""
-    feedbacks_from(spark, input_dir).write.mode("errorifexists").parquet(output_dir)
+    feedbacks_from(spark, input_dir).write.mode("errorifexists").option(
+        "maxRecordsPerFile", ROWS_PER_FILE
+    ).parquet(output_dir)
     return output_dir
 
 
@@ -354,5 +364,7 @@ def run_consultations_job(spark: SparkSession, input_dir: str, output_dir: str)
 
 def run_analytics_job(spark: SparkSession, input_dir: str, output_dir: str) -> str:
     """Write the analytics documents as JSON lines (fails if the target exists)."""
-    analytics_from(spark, input_dir).write.mode("errorifexists").json(output_dir)
+    analytics_from(spark, input_dir).write.mode("errorifexists").option("maxRecordsPerFile", ROWS_PER_FILE).json(
+        output_dir
+    )
     return output_dir
