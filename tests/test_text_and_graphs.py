@@ -92,3 +92,31 @@ def test_classifiers_beat_their_quality_bars(spark, medium_dir):
     assert accuracy >= majority + 0.10
     accuracy, _ = TM.held_out_accuracy(TM.language_pipeline(), TM.language_examples(questions, responses))
     assert accuracy >= 0.9
+
+
+def test_summaries_are_sentences_of_their_answers(spark, small_dir):
+    questions, responses = load.questions(spark, small_dir), load.responses(spark, small_dir)
+    summaries = TM.extractive_summaries(questions, responses).collect()
+    per_question = {}
+    for r in summaries:
+        per_question.setdefault((r.consultationKey, r.questionId), []).append(r)
+    english = TM._english_answers(questions, responses).select("consultationKey", "questionId", "english").collect()
+    texts = {}
+    for r in english:
+        texts.setdefault((r.consultationKey, r.questionId), []).append(" ".join((r.english or "").split()))
+    assert per_question
+    for key, rows in per_question.items():
+        assert sorted(r.rank for r in rows) == list(range(1, len(rows) + 1)) and len(rows) <= 3
+        for r in rows:
+            assert any(r.sentence in t for t in texts[key])
+
+
+def test_every_open_answer_gets_one_topic(spark, small_dir):
+    questions, responses = load.questions(spark, small_dir), load.responses(spark, small_dir)
+    topics = TM.answer_topics(questions, responses, topics=4)
+    rows = topics.collect()
+    answers = TM._english_answers(questions, responses).count()
+    assert len(rows) == answers
+    assert len({(r.feedbackId, r.position) for r in rows}) == len(rows)
+    assert all((r.topic is None and r.weight is None) or (0 <= r.topic < 4 and 0.0 < r.weight <= 1.0) for r in rows)
+    assert sum(1 for r in rows if r.topic is not None) > 0.5 * len(rows)
