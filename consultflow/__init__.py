@@ -12,4 +12,4 @@ helpers where Spark has no built-in expression (Unicode normalisation).
 
 __all__ = ["__version__"]
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

@@ -107,26 +107,26 @@ def response_counts_table(spark: SparkSession, root: str) -> DataFrame:
 def stream_latest_responses(stream: DataFrame, root: str, checkpoint: str) -> StreamingQuery:
     """Maintain the latest version of every submission id.
 
-    A streaming aggregation keeps, per id, the version with the greatest
-    ``modified_at`` in its state; each micro-batch emits only the ids whose
-    latest version changed, and those upserts are appended to the table's
-    batch log. Readers take the newest version per id from the log.
+    Spark's streaming deduplication on (id, modified_at) drops copies and
+    repeated versions; its state holds only those two keys per version,
+    never the documents. Each new version is appended once to the table's
+    batch log, and readers take the newest version per id, so a late older
+    version never replaces a newer one.
     """
-    versions = stream.withColumn("feedbackId", C.object_id(F.col("_id")))
-    latest = versions.groupBy("feedbackId").agg(
-        F.max_by(F.struct(*RESPONSE_COLUMNS), F.col("modified_at")).alias("doc")
+    versions = stream.withColumn("feedbackId", C.object_id(F.col("_id"))).dropDuplicates(
+        ["feedbackId", "modified_at"]
     )
     table = BatchTable(stream.sparkSession, root)
     return (
-        _start(latest.select("doc.*"), checkpoint)
-        .outputMode("update")
+        _start(versions.select(*RESPONSE_COLUMNS), checkpoint)
+        .outputMode("append")
         .foreachBatch(table.write)
         .start()
     )
 
 
 def latest_responses_table(spark: SparkSession, root: str) -> DataFrame:
-    """The maintained table: newest version per id over all committed upserts."""
+    """The maintained table: newest version per id over all committed batches."""
     log = BatchTable(spark, root).read(schemas.RESPONSES)
     newest = Window.partitionBy(C.object_id(F.col("_id"))).orderBy(F.col("modified_at").desc())
     return log.withColumn("_n", F.row_number().over(newest)).filter(F.col("_n") == 1).drop("_n")
