@@ -12,26 +12,37 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest dimension, in rows, that is ever broadcast. The consultation
-# dimensions carry at most a few hundred bytes per row, so this keeps a
-# broadcast under roughly 100 MB. Overridable per session.
+# Largest dimension ever broadcast: at most this many rows and this many bytes
+# of row content (measured as JSON text). Overridable per session.
 BROADCAST_MAX_ROWS_CONF = "consultflow.broadcast.maxRows"
+BROADCAST_MAX_BYTES_CONF = "consultflow.broadcast.maxBytes"
 DEFAULT_BROADCAST_MAX_ROWS = 200_000
+DEFAULT_BROADCAST_MAX_BYTES = 64 * 1024 * 1024
+
+
+def _setting(df: DataFrame, key: str, default: int) -> int:
+    value = df.sparkSession.conf.get(key, None)
+    return int(value) if value else default
 
 
 def broadcast_max_rows(df: DataFrame) -> int:
-    value = df.sparkSession.conf.get(BROADCAST_MAX_ROWS_CONF, None)
-    return int(value) if value else DEFAULT_BROADCAST_MAX_ROWS
+    return _setting(df, BROADCAST_MAX_ROWS_CONF, DEFAULT_BROADCAST_MAX_ROWS)
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int | None = None) -> DataFrame:
-    """Hint ``df`` for broadcast if it holds at most ``max_rows`` rows.
+def bounded_broadcast(df: DataFrame, max_rows: int | None = None, max_bytes: int | None = None) -> DataFrame:
+    """Hint ``df`` for broadcast if it holds at most ``max_rows`` rows and ``max_bytes`` bytes.
 
-    The check reads at most ``max_rows + 1`` rows, so it stays cheap even when
-    the dimension turns out to be large; then the plain (shuffled) join is used.
+    One small job reads at most ``max_rows + 1`` rows and measures their
+    count and content size, so the check stays cheap even when the
+    dimension turns out to be large; then the plain (shuffled) join is used.
     """
-    limit = broadcast_max_rows(df) if max_rows is None else max_rows
-    if df.limit(limit + 1).count() <= limit:
+    row_limit = broadcast_max_rows(df) if max_rows is None else max_rows
+    byte_limit = _setting(df, BROADCAST_MAX_BYTES_CONF, DEFAULT_BROADCAST_MAX_BYTES) if max_bytes is None else max_bytes
+    content = F.to_json(F.struct(*[F.col(f"`{c}`") for c in df.columns]))
+    probe = df.limit(row_limit + 1).agg(
+        F.count(F.lit(1)).alias("rows"), F.coalesce(F.sum(F.length(content)), F.lit(0)).alias("bytes")
+    ).first()
+    if probe["rows"] <= row_limit and probe["bytes"] <= byte_limit:
         return F.broadcast(df)
     return df
 

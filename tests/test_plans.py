@@ -76,3 +76,27 @@ def test_results_do_not_depend_on_session_time_zone(spark, medium_dir, job):
     finally:
         spark.conf.set("spark.sql.session.timeZone", previous)
     assert results[0] == results[1] == results[2]
+
+
+def test_broadcast_needs_both_bounds(spark):
+    from consultflow.operators.joins import bounded_broadcast
+
+    dim = spark.range(100).selectExpr("id", "repeat('x', 1000) AS wide")
+    small = bounded_broadcast(dim, max_rows=1000, max_bytes=10_000_000)
+    too_wide = bounded_broadcast(dim, max_rows=1000, max_bytes=50_000)
+    too_long = bounded_broadcast(dim, max_rows=50, max_bytes=10_000_000)
+    fact = spark.range(1000)
+    assert "BroadcastHashJoin" in plan_text(fact.join(small, "id"))
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1"}
+    previous = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        assert "BroadcastHashJoin" not in plan_text(fact.join(too_wide, "id"))
+        assert "BroadcastHashJoin" not in plan_text(fact.join(too_long, "id"))
+    finally:
+        for key, value in previous.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
