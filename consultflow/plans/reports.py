@@ -893,7 +893,9 @@ def approx_top_answers(questions: DataFrame, responses: DataFrame, support: floa
     which satisfies any heavy-hitter error bound.
     """
     rows = with_normal_text(open_answers(responses, questions))
-    counts = rows.groupBy("text").agg(F.count(F.lit(1)).alias("approxCount"))
+    # Checkpointed so the total and the filter both read the aggregated counts
+    # instead of recomputing the dedup and normalisation pipeline twice.
+    counts = rows.groupBy("text").agg(F.count(F.lit(1)).alias("approxCount")).checkpoint()
     total = counts.agg(F.sum("approxCount")).collect()[0][0] or 0
     return counts.filter(F.col("approxCount") >= F.lit(total * support)).select("text", "approxCount")
 
