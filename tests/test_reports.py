@@ -486,3 +486,22 @@ def test_respondents_lift_the_case_answer(spark, case):
             expected[(r["oid"], c["name"])] = (hits[0] if hits else None, _country(r["user"].get("countries")))
     got = {(r.feedbackId, r.consultationId): (r.userId, r.country) for r in runs.respondents(spark, folder).collect()}
     assert got == expected
+
+
+def test_approx_top_answers_bounds(spark, case):
+    folder, t = case
+    counts = Counter()
+    for r in t.latest:
+        for a in r["answers"] or []:
+            text = normal(a.get("answer_text"))
+            if (r["key"], a.get("question_number")) in t.open and r["key"] is not None and text:
+                counts[text] += 1
+    n = sum(counts.values())
+    got = {r.text: r.approxCount for r in runs.approx_top_answers(spark, folder).collect()}
+    for text, c in counts.items():
+        if c >= 0.001 * n:
+            assert text in got
+        if c < 0.0005 * n:
+            assert text not in got
+    for text, approx in got.items():
+        assert abs(approx - counts[text]) <= 0.0005 * n
