@@ -505,3 +505,35 @@ def test_approx_top_answers_bounds(spark, case):
             assert text not in got
     for text, approx in got.items():
         assert abs(approx - counts[text]) <= 0.0005 * n
+
+
+def test_question_keywords_tfidf(spark, case):
+    import math
+
+    import regex
+
+    folder, t = case
+    tf = defaultdict(Counter)
+    documents = set()
+    for r in t.latest:
+        for a in r["answers"] or []:
+            key = (r["key"], a.get("question_number"))
+            if r["key"] is None or key not in t.open:
+                continue
+            documents.add(key)
+            translated = a.get("translated_answer")
+            text = translated if translated is not None and translated.strip() else a.get("answer_text")
+            for term in regex.findall(r"\p{L}+", text or ""):
+                tf[key][term.lower()] += 1
+    df = Counter(term for counts in tf.values() for term in counts)
+    n = len(documents)
+    expected = {}
+    for key, counts in tf.items():
+        scored = sorted(((-c * math.log(n / df[term]), term) for term, c in counts.items()))[:10]
+        for rank, (score, term) in enumerate(scored, start=1):
+            expected[(key[0], key[1], term)] = (round(-score, 6), rank)
+    got = {
+        (r.consultationKey, r.questionId, r.term): (round(r.score, 6), r.rank)
+        for r in runs.question_keywords_tfidf(spark, folder).collect()
+    }
+    assert got == expected
