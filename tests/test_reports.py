@@ -537,3 +537,36 @@ def test_question_keywords_tfidf(spark, case):
         for r in runs.question_keywords_tfidf(spark, folder).collect()
     }
     assert got == expected
+
+
+def test_entity_rollup(spark, case):
+    folder, _ = case
+    totals = pd.read_parquet(f"{folder}/question_totals.parquet")
+    mentions, scores = Counter(), defaultdict(list)
+    for key, doc in zip(totals.public_consultation_id, totals.total_answers):
+        if key is None:
+            continue
+        for e in (parse(doc) or {}).get("main_entities_en") or []:
+            text = e.get("text")
+            entity = unicodedata.normalize("NFC", text).strip() if text is not None else None
+            if not entity:
+                continue
+            cell = (key, entity, e.get("type"))
+            mentions[cell] += 1
+            if e.get("score") is not None:
+                scores[cell].append(e["score"])
+    got = {(r.consultationKey, r.entity, r.type): (r.mentions, r.maxScore) for r in runs.entity_rollup(spark, folder).collect()}
+    assert got == {c: (m, max(scores[c]) if scores[c] else None) for c, m in mentions.items()}
+
+
+def test_linked_groups_preview_order(spark, case):
+    folder, _ = case
+    groups = [r for r in runs.consultation_link_groups(spark, folder).collect() if r.linkedQuestionId is not None]
+
+    def order(r):
+        case_id = r.questions_metadata.caseId if r.questions_metadata is not None else None
+        return tuple((v is not None, v) for v in (r.consultationId, r.order, r.linkedQuestionId, r.joinId, r.type, case_id))
+
+    expected = sorted(groups, key=order)[:20]
+    got = runs.linked_groups_preview(spark, folder).collect()
+    assert [order(r) for r in got] == [order(r) for r in expected]
