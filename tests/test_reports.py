@@ -570,3 +570,39 @@ def test_linked_groups_preview_order(spark, case):
     expected = sorted(groups, key=order)[:20]
     got = runs.linked_groups_preview(spark, folder).collect()
     assert [order(r) for r in got] == [order(r) for r in expected]
+
+
+def test_respondent_cube_exact(spark, case):
+    folder, t = case
+    keys = _matched(t)
+    cells = defaultdict(set)
+    for r in t.latest:
+        for c in keys.get(r["key"], []):
+            dims = (c["name"], _label(r["user"].get("ind_type")), _label(_country(r["user"].get("countries"))))
+            for level in range(8):
+                cell = tuple(None if level & bit else value for bit, value in zip((4, 2, 1), dims))
+                cells[cell + (level,)].add(r["oid"])
+    got = {(r.consultationId, r.userType, r.country, r.level): r.submissions for r in runs.respondent_cube(spark, folder).collect()}
+    assert got == {k: len(v) for k, v in cells.items()}
+
+
+def test_classifiers_label_exactly_the_unlabelled_answers(spark, case):
+    folder, t = case
+    sentiments = {"positive", "negative", "neutral"}
+    languages = {"en", "fr", "de", "es", "it", "pl", "nl", "pt"}
+    no_sentiment, no_language = set(), set()
+    for r in t.latest:
+        for position, a in enumerate(r["answers"] or [], start=1):
+            if r["key"] is None or (r["key"], a.get("question_number")) not in t.open:
+                continue
+            kind = ((a.get("main_sentiment_en") or {}).get("type") or "").strip().lower()
+            if kind not in sentiments:
+                no_sentiment.add((r["oid"], position))
+            if (a.get("source_language") or "").strip().lower() not in languages:
+                no_language.add((r["oid"], position))
+    predicted = runs.sentiment_classifier(spark, folder).collect()
+    assert {(r.feedbackId, r.position) for r in predicted} == no_sentiment
+    assert {r.predicted for r in predicted} <= sentiments
+    filled = runs.answer_language_classifier(spark, folder).collect()
+    assert {(r.feedbackId, r.position) for r in filled} == no_language
+    assert {r.language for r in filled} <= languages

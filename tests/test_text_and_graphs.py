@@ -120,3 +120,44 @@ def test_every_open_answer_gets_one_topic(spark, small_dir):
     assert len({(r.feedbackId, r.position) for r in rows}) == len(rows)
     assert all((r.topic is None and r.weight is None) or (0 <= r.topic < 4 and 0.0 < r.weight <= 1.0) for r in rows)
     assert sum(1 for r in rows if r.topic is not None) > 0.5 * len(rows)
+
+
+def test_campaign_clusters_match_brute_force(spark):
+    import datetime as dt
+
+    from consultflow.sources import schemas
+
+    # Made-up campaign answers for the test: two families of edited texts and a loner.
+    base_a = "we ask the commission to protect clean air in all member states now and for the future"
+    base_b = "road safety needs more funding for cycling lanes in every city across the union today"
+    texts = [
+        base_a, base_a + " please", base_a.replace("now", "today"), base_a + " please act",
+        base_b, base_b + " thanks", "completely unrelated short answer here",
+    ]
+    t0 = dt.datetime(2020, 1, 1)
+    responses = spark.createDataFrame(
+        [((f"id{i}",), "K", "en", None, [(1, text, None, None, None, None, None)], t0, t0) for i, text in enumerate(texts)],
+        schemas.RESPONSES,
+    )
+    questions = spark.createDataFrame([("K", 1, "Comments", "true")], schemas.QUESTIONS)
+    got = {r.text: (r.cluster, r.texts, r.submissions) for r in TM.campaign_clusters(questions, responses).collect()}
+
+    def sim(a, b):
+        sa, sb = shingle_set(a), shingle_set(b)
+        return len(sa & sb) / len(sa | sb)
+
+    parent = {t: t for t in texts}
+
+    def find(x):
+        while parent[x] != x:
+            x = parent[x]
+        return x
+
+    for a, b in itertools.combinations(texts, 2):
+        if sim(a, b) >= 0.8:
+            parent[find(a)] = find(b)
+    groups = {}
+    for t in texts:
+        groups.setdefault(find(t), []).append(t)
+    expected = {t: (min(g), len(g), len(g)) for g in groups.values() if len(g) > 1 for t in g}
+    assert got == expected and expected
