@@ -606,3 +606,41 @@ def test_classifiers_label_exactly_the_unlabelled_answers(spark, case):
     filled = runs.answer_language_classifier(spark, folder).collect()
     assert {(r.feedbackId, r.position) for r in filled} == no_language
     assert {r.language for r in filled} <= languages
+
+
+def test_answer_facts_values(spark, case):
+    folder, t = case
+    expected = {}
+    for r in t.latest:
+        language = r["lang"].strip().lower() if r["lang"] is not None else None
+        for position, a in enumerate(r["answers"] or [], start=1):
+            kind = (a.get("main_sentiment_en") or {}).get("type")
+            expected[(r["oid"], position)] = (
+                r["key"], a.get("question_number"), a.get("answer_text"), a.get("group"),
+                kind.lower() if kind is not None else None, language,
+            )
+    got = {
+        (r.feedbackId, r.position): (r.consultationKey, r.questionId, r.answer_text, r.poolId, r.sentimentType, r.language)
+        for r in runs.answer_facts(spark, folder).collect()
+    }
+    assert got == expected
+
+
+def test_feedbacks_by_question_values(spark, case):
+    folder, t = case
+    keys = _matched(t)
+    expected = Counter()
+    for r in t.responses:
+        for c in keys.get(r["key"], []):
+            sets = parse(c["sets"]) or []
+            links = [l.get("parentId") for l in parse(c["links"]) or []]
+            for a in r["answers"] or []:
+                n = a.get("question_number")
+                orders = [s["order"] for s in sets if n in (s.get("questions") or [])]
+                expected[(c["name"], r["oid"], n, min(orders) if orders else None,
+                          "open" if (r["key"], n) in t.open else "closed", tuple(links))] += 1
+    got = Counter(
+        (r.consultationId, r.feedbackId, r.questionId, r.groupId, r.questionType, tuple(r.linkedQuestionIds))
+        for r in runs.feedbacks_by_question(spark, folder).collect()
+    )
+    assert got == expected
