@@ -644,3 +644,29 @@ def test_feedbacks_by_question_values(spark, case):
         for r in runs.feedbacks_by_question(spark, folder).collect()
     )
     assert got == expected
+
+
+def test_data_quality_summary_exact(spark, case):
+    folder, t = case
+    raw = pd.read_parquet(f"{folder}/responses.parquet")
+    questions = t.questions
+    known = set(t.cores.displayName.dropna())
+    rows = raw.to_dict("records")
+    expected = {
+        "responses_null_key": sum(1 for r in t.responses if r["key"] is None),
+        "responses_unknown_key": sum(1 for r in t.responses if r["key"] is not None and r["key"] not in known),
+        "responses_null_answers": sum(1 for r in rows if parse(r["questions_answers_list"]) is None),
+        "responses_empty_answers": sum(1 for r in rows if parse(r["questions_answers_list"]) == []),
+        "responses_exact_repeats": len(rows) - len({tuple(str(v) for v in r.values()) for r in rows}),
+        "responses_superseded": len({(r["oid"], r["modified"]) for r in t.responses}) - len(t.latest),
+        "responses_bad_countries": sum(
+            1 for r in t.responses if r["user"].get("countries") is not None and _country(r["user"]["countries"]) is None
+        ),
+        "questions_null_key": int(questions.public_consultation_id.isna().sum()),
+        "questions_exact_repeats": len(questions) - len(questions.drop_duplicates()),
+        "questions_noncanonical_flag": int((~questions.is_open.isin(["true", "false"])).sum()),
+        "cores_null_key": int(t.cores.displayName.isna().sum()),
+        "cores_null_links": int(t.cores.links.isna().sum()),
+    }
+    got = {r.check: r.rows for r in runs.data_quality_summary(spark, folder).collect()}
+    assert got == expected
