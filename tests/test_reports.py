@@ -670,3 +670,14 @@ def test_data_quality_summary_exact(spark, case):
     }
     got = {r.check: r.rows for r in runs.data_quality_summary(spark, folder).collect()}
     assert got == expected
+
+
+def test_stratified_sample_is_seeded(spark, data_root):
+    from consultflow.plans import reports
+    from consultflow.sources import collections as load
+
+    responses = load.responses(spark, f"{data_root}/sf0.01")
+    first = {r.feedbackId for r in reports.stratified_response_sample(responses, n=10, seed=1).collect()}
+    again = {r.feedbackId for r in reports.stratified_response_sample(responses, n=10, seed=1).collect()}
+    other = {r.feedbackId for r in reports.stratified_response_sample(responses, n=10, seed=2).collect()}
+    assert first == again and first != other and len(first) == len(other)
