@@ -48,6 +48,15 @@ def test_similar_pairs_match_all_pairs(spark):
         assert got == expected
 
 
+def test_long_chain_is_one_component(spark):
+    chain = [(i, i + 1) for i in range(1, 200)] + [(None, 7), (300, 301)]
+    labels = [(i, i) for i in [*range(1, 201), 300, 301, 400]]
+    got = {r.node: r.label for r in connected_components(
+        spark.createDataFrame(chain, "src long, dst long"), spark.createDataFrame(labels, "node long, label long")
+    ).collect()}
+    assert got == {**{i: 1 for i in range(1, 201)}, 300: 300, 301: 300, 400: 400}
+
+
 def test_components_match_union_find(spark):
     edges = [("a", "b"), ("b", "c"), ("d", "e"), ("f", "f"), ("hub", "x1"), ("hub", "x2"), ("hub", "x3")]
     labels = [(n, n) for n in "abcdef"] + [("hub", None), ("x1", "x1"), ("x2", "x2"), ("x3", "x3"), ("g", "g")]
