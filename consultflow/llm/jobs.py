@@ -2,12 +2,19 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from consultflow.llm import language_id, quality_classifier, quality_rules, simhash
+from consultflow.llm import (
+    decontamination, language_id, line_dedup, mixing, pseudonyms, quality_classifier, quality_rules, simhash, url_filter, warc,
+)
 from consultflow.llm.samples import held_out
 from consultflow.sources.collections import table_path
+from consultflow.sources.storage import work_dir
+
+URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -55,3 +62,50 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
         "verdict.kept",
         "verdict.host_rate",
     )
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each page's URL is allowed: by rule, or by trees trained on the URLs that rules cover."""
+    pages = _table(spark, folder, "pages").select("page_id", "url")
+    return url_filter.judged(pages, URL_RULES).select("page_id", "host", "path", "rule", "verdict", "score")
+
+
+def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that lose lines because a run of at least 50 words occurs before, with what is left."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    cut = line_dedup.without_repeats(docs.withColumn("n_before", F.length("text")), min_words=50)
+    return cut.select("doc_id", "text", (F.col("n_before") - F.length("text")).alias("n_chars_cut"))
+
+
+def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Place of every document in an order that mixes the sources to tempered shares."""
+    docs = _table(spark, folder, "documents").select("doc_id", "source")
+    return mixing.mixed(docs, mixing.tempered_shares(docs))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Pages written as WARC archives and read back, with length and digest of each payload."""
+    path = work_dir(spark, "warc", uuid.uuid4().hex)
+    warc.write_pages(_table(spark, folder, "pages"), path, segment=1 << 15)
+    return warc.read_pages(spark, path)
+
+
+def pseudonymous_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents with personal numbers, dates and addresses replaced by pseudonyms of the same format."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    return pseudonyms.with_pseudonyms(docs, spark.conf.get("consultflow.pseudonyms.secret", "not a secret: set your own"))
+
+
+def benchmark_hits(spark: SparkSession, folder: str) -> DataFrame:
+    """Words and benchmark items of every document that lie in a shared passage of ten words."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    found = decontamination.with_hits(docs, _table(spark, folder, "benchmark"))
+    hits = F.col("hits")
+    return found.select(
+        "doc_id",
+        hits["n_words"].alias("n_words"),
+        decontamination.n_hit(hits).alias("n_hit"),
+        F.size(hits["items"]).cast("bigint").alias("n_items"),
+        F.sha2(F.array_join(hits["items"], ","), 256).alias("items_sha256"),
+        (F.size(hits["spans"]) > 0).alias("contaminated"),
+    )
