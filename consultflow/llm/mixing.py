@@ -109,12 +109,12 @@ def mixed(
     Earlier columns of the two names are replaced.
     """
     shares = shares.select("pool", "share").checkpoint()
-    if shares.filter("pool IS NULL").isEmpty():
-        shares = shares.unionByName(shares.sparkSession.createDataFrame([(None, 1)], "pool string, share int"))
-    plan = frame_schedule(shares).checkpoint()
     names = shares.filter("pool IS NOT NULL").select(F.col("pool").alias("_pool"))
     # The frame bounds both tables that are broadcast.
     pooled = docs.drop("mix_slot", "mix_place").join(F.broadcast(names), F.col(source) == F.col("_pool"), "left")
+    if shares.filter("pool IS NULL").isEmpty() and not pooled.filter("_pool IS NULL").isEmpty():
+        shares = shares.unionByName(shares.sparkSession.createDataFrame([(None, 1)], "pool string, share int"))
+    plan = frame_schedule(shares).checkpoint()
     numbered = _numbered(pooled, key).withColumn("_block", F.floor(F.col("_number") / block))
     wide = plan.groupBy("pool", "share", "frame").agg(F.array_sort(F.collect_list(F.struct("turn", "slot"))).alias("turns"))
     placed = numbered.join(F.broadcast(wide), F.col("_pool").eqNullSafe(F.col("pool")))

@@ -146,7 +146,7 @@ def pseudonym(value: Column, secret: str) -> Column:
 
 
 def with_pseudonyms(docs: DataFrame, secret: str, text: str = "text", count: str = "n_replaced") -> DataFrame:
-    """``docs`` with personal values in ``text`` replaced, and the number of values found in ``count``.
+    """``docs`` with personal values in ``text`` replaced, and their number in ``count``.
 
     Null texts stay null with a count of 0; empty texts and texts without such
     values stay as they are. Repeated rows get equal results. An earlier column
@@ -155,10 +155,10 @@ def with_pseudonyms(docs: DataFrame, secret: str, text: str = "text", count: str
     value = F.col(text)
     searched = F.when(value.rlike("[0-9@]"), value)
     found = F.coalesce(F.regexp_extract_all(searched, F.lit(ANY), F.lit(0)), F.array().cast("array<string>"))
-    marked = docs.drop(count).withColumn("_found", found)
     # Pattern matches and the pieces between them alternate.
-    renamed = F.transform("_found", lambda v: pseudonym(v, secret))
-    woven = F.zip_with(F.split(value, ANY), renamed, lambda piece, new: F.concat(piece, F.coalesce(new, F.lit(""))))
-    return marked.withColumn(count, F.size("_found")).withColumn(
-        text, F.when(F.size("_found") > 0, F.array_join(woven, "")).otherwise(value)
-    ).drop("_found")
+    marked = docs.drop(count).withColumn("_found", found).withColumn("_new", F.transform("_found", lambda v: pseudonym(v, secret)))
+    changed = F.filter(F.zip_with("_found", "_new", lambda old, new: old != new), lambda x: x)
+    woven = F.zip_with(F.split(value, ANY), F.col("_new"), lambda piece, new: F.concat(piece, F.coalesce(new, F.lit(""))))
+    return marked.withColumn(count, F.size(changed)).withColumn(
+        text, F.when(F.col(count) > 0, F.array_join(woven, "")).otherwise(value)
+    ).drop("_found", "_new")

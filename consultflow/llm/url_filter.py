@@ -4,8 +4,8 @@ A rule like ``example.com/de/`` names a host and the start of a path; it fits th
 host and its subdomains, and the longest fitting rule decides. URLs that no rule
 covers are judged by gradient-boosted trees on lexical features of the URL alone:
 its length and depth, the share of digits, the entropy of its characters, the
-number of parameters and hyphens, and how often URLs with the same host ending
-were blocked. The trees learn from labelled URLs, of which the ones that a rule
+number of parameters and hyphens, and how often URLs with the same host ending or
+the same first folder were blocked. The trees learn from labelled URLs, of which the ones that a rule
 covers are a ready source.
 """
 
@@ -43,10 +43,10 @@ def fitting_rule(host: Column, path: Column, rules: dict[str, str]) -> Column:
     return chosen
 
 
-def _endings(host: str) -> list[str]:
-    """The last label of a host and its last two."""
+def _parts(host: str, path: str) -> list[str]:
+    """The parts whose block rates are features: last label of the host, its last two, first folder."""
     labels = host.rsplit(".", 2)
-    return [labels[-1], ".".join(labels[-2:])]
+    return [labels[-1], ".".join(labels[-2:]), "/" + path[1:].partition("/")[0] if path.count("/") > 1 else "/"]
 
 
 def _features(url: str, host: str, path: str, rates: list[float]) -> list[float]:
@@ -67,7 +67,7 @@ def _features(url: str, host: str, path: str, rates: list[float]) -> list[float]
 
 
 class UrlModel:
-    """Trained trees with the block rates of the host endings they were trained with."""
+    """Trained trees with the block rates of the URL parts they were trained with."""
 
     def __init__(self, trees, rates: dict[str, float], overall: float):
         self.trees, self.rates, self.overall = trees, rates, overall
@@ -85,7 +85,7 @@ class UrlModel:
         def features(url: pa.Array, host: pa.Array, path: pa.Array) -> pa.Array:
             rows = zip(url.to_pylist(), host.to_pylist(), path.to_pylist())
             return pa.array(
-                [_features(u or "", h, p, [rates.get(e, overall) for e in _endings(h)]) for u, h, p in rows],
+                [_features(u or "", h, p, [rates.get(e, overall) for e in _parts(h, p)]) for u, h, p in rows],
                 pa.list_(pa.float64()),
             )
 
@@ -100,7 +100,7 @@ def fit(labelled: DataFrame, rows: int = 20_000, trees: int = 10, depth: int = 4
     """Train on at most ``rows`` of the ``labelled`` URLs (``url``, ``blocked`` as a boolean).
 
     The rows with the smallest URL hashes are taken, so the sample is the same on
-    every run. The rates of host endings leave out the URL they are used for.
+    every run. The rates of URL parts leave out the URL they are used for.
     """
     host, path = host_and_path(F.col(url))
     usable = labelled.filter(F.col(url).isNotNull() & F.col("blocked").isNotNull())
@@ -111,23 +111,23 @@ def fit(labelled: DataFrame, rows: int = 20_000, trees: int = 10, depth: int = 4
         return UrlModel(None, {}, overall)
     seen, blocked = defaultdict(int), defaultdict(int)
     for r in sample:
-        for ending in _endings(r.host):
-            seen[ending] += 1
-            blocked[ending] += r.y
+        for part in _parts(r.host, r.path):
+            seen[part] += 1
+            blocked[part] += r.y
     data = [
         (float(r.y), _features(r.url, r.host, r.path, [
-            (blocked[e] - r.y + PRIOR * overall) / (seen[e] - 1 + PRIOR) for e in _endings(r.host)
+            (blocked[e] - r.y + PRIOR * overall) / (seen[e] - 1 + PRIOR) for e in _parts(r.host, r.path)
         ]))
         for r in sample
     ]
     frame = labelled.sparkSession.createDataFrame(data, "label double, features array<double>")
     frame = frame.coalesce(1).select("label", array_to_vector("features").alias("_features"))
     booster = GBTClassifier(
-        labelCol="label", featuresCol="_features", predictionCol="_prediction", probabilityCol="_probability",
-        rawPredictionCol="_raw", maxIter=trees, maxDepth=depth, stepSize=0.3, seed=7,
+        labelCol="label", featuresCol="_features", predictionCol="_prediction", maxIter=trees, maxDepth=depth, stepSize=0.3, seed=7
     )
     rates = {e: (blocked[e] + PRIOR * overall) / (seen[e] + PRIOR) for e in seen}
-    return UrlModel(booster.fit(frame), rates, overall)
+    fitted = booster.fit(frame).setProbabilityCol("_probability").setRawPredictionCol("_raw")
+    return UrlModel(fitted, rates, overall)
 
 
 def judged(pages: DataFrame, rules: dict[str, str], model: UrlModel | None = None, url: str = "url") -> DataFrame:
