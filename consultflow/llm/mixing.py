@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 from consultflow.operators.joins import bounded_broadcast
 
 FRAME = 1000
-# Documents that are numbered together; bounds the rows of one task.
-NUMBERED_TOGETHER = 50_000
+# Documents of a source that are numbered together, on average; bounds the rows of one task.
+NUMBERED_TOGETHER = 2_000
 
 
 def tempered_shares(docs: DataFrame, power: float = 0.5, frame: int = FRAME, source: str = "source") -> DataFrame:
@@ -78,12 +78,14 @@ def frame_schedule(shares: DataFrame) -> DataFrame:
 def _numbered(docs: DataFrame, key: str) -> DataFrame:
     """``docs`` with ``_number``, counting the rows of each ``_pool`` from 0 in a shuffled order.
 
-    Rows are hashed into bins that grow in number with the table. Bins are counted
-    first; a row is then numbered within its bin only, so that a source with a
-    large part of all rows spreads over many tasks.
+    The rows of a pool are hashed into bins of about equal size, as many as its
+    size asks for. Bins are counted first; a row is then numbered within its bin
+    only, so that a source with a large part of all rows spreads over many tasks.
     """
-    bins = max(1, -(-docs.count() // NUMBERED_TOGETHER))
-    dealt = docs.withColumn("_order", F.xxhash64(F.col(key))).withColumn("_bin", F.pmod("_order", F.lit(bins)))
+    sizes = docs.groupBy("_pool").agg(F.ceil(F.count("*") / NUMBERED_TOGETHER).alias("_bins"))
+    # There are as many pools as shares, which the frame bounds.
+    sized = docs.join(F.broadcast(sizes.withColumnRenamed("_pool", "_p")), F.col("_pool").eqNullSafe(F.col("_p"))).drop("_p")
+    dealt = sized.withColumn("_order", F.xxhash64(F.col(key))).withColumn("_bin", F.pmod("_order", "_bins")).drop("_bins")
     counts = dealt.groupBy("_pool", "_bin").agg(F.count("*").alias("n"))
     before = Window.partitionBy("_pool").orderBy("_bin").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(
