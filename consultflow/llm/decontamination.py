@@ -30,7 +30,7 @@ from consultflow.llm.text import raw_texts
 
 WINDOW = 10
 # Indexed words per shard, and benchmark phrases per block.
-SHARD_WORDS = 1 << 20
+SHARD_WORDS = 1 << 19
 PHRASES = 50_000
 # One suffix position in this many is stored.
 SAMPLE = 8
@@ -185,14 +185,13 @@ class Matcher:
         for row, words in zip(self.patterns, split):
             row[:len(words)] = [self.ids[w] for w in words]
 
-    def search(self, texts: list[bytes | None]) -> Iterator[tuple[int, list[tuple[int, int]], list[str]]]:
+    def search(self, texts: Iterable[bytes | None]) -> Iterator[tuple[int, list[tuple[int, int]], list[str]]]:
         """Per text: number of words, spans of hit words and items found."""
-        held, size, first = [], 0, 0
-        counts = np.zeros(len(texts), np.int64)
+        held, size, counts = [], 0, []
         hits: dict[int, list[tuple[np.ndarray, np.ndarray, np.ndarray]]] = {}
         for k, raw in enumerate(texts):
             words = (raw or b"").translate(_FOLD).split()
-            counts[k] = len(words)
+            counts.append(len(words))
             ids = np.fromiter(map(self.ids.get, words, repeat(0)), np.int32, len(words))
             # A run of unknown words takes one place; ``at`` remembers the word of each place.
             keep = np.ones(len(ids), bool)
@@ -210,13 +209,13 @@ class Matcher:
                     held, size = [], 0
         if held:
             self._search(held, hits)
-        for k in range(len(texts)):
+        for k, count in enumerate(counts):
             found = hits.get(k)
             if not found:
-                yield int(counts[k]), [], []
+                yield count, [], []
                 continue
             starts, ends, rows = (np.concatenate(x) for x in zip(*found))
-            yield int(counts[k]), merged_spans(zip(starts.tolist(), ends.tolist())), sorted({i for r in set(rows.tolist()) for i in self.items[r]})
+            yield count, merged_spans(zip(starts.tolist(), ends.tolist())), sorted({i for r in set(rows.tolist()) for i in self.items[r]})
 
     def _search(self, held: list, hits: dict) -> None:
         sizes = np.array([len(ids) + 1 for _, _, ids in held])
@@ -248,24 +247,33 @@ def cut_words(text: str, spans: list[tuple[int, int]]) -> str:
 
 
 _SPAN = pa.struct([("first", pa.int64()), ("last", pa.int64())])
-_HITS = pa.struct([("n_words", pa.int64()), ("spans", pa.list_(_SPAN)), ("items", pa.list_(pa.string()))])
-_HITS_SQL = "struct<n_words: bigint, spans: array<struct<first: bigint, last: bigint>>, items: array<string>>"
+_HITS = pa.struct([("n_words", pa.int64()), ("spans", pa.list_(_SPAN)), ("items", pa.list_(pa.string())), ("clean", pa.string())])
+_HITS_SQL = "struct<n_words: bigint, spans: array<struct<first: bigint, last: bigint>>, items: array<string>, clean: string>"
 
 
-def _finder(block: list[tuple[str, list[str]]]):
-    """Hits of one block of phrases in each text, added to the hits of earlier blocks."""
+def _finder(block: list[tuple[str, list[str]]], clean: bool):
+    """Hits of one block of phrases in each text, added to the hits of earlier blocks.
+
+    ``clean`` asks for the texts without them. The function is declared
+    nondeterministic so that a filter on its result does not run it again.
+    """
 
     @F.arrow_udf(_HITS_SQL)
     def find(column: pa.Array, earlier: pa.Array) -> pa.Array:
         rows = []
-        for (count, spans, items), old in zip(Matcher(block).search(raw_texts(column)), earlier.to_pylist()):
+        found = Matcher(block).search(raw_texts(column))
+        for text, old, (count, spans, items) in zip(column, earlier, found):
+            old = old.as_py()
             if old and old["spans"]:
                 spans = merged_spans([*spans, *((x["first"], x["last"]) for x in old["spans"])])
                 items = sorted({*items, *old["items"]})
-            rows.append({"n_words": count, "spans": [{"first": a, "last": b} for a, b in spans], "items": items})
+            rows.append({
+                "n_words": count, "spans": [{"first": a, "last": b} for a, b in spans], "items": items,
+                "clean": cut_words(text.as_py(), spans) if clean and spans else None,
+            })
         return pa.array(rows, _HITS)
 
-    return find
+    return find.asNondeterministic()
 
 
 def _blocks(benchmark: DataFrame, window: int, size: int, item: str, text: str) -> Iterator[list[tuple[str, list[str]]]]:
@@ -279,12 +287,13 @@ def _blocks(benchmark: DataFrame, window: int, size: int, item: str, text: str)
 
 def with_hits(
     docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, block: int = PHRASES, name: str = "hits",
-    text: str = "text", item: str = "item_id", item_text: str = "text",
+    text: str = "text", item: str = "item_id", item_text: str = "text", clean: bool = False,
 ) -> DataFrame:
     """``docs`` with a struct ``name`` of the benchmark phrases in each whole text.
 
     Fields: ``n_words``; ``spans``, the ranges of words inside any phrase (``last``
-    is the word after the range); ``items``, the sorted ids of the items found.
+    is the word after the range); ``items``, the sorted ids of the items found;
+    ``clean``, on request, the text without the spans (null if there are none).
 
     Null and empty texts have no words and no hits. Items without words match
     nothing, items with a null id are left out, and repeated items count once.
@@ -293,7 +302,7 @@ def with_hits(
     """
     found = docs.withColumn(name, F.lit(None).cast(_HITS_SQL))
     for phrases_of_block in _blocks(benchmark.filter(F.col(item).isNotNull()), window, block, item, item_text):
-        found = found.withColumn(name, _finder(phrases_of_block)(F.col(text), F.col(name)))
+        found = found.withColumn(name, _finder(phrases_of_block, clean)(F.col(text), F.col(name)))
     return found
 
 
@@ -304,15 +313,5 @@ def n_hit(hits: Column) -> Column:
 
 def without_hits(docs: DataFrame, benchmark: DataFrame, text: str = "text", **options) -> DataFrame:
     """``docs`` with every benchmark phrase cut out of ``text``; see ``with_hits`` for ``options``."""
-
-    @F.arrow_udf("string")
-    def cut(column: pa.Array, spans: pa.Array) -> pa.Array:
-        rows = zip(column.to_pylist(), spans.to_pylist())
-        return pa.array([t and cut_words(t, [(x["first"], x["last"]) for x in s]) for t, s in rows], pa.string())
-
-    found = with_hits(docs, benchmark, name="_hits", text=text, **options)
-    dirty = F.size("_hits.spans") > 0
-    # Clean texts are not sent to Python a second time.
-    return found.withColumn("_cut", cut(F.when(dirty, F.col(text)), F.col("_hits.spans"))).withColumn(
-        text, F.when(dirty, F.col("_cut")).otherwise(F.col(text))
-    ).select(docs.columns)
+    found = with_hits(docs, benchmark, name="_hits", text=text, clean=True, **options)
+    return found.withColumn(text, F.coalesce("_hits.clean", F.col(text))).select(docs.columns)

@@ -77,8 +77,7 @@ def _count(raw: bytes) -> tuple[int, ...]:
 @F.arrow_udf(T.StructType([T.StructField(name, T.LongType()) for name in COUNTS]))
 def text_counts(column: pa.Array) -> pa.Array:
     """Counts over each whole text; null counts as an empty text."""
-    texts = raw_texts(column)
-    table = np.array([_count(raw or b"") for raw in texts], np.int64).reshape(len(texts), len(COUNTS))
+    table = np.array([_count(raw or b"") for raw in raw_texts(column)], np.int64).reshape(len(column), len(COUNTS))
     # Code points instead of bytes: every byte that continues a character is taken off.
     size = pc.fill_null(pc.binary_length(column), 0).to_numpy(zero_copy_only=False)
     points = pc.fill_null(pc.utf8_length(column), 0).to_numpy(zero_copy_only=False)

@@ -19,9 +19,9 @@ _SPACE = re.compile(rb"[ \t-\r]")
 STRETCH_BYTES = 1 << 20
 
 
-def raw_texts(column: pa.Array) -> list[bytes | None]:
-    """The UTF-8 bytes of every string of a batch."""
-    return column.cast(pa.large_binary()).to_pylist()
+def raw_texts(column: pa.Array) -> Iterator[bytes | None]:
+    """The UTF-8 bytes of every string of a batch, one copy at a time."""
+    return (value.as_py() for value in column.cast(pa.binary()))
 
 
 def word_lists(raw: bytes, stretch: int = STRETCH_BYTES) -> Iterator[list[bytes]]:
