@@ -108,7 +108,8 @@ def shortest_runs(lines: DataFrame, min_words: int) -> DataFrame:
 
 def repeated_lines(docs: DataFrame, min_words: int = 50, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Lines to delete: ``doc``, ``at`` (line index in the text)."""
-    lines = lines_of(docs, key, text).repartition("doc").dropDuplicates(["doc", "pos"])
+    # Stored once, since lines are counted before they are ranked and texts are costly to split.
+    lines = lines_of(docs, key, text).repartition("doc").dropDuplicates(["doc", "pos"]).checkpoint()
     lines = _ranked(lines, "line").checkpoint()
     # Lines hold a word each, so a run that just reaches the minimum has at most that many.
     ranks = suffix_ranks(lines, min_words)
