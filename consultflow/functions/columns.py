@@ -86,12 +86,19 @@ def attachment_path(consultation_key: Column, folder: str, file_name: Column) ->
     )
 
 
-def _one_object_text(text: Column) -> Column:
-    """Text shaped as one JSON object: ``{`` first and ``}`` last, white space aside.
+def json_object(text: Column) -> Column:
+    """The text as a VARIANT if it is exactly one complete JSON object, else null.
 
-    Spark's JSON parser stops after the first value; this rejects trailing text.
+    Spark's JSON parser stops after the first value. The text is therefore parsed
+    as a member of an object that has one more member behind it: both are there,
+    and no third one, only if nothing precedes or follows the text's own object.
     """
-    return text.rlike(r"^\s*\{") & text.rlike(r"\}\s*$")
+    members = F.try_variant_get(
+        F.try_parse_json(F.concat(F.lit('{"value":'), text, F.lit(',"~end":0}'))), "$", "map<string,variant>"
+    )
+    value = F.try_element_at(members, F.lit("value"))
+    whole = (F.size(members) == 2) & F.map_contains_key(members, "~end") & F.schema_of_variant(value).startswith("OBJECT")
+    return F.when(whole, value)
 
 
 def parse_country(countries: Column) -> Column:
@@ -102,11 +109,8 @@ def parse_country(countries: Column) -> Column:
     truncated or array-shaped text, and a missing, null or non-string country,
     all give null.
     """
-    parsed = F.try_parse_json(countries)
-    member = F.try_variant_get(parsed, "$.country", "variant")
-    is_object = _one_object_text(countries) & parsed.isNotNull()
-    is_string = F.schema_of_variant(member) == "STRING"
-    return F.when(is_object & is_string, F.try_variant_get(parsed, "$.country", "string"))
+    member = F.try_variant_get(json_object(countries), "$.country", "variant")
+    return F.when(F.schema_of_variant(member) == "STRING", F.try_variant_get(member, "$", "string"))
 
 
 def country_failure(countries: Column) -> Column:
@@ -115,13 +119,12 @@ def country_failure(countries: Column) -> Column:
     ``empty`` for blank text, ``malformed`` for anything but one valid JSON
     object, ``no_country`` for an object without a string country.
     """
-    parsed = F.try_parse_json(countries)
+    parsed = json_object(countries)
     member = F.try_variant_get(parsed, "$.country", "variant")
-    is_object = _one_object_text(countries) & parsed.isNotNull()
     return (
         F.when(countries.isNull(), F.lit(None))
         .when(F.trim(F.regexp_replace(countries, r"(?U)\s+", "")) == "", F.lit("empty"))
-        .when(~is_object, F.lit("malformed"))
+        .when(parsed.isNull(), F.lit("malformed"))
         .when(F.coalesce(F.schema_of_variant(member) != "STRING", F.lit(True)), F.lit("no_country"))
     )
 

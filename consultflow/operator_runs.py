@@ -22,47 +22,40 @@ KEY = "public_consultation_id"
 
 
 def _scratch(spark: SparkSession, base_dir: str, name: str, tables: tuple[str, ...]) -> str:
+    """Working folder that a later run over the same tables finds again."""
     inputs = [load.table_path(base_dir, t) for t in tables]
     return storage.work_dir(spark, "operators", name, storage.fingerprint(spark, inputs))
 
 
+def _fresh(spark: SparkSession, name: str) -> str:
+    return storage.work_dir(spark, "operators", name)
+
+
 # --- scans and sinks ---------------------------------------------------------------
 
 
 def json_scan(spark: SparkSession, base_dir: str) -> DataFrame:
     """Submissions written as JSON lines and scanned back with the declared schema."""
-    target = _scratch(spark, base_dir, "json_scan", ("responses",))
-    path = storage.current_snapshot(spark, target) or storage.write_snapshot(
-        load.responses(spark, base_dir), target, fmt="json"
-    )
+    path = storage.write_snapshot(load.responses(spark, base_dir), _fresh(spark, "json_scan"), fmt="json")
     return load.read_json_lines(spark, path, schemas.RESPONSES)
 
 
 def json_sink(spark: SparkSession, base_dir: str) -> DataFrame:
     """Consultations written as JSON lines (null fields omitted) and read back."""
-    target = _scratch(spark, base_dir, "json_sink", ("cores",))
-    path = storage.current_snapshot(spark, target) or storage.write_snapshot(
-        load.cores(spark, base_dir), target, fmt="json"
-    )
+    path = storage.write_snapshot(load.cores(spark, base_dir), _fresh(spark, "json_sink"), fmt="json")
     return load.read_json_lines(spark, path, schemas.CORES)
 
 
 def json_sink_single_file(spark: SparkSession, base_dir: str) -> DataFrame:
     """Questions written as one JSON-lines file (one writer task) and read back."""
-    target = _scratch(spark, base_dir, "json_sink_single_file", ("questions",))
-    path = storage.current_snapshot(spark, target) or storage.write_snapshot(
-        load.questions(spark, base_dir), target, fmt="json", single_file=True
-    )
+    target = _fresh(spark, "json_sink_single_file")
+    path = storage.write_snapshot(load.questions(spark, base_dir), target, fmt="json", single_file=True)
     return load.read_json_lines(spark, path, schemas.QUESTIONS)
 
 
 def parquet_sink(spark: SparkSession, base_dir: str) -> DataFrame:
     """Question summaries written as Parquet and read back."""
-    target = _scratch(spark, base_dir, "parquet_sink", ("question_totals",))
-    path = storage.current_snapshot(spark, target) or storage.write_snapshot(
-        load.question_totals(spark, base_dir), target
-    )
-    return spark.read.parquet(path)
+    return spark.read.parquet(storage.write_snapshot(load.question_totals(spark, base_dir), _fresh(spark, "parquet_sink")))
 
 
 def stage_and_resume(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -173,7 +166,7 @@ def join_inner(spark: SparkSession, base_dir: str) -> DataFrame:
 def join_broadcast(spark: SparkSession, base_dir: str) -> DataFrame:
     responses = load.responses(spark, base_dir).select(KEY, C.object_id(F.col("_id")).alias("feedbackId"))
     dim = _consultation_dim(spark, base_dir)
-    return join_dimension(responses, dim, responses[KEY] == dim["joinId"]).drop("joinId")
+    return join_dimension(responses, dim, {KEY: "joinId"}).drop("joinId")
 
 
 def join_many_to_many(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -188,14 +181,14 @@ def join_three_way(spark: SparkSession, base_dir: str) -> DataFrame:
     dim = _consultation_dim(spark, base_dir)
     responses = load.responses(spark, base_dir).select(KEY, C.object_id(F.col("_id")).alias("feedbackId"))
     questions = load.questions(spark, base_dir).select(F.col(KEY).alias("questionKey"), "question_number")
-    first = join_dimension(responses, dim, responses[KEY] == dim["joinId"])
-    return join_dimension(first, questions, first["joinId"] == questions["questionKey"]).drop("questionKey")
+    first = join_dimension(responses, dim, {KEY: "joinId"})
+    return join_dimension(first, questions, {"joinId": "questionKey"}).drop("questionKey")
 
 
 def join_four_way(spark: SparkSession, base_dir: str) -> DataFrame:
     left = join_broadcast(spark, base_dir)
     right = join_many_to_many(spark, base_dir)
-    return left.join(right, left[KEY] == right["summaryKey"]).drop("summaryKey")
+    return join_dimension(left, right, {KEY: "summaryKey"}).drop("summaryKey")
 
 
 # --- counts, previews, partitioning, union -------------------------------------------------
@@ -299,8 +292,15 @@ def audit_struct(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def user_struct(spark: SparkSession, base_dir: str) -> DataFrame:
-    return load.responses(spark, base_dir).select(
-        C.object_id(F.col("_id")).alias("feedbackId"), C.user_struct(F.lit(None).cast("string"), F.col("user_info")).alias("user")
+    """User document of every answer; its id is set on the answer that identifies the respondent."""
+    dim = load.cores(spark, base_dir).filter(F.col("displayName").isNotNull()).select(
+        F.col("displayName").alias("joinId"), F.col("questions_metadata.caseId").alias("caseId")
+    )
+    rows = join_dimension(unnest.explode_answers(load.responses(spark, base_dir)), dim, {KEY: "joinId"})
+    user_id = C.respondent_id(F.col("caseId"), F.col("answer.question_number"), F.col("answer.answer_text"))
+    return rows.select(
+        C.object_id(F.col("_id")).alias("feedbackId"), F.col("answer.question_number").alias("questionId"),
+        C.user_struct(user_id, F.col("user_info")).alias("user"),
     )
 
 

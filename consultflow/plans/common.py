@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from consultflow.functions import columns as C
 from consultflow.functions import text as X
-from consultflow.operators.joins import bounded_broadcast, join_dimension
+from consultflow.operators.joins import join_dimension
 from consultflow.operators.versions import latest_versions
 
 KEY = "public_consultation_id"
@@ -57,7 +57,7 @@ def open_answers(responses: DataFrame, questions: DataFrame, *extra: Column | st
     """
     rows = answers(latest(responses), *extra).withColumn("questionId", F.col("answer.question_number"))
     open_keys = question_flags(questions).filter("isOpen").select("consultationKey", "questionId")
-    return rows.join(bounded_broadcast(open_keys), ["consultationKey", "questionId"], "left_semi")
+    return join_dimension(rows, open_keys, {"consultationKey": "consultationKey", "questionId": "questionId"}, "left_semi")
 
 
 def with_normal_text(rows: DataFrame, text: Column | None = None) -> DataFrame:
@@ -76,7 +76,7 @@ def consultation_dimension(cores: DataFrame, *extra: Column | str) -> DataFrame:
 def match_consultations(submissions: DataFrame, cores: DataFrame, *extra: Column | str) -> DataFrame:
     """Pair submissions with every cores row whose displayName equals their key."""
     dim = consultation_dimension(cores, *extra)
-    return join_dimension(submissions, dim, submissions[KEY] == dim["_joinKey"]).drop("_joinKey")
+    return join_dimension(submissions, dim, {KEY: "_joinKey"}).drop("_joinKey")
 
 
 def ranked(df: DataFrame, partition: list[str], value: str, rank_name: str = "rank") -> DataFrame:

@@ -10,8 +10,7 @@ with each other first; submissions are unnested into answers and every
 answer-level value is computed once; then one keyed join produces the
 product. With a broadcast dimension that join is map-side and needs no
 shuffle of the submissions at all; beyond the broadcast bound it is a
-shuffle join on the consultation key where adaptive execution splits the hot
-consultations.
+shuffle join in which hot consultations are salted and split over tasks.
 """
 
 from __future__ import annotations
@@ -63,7 +62,7 @@ def users(cores: DataFrame, responses: DataFrame) -> DataFrame:
         F.col("user_info").getField("ind_type").alias("userType"),
         F.col("questions_answers_list"),
     )
-    joined = join_dimension(facts, dim, facts["key"] == dim["joinId"])
+    joined = join_dimension(facts, dim, {"key": "joinId"})
     return joined.select(
         "consultationId", "caseId", "feedbackId", "name", "email", "country", "userType",
         F.explode("questions_answers_list").alias("answer"),
@@ -137,7 +136,7 @@ def feedbacks(cores: DataFrame, responses: DataFrame, questions: DataFrame) -> D
     """
     dim = feedback_dimension(cores, questions)
     facts = feedback_answers(responses)
-    return feedback_documents(join_dimension(facts, dim, facts["key"] == dim["joinId"]))
+    return feedback_documents(join_dimension(facts, dim, {"key": "joinId"}))
 
 
 def feedback_documents(joined: DataFrame) -> DataFrame:
@@ -202,7 +201,7 @@ def consultations(cores: DataFrame, responses: DataFrame, questions: DataFrame)
         C.question_key(F.col("key"), F.col("answer.question_number")).alias("questionId"),
         F.col("answer.answer_text").alias("answerText"),
     )
-    joined = join_dimension(facts, dim, facts["key"] == dim["alias"])
+    joined = join_dimension(facts, dim, {"key": "alias"})
     group_type = F.when(F.col("singleSet"), F.lit("section")).otherwise(F.col("questionType"))
     return joined.select(
         "consultationId",
@@ -277,7 +276,7 @@ def analytics(cores: DataFrame, responses: DataFrame, questions: DataFrame, tota
         "companySize",
         F.col("answer.main_sentiment_en").alias("sentiment"),
     )
-    joined = join_dimension(facts, dim, facts["key"] == dim["displayName"])
+    joined = join_dimension(facts, dim, {"key": "displayName"})
     return joined.select(
         "consultationId",
         "questionId",

@@ -145,7 +145,7 @@ def orphan_responses(cores: DataFrame, responses: DataFrame) -> DataFrame:
     """Submissions whose latest version points to no known consultation."""
     keys = cores.filter(F.col("displayName").isNotNull()).select(F.col("displayName").alias(KEY)).distinct()
     latest_rows = latest(responses).select("feedbackId", KEY)
-    orphans = latest_rows.join(bounded_broadcast(keys), KEY, "left_anti")
+    orphans = join_dimension(latest_rows, keys, {KEY: KEY}, "left_anti")
     copies = responses.groupBy(C.object_id(F.col("_id")).alias("feedbackId")).agg(F.count(F.lit(1)).alias("rows"))
     return orphans.join(copies, "feedbackId").select(
         "feedbackId",
@@ -320,7 +320,7 @@ def owner_workload(cores: DataFrame, responses: DataFrame) -> DataFrame:
         .distinct()
     )
     received = (
-        join_dimension(submissions_by_key, owner_keys, "displayName")
+        join_dimension(submissions_by_key, owner_keys, {"displayName": "displayName"})
         .groupBy("owner")
         .agg(F.count_distinct("feedbackId").alias("submissions"))
     )
@@ -440,7 +440,7 @@ def question_catalog(cores: DataFrame, questions: DataFrame) -> DataFrame:
     """Questions of each consultation with key, type, set and case-id role."""
     flags = question_flags(questions)
     dim = consultation_dimension(cores, "sets", F.col("questions_metadata.caseId").alias("caseId"))
-    joined = join_dimension(flags, dim, flags["consultationKey"] == dim["_joinKey"])
+    joined = join_dimension(flags, dim, {"consultationKey": "_joinKey"})
     number = F.col("questionId")
     containing_sets = F.filter("sets", lambda s: F.array_contains(s["questions"], number))
     return joined.select(
@@ -460,7 +460,9 @@ def set_coverage_check(cores: DataFrame, questions: DataFrame) -> DataFrame:
         .groupBy(F.col(KEY).alias("displayName"))
         .agg(F.collect_set("question_number").alias("_defined"))
     )
-    listed = F.flatten(F.col("sets").getField("questions"))
+    # A set without a question list lists nothing; it must not hide the other sets.
+    none = F.array().cast("array<bigint>")
+    listed = F.flatten(F.transform("sets", lambda s: F.coalesce(s["questions"], none)))
     checked = (
         cores.filter(F.col("sets").isNotNull())
         .join(numbers, "displayName", "left")
@@ -495,7 +497,7 @@ def _closed_answer_counts(questions: DataFrame, responses: DataFrame) -> DataFra
     rows = answers(latest(responses)).select(
         "consultationKey", F.col("answer.question_number").alias("questionId"), F.col("answer.answer_text").alias("answer")
     )
-    picked = rows.join(bounded_broadcast(closed), ["consultationKey", "questionId"], "left_semi")
+    picked = join_dimension(rows, closed, {"consultationKey": "consultationKey", "questionId": "questionId"}, "left_semi")
     return picked.groupBy("consultationKey", "questionId", "answer").agg(F.count(F.lit(1)).alias("answers"))
 
 
@@ -582,7 +584,7 @@ def answers_without_question(questions: DataFrame, responses: DataFrame) -> Data
     rows = answers(latest(responses)).select(
         "consultationKey", F.col("answer.question_number").alias("questionId"), "feedbackId"
     )
-    in_known = rows.join(bounded_broadcast(keys), "consultationKey", "left_semi")
+    in_known = join_dimension(rows, keys, {"consultationKey": "consultationKey"}, "left_semi")
     undefined = in_known.join(defined, ["consultationKey", "questionId"], "left_anti")
     return undefined.groupBy("consultationKey", "questionId").agg(
         F.count(F.lit(1)).alias("answers"), F.count_distinct("feedbackId").alias("submissions")
@@ -666,7 +668,7 @@ def feedbacks_by_question(cores: DataFrame, responses: DataFrame, questions: Dat
         .select(F.col("consultationKey").alias(KEY), "questionId", F.lit(True).alias("_open"))
     )
     rows = rows.withColumn("questionId", F.col("answer.question_number"))
-    typed = rows.join(bounded_broadcast(open_keys), [KEY, "questionId"], "left")
+    typed = join_dimension(rows, open_keys, {KEY: KEY, "questionId": "questionId"}, "left")
     number = F.col("questionId")
     containing_sets = F.filter("sets", lambda s: F.array_contains(s["questions"], number))
     a = F.col("answer")

@@ -258,13 +258,13 @@ def feedbacks_restart(spark: SparkSession, base_dir: str) -> DataFrame:
 # --- streaming jobs: run to the end of the available input, then read the sink ---
 
 
-def _stream_folder(spark: SparkSession, base_dir: str, job: str, tables: tuple[str, ...]) -> str:
-    inputs = [load.table_path(base_dir, name) for name in tables]
-    return storage.work_dir(spark, "streams", job, storage.fingerprint(spark, inputs))
+def _stream_folder(spark: SparkSession, job: str) -> str:
+    """A new working folder for each run, so that it reads the whole input."""
+    return storage.work_dir(spark, "streams", job, storage.new_snapshot_name())
 
 
 def stream_users(spark: SparkSession, base_dir: str) -> DataFrame:
-    folder = _stream_folder(spark, base_dir, "users", ("cores", "responses"))
+    folder = _stream_folder(spark, "users")
     query = streams.stream_users(
         stream_sources.stream_table(spark, base_dir, "responses"), load.cores(spark, base_dir),
         f"{folder}/sink", f"{folder}/checkpoint",
@@ -274,7 +274,7 @@ def stream_users(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def stream_response_counts(spark: SparkSession, base_dir: str) -> DataFrame:
-    folder = _stream_folder(spark, base_dir, "response_counts", ("responses",))
+    folder = _stream_folder(spark, "response_counts")
     for query in streams.stream_response_counts(
         stream_sources.stream_table(spark, base_dir, "responses"), f"{folder}/tables", f"{folder}/checkpoint"
     ):
@@ -283,7 +283,7 @@ def stream_response_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def stream_latest_responses(spark: SparkSession, base_dir: str) -> DataFrame:
-    folder = _stream_folder(spark, base_dir, "latest_responses", ("responses",))
+    folder = _stream_folder(spark, "latest_responses")
     streams.run(
         streams.stream_latest_responses(
             stream_sources.stream_table(spark, base_dir, "responses"), f"{folder}/table", f"{folder}/checkpoint"
@@ -293,7 +293,7 @@ def stream_latest_responses(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def stream_late_submission_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
-    folder = _stream_folder(spark, base_dir, "late_submission_alerts", ("cores", "responses"))
+    folder = _stream_folder(spark, "late_submission_alerts")
     streams.run(
         streams.stream_late_submission_alerts(
             stream_sources.stream_table(spark, base_dir, "responses"), load.cores(spark, base_dir),
@@ -304,7 +304,7 @@ def stream_late_submission_alerts(spark: SparkSession, base_dir: str) -> DataFra
 
 
 def stream_campaign_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
-    folder = _stream_folder(spark, base_dir, "campaign_alerts", ("questions", "responses"))
+    folder = _stream_folder(spark, "campaign_alerts")
     streams.run(
         streams.stream_campaign_alerts(
             stream_sources.stream_table(spark, base_dir, "responses"), load.questions(spark, base_dir),
@@ -315,7 +315,7 @@ def stream_campaign_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def stream_windowed_submissions(spark: SparkSession, base_dir: str) -> DataFrame:
-    folder = _stream_folder(spark, base_dir, "windowed_submissions", ("responses",))
+    folder = _stream_folder(spark, "windowed_submissions")
     streams.run(
         streams.stream_windowed_submissions(
             stream_sources.stream_table(spark, base_dir, "responses"), f"{folder}/sink", f"{folder}/checkpoint"
@@ -327,7 +327,7 @@ def stream_windowed_submissions(spark: SparkSession, base_dir: str) -> DataFrame
 
 
 def stream_ingest_drops(spark: SparkSession, base_dir: str) -> DataFrame:
-    folder = _stream_folder(spark, base_dir, "ingest_drops", ("response_drops",))
+    folder = _stream_folder(spark, "ingest_drops")
     streams.run(
         streams.stream_ingest_drops(
             stream_sources.stream_table(spark, base_dir, "response_drops"),
@@ -376,9 +376,7 @@ def answer_language_classifier(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def incremental_consultation_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
-    folder = _stream_folder(
-        spark, base_dir, "consultation_refresh", ("cores", "questions", "responses", "response_drops")
-    )
+    folder = _stream_folder(spark, "consultation_refresh")
     cores, questions, responses = load.cores(spark, base_dir), load.questions(spark, base_dir), load.responses(spark, base_dir)
     streams.run(
         streams.stream_consultation_refresh(

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from consultflow.sources import schemas
+from consultflow.sources import schemas, storage
 
 _NESTED = (T.StructType, T.ArrayType, T.MapType)
 
@@ -61,7 +61,10 @@ def spread(df: DataFrame) -> DataFrame:
 
 
 def read_collection(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """Read one collection with its declared schema."""
+    """Read one collection with its declared schema, from Parquet or else from ``<name>.json`` lines."""
+    lines = f"{base_dir.rstrip('/')}/{name}.json"
+    if not storage.exists(spark, table_path(base_dir, name)) and storage.exists(spark, lines):
+        return read_json_lines(spark, lines, schemas.COLLECTIONS[name])
     raw = spark.read.parquet(table_path(base_dir, name))
     if name in FACT_COLLECTIONS:
         raw = spread(raw)

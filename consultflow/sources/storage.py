@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 SUCCESS_MARKER = "_SUCCESS"
 SNAPSHOT_PREFIX = "snapshot="
 WORK_DIR_CONF = "spark.checkpoint.dir"
+# Spark's own pattern for JSON output cuts instants to milliseconds.
+JSON_INSTANT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 
 def _fs(spark: SparkSession, path: str):
@@ -48,16 +50,6 @@ def child_dirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(jpath) if s.isDirectory())
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create a small text file (fails if it exists)."""
-    fs, jpath = _fs(spark, path)
-    out = fs.create(jpath, False)
-    try:
-        out.write(bytearray(text.encode("utf-8")))
-    finally:
-        out.close()
-
-
 def fingerprint(spark: SparkSession, paths: list[str]) -> str:
     """Short digest of paths with their sizes and modification times.
 
@@ -105,7 +97,10 @@ def write_snapshot(df: DataFrame, target: str, fmt: str = "parquet", single_file
     """
     path = f"{target.rstrip('/')}/{new_snapshot_name()}"
     out = df.repartition(1) if single_file else df
-    out.write.mode("errorifexists").format(fmt).save(path)
+    writer = out.write.mode("errorifexists").format(fmt)
+    if fmt == "json":
+        writer = writer.option("timestampFormat", JSON_INSTANT)
+    writer.save(path)
     return path
 
 

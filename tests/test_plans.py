@@ -38,7 +38,9 @@ def test_shuffle_join_fallback_gives_the_same_rows(spark, small_dir, job):
     try:
         shuffled = getattr(runs, job)(spark, small_dir)
         plan = plan_text(shuffled)
-        assert "BroadcastHashJoin" not in plan and "SortMergeJoin" in plan
+        # Only the bounded list of hot keys may be broadcast, never the dimension.
+        broadcasts = [line for line in plan.splitlines() if "BroadcastHashJoin" in line]
+        assert all("[_hot0#" in line for line in broadcasts) and "SortMergeJoin" in plan
         assert sorted(str(tuple(r)) for r in shuffled.collect()) == broadcast_rows
     finally:
         for key, value in previous.items():
