@@ -218,6 +218,14 @@ def fingerprint_links(fingerprints: DataFrame, distance: int, chunk: int = CHUNK
     return dealt.repartition("block", "top", "i", "j").mapInArrow(_walk(distance, starts), "src long, dst long")
 
 
+def _components(marked: DataFrame, key: str, distance: int) -> DataFrame:
+    """``marked`` (with a ``fingerprint``) and the ``component_id`` of every row."""
+    firsts = marked.groupBy("fingerprint").agg(F.min(key).alias("label")).checkpoint()
+    links = fingerprint_links(firsts.select("fingerprint"), distance)
+    components = connected_components(links, firsts.withColumnRenamed("fingerprint", "node"))
+    return marked.join(dealt_anew(components.toDF("fingerprint", "component_id")), "fingerprint")
+
+
 def near_duplicates(
     docs: DataFrame, width: int = 4, distance: int = 4, key: str = "doc_id", text: str = "text"
 ) -> DataFrame:
@@ -230,21 +238,19 @@ def near_duplicates(
     An empty table gives an empty result; further columns are ignored.
     """
     marked = with_fingerprint(docs.select(F.col(key), F.col(text).alias("_text")), width, text="_text")
-    marked = marked.drop("_text").checkpoint()
-    firsts = marked.groupBy("fingerprint").agg(F.min(key).alias("label")).checkpoint()
-    links = fingerprint_links(firsts.select("fingerprint"), distance)
-    components = connected_components(links, firsts.withColumnRenamed("fingerprint", "node"))
-    return marked.join(dealt_anew(components.toDF("fingerprint", "component_id")), "fingerprint").select(
-        key, "fingerprint", "component_id"
-    )
+    return _components(marked.drop("_text").checkpoint(), key, distance).select(key, "fingerprint", "component_id")
 
 
 def keep_one(docs: DataFrame, width: int = 4, distance: int = 4, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` with one document of each component: the one with the smallest key.
 
-    Equal keys stand for one document, so their rows stay or go together. Rows
-    with a null key cannot be told apart from others and are kept.
+    Rows with equal key and text are one document and stay or go together. Of
+    different texts under one key, each is judged in its own component. Rows with
+    a null key cannot be told apart from others and are kept.
     """
-    found = near_duplicates(docs, width, distance, key, text)
-    copies = found.filter(F.col(key) != F.col("component_id")).select(key).distinct()
-    return docs.join(copies, key, "left_anti").select(docs.columns)
+    texts = docs.select(F.col(key), F.col(text).alias("_text"))
+    marked = with_fingerprint(texts, width, text="_text").withColumn("_hash", F.xxhash64("_text")).drop("_text").checkpoint()
+    found = _components(marked, key, distance)
+    copies = found.filter(F.col(key) != F.col("component_id")).select(F.col(key).alias("_key"), "_hash").distinct()
+    same = (F.col(key) == F.col("_key")) & (F.xxhash64(text) == F.col("_hash"))
+    return docs.join(copies, same, "left_anti")

@@ -52,6 +52,13 @@ def test_near_duplicates_match_all_pairs(spark):
     assert {r.doc_id for r in kept.collect()} == set(expected.values())
 
 
+def test_every_component_keeps_a_document_when_keys_repeat(spark):
+    first, second = (" ".join(f"{w}{i}" for i in range(60)) for w in "ab")
+    rows = [(3, first), (5, first), (5, second), (7, second), (7, second), (None, "no key")]
+    kept = simhash.keep_one(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(((r.doc_id or 0), r.text) for r in kept) == [(0, "no key"), (3, first), (5, second)]
+
+
 def test_no_documents(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert simhash.near_duplicates(empty).count() == 0
