@@ -38,10 +38,14 @@ def _header(fields: list[tuple[str, object]]) -> bytes:
 def page_records(
     page_id: object, url: str | None, payload: bytes, digest: str, refers_to: object | None, date: str, segment: int
 ) -> Iterator[bytes]:
-    """The records of one page, without the two line breaks that end each."""
+    """The records of one page, without the two line breaks that end each.
+
+    A record is named for its page and payload, so pages that share a key stay apart.
+    """
+    name, original = (f"{_ID}{'' if key is None else key}:{digest}" for key in (page_id, refers_to))
     head = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n"
     common = [
-        ("WARC-Record-ID", f"<{_ID}{page_id}>"),
+        ("WARC-Record-ID", f"<{name}>"),
         ("WARC-Date", date),
         ("WARC-Target-URI", None if url is None else re.sub(r"[\r\n]+", "", url)),
         ("WARC-Payload-Digest", f"sha1:{digest}"),
@@ -49,7 +53,7 @@ def page_records(
     ]
     if refers_to is not None:
         block = (head + f"Content-Length: {len(payload)}" + _END).encode()
-        kind = [("WARC-Type", "revisit"), ("WARC-Profile", REVISIT_PROFILE), ("WARC-Refers-To", f"<{_ID}{refers_to}>")]
+        kind = [("WARC-Type", "revisit"), ("WARC-Profile", REVISIT_PROFILE), ("WARC-Refers-To", f"<{original}>")]
         yield _header(kind + common + [("Content-Length", len(block))]) + block
         return
     cuts = [payload[i:i + TRANSFER_CHUNK] for i in range(0, len(payload), TRANSFER_CHUNK)]
@@ -60,8 +64,8 @@ def page_records(
         fields = [("WARC-Type", "response"), *common]
         if number > 1:
             fields = [
-                ("WARC-Type", "continuation"), ("WARC-Record-ID", f"<{_ID}{page_id}:{number}>"), ("WARC-Date", date),
-                ("WARC-Segment-Origin-ID", f"<{_ID}{page_id}>"),
+                ("WARC-Type", "continuation"), ("WARC-Record-ID", f"<{name}:{number}>"), ("WARC-Date", date),
+                ("WARC-Segment-Origin-ID", f"<{name}>"),
                 ("WARC-Segment-Total-Length", len(block) if number == len(parts) else None),
             ]
         if len(parts) > 1:
@@ -77,7 +81,8 @@ def write_pages(
 
     Of pages with equal payloads of at least ``min_revisit`` bytes, the one with
     the largest key is a response and the others revisit it. A null page has an
-    empty payload. Keys must be unique and not null, as they name the records.
+    empty payload. Pages with a null key are responses. Repeated rows are written
+    as often as they occur; other columns are ignored.
     """
     body = F.coalesce(F.col(html), F.lit("")).cast("binary")
     marked = pages.select(F.col(key).alias("id"), F.col(url).alias("url"), body.alias("body")).withColumn("digest", F.sha1("body"))
@@ -197,22 +202,27 @@ def reassembled(records: DataFrame) -> DataFrame:
     """Response and revisit records with whole blocks; the block is null if segments are missing.
 
     Segments are grouped by the record they continue. They are whole if their
-    numbers run from 1 without a gap or repeat and their lengths add up to the
-    stated total.
+    numbers run from 1 without a gap and their lengths add up to the stated total.
+    A record that was archived several times has equal segments, which are held
+    once, and gives as many rows.
     """
     whole = records.filter("segment IS NULL").drop("origin", "segment", "total")
     cut = records.filter("segment IS NOT NULL")
+    # As strings, blocks are compared by their bytes.
+    part = F.struct("segment", F.col("block").cast("string").alias("block"))
     parts = cut.groupBy("origin").agg(
-        F.array_sort(F.collect_list(F.struct("segment", "block"))).alias("parts"),
+        F.array_sort(F.array_distinct(F.collect_set(part))).alias("parts"),
+        F.greatest(F.count_if(F.col("segment") == 1), F.lit(1)).cast("int").alias("copies"),
         F.max("total").alias("total"),
         *[F.first(name, ignorenulls=True).alias(name) for name in ("refers_to", "uri", "digest")],
         F.max(F.when(F.col("segment") == 1, F.col("type"))).alias("type"),
     )
     numbers = F.transform("parts", lambda p: p["segment"])
-    length = F.aggregate("parts", F.lit(0).cast("bigint"), lambda n, p: n + F.length(p["block"]))
+    length = F.aggregate("parts", F.lit(0).cast("bigint"), lambda n, p: n + F.octet_length(p["block"]))
     complete = (numbers == F.sequence(F.lit(1), F.size("parts"))) & (length == F.col("total"))
-    joined = F.array_join(F.transform("parts", lambda p: p["block"].cast("string")), "").cast("binary")
-    return whole.unionByName(parts.select(
+    joined = F.array_join(F.transform("parts", lambda p: p["block"]), "").cast("binary")
+    repeated = parts.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
+    return whole.unionByName(repeated.select(
         "type", F.col("origin").alias("id"), "refers_to", "uri", "digest", F.when(complete, joined).alias("block")
     )).filter("type != 'continuation'")
 
@@ -228,8 +238,8 @@ def payload_facts(block: pa.Array) -> pa.Array:
 
 
 def page_number(name: Column) -> Column:
-    """Key of the page in a record name given by ``write_pages``."""
-    return F.substring_index(name, ":", -1).cast("bigint")
+    """Key of the page in a record name given by ``write_pages``; null if the page had none."""
+    return F.split_part(name, F.lit(":"), F.lit(3)).try_cast("bigint")
 
 
 def read_pages(spark: SparkSession, path: str) -> DataFrame:
@@ -240,12 +250,12 @@ def read_pages(spark: SparkSession, path: str) -> DataFrame:
     """
     records = reassembled(read_records(spark, path))
     facts = records.select(
-        "type", page_number(F.col("id")).alias("page_id"), page_number(F.col("refers_to")).alias("refers_to"),
+        "type", "id", "refers_to",
         F.when(F.col("type") == "response", payload_facts("block")).alias("own"),
     ).checkpoint()
-    originals = facts.filter("type = 'response'").select(F.col("page_id").alias("refers_to"), F.col("own").alias("other"))
-    revisits = facts.filter("type = 'revisit'").join(dealt_anew(originals), "refers_to", "left")
-    columns = ["page_id", "facts.bytes", "facts.sha1", "type", "refers_to"]
+    originals = facts.filter("type = 'response'").select(F.col("id").alias("refers_to"), F.col("own").alias("other"))
+    revisits = facts.filter("type = 'revisit'").join(dealt_anew(originals.dropDuplicates(["refers_to"])), "refers_to", "left")
+    columns = [page_number(F.col("id")), "facts.bytes", "facts.sha1", "type", page_number(F.col("refers_to"))]
     responses = facts.filter("type = 'response'").withColumn("facts", F.col("own")).select(*columns)
     return responses.unionByName(revisits.withColumn("facts", F.col("other")).select(*columns)).toDF(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"

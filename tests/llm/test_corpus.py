@@ -87,6 +87,19 @@ def test_archives_round_trip(spark, scratch):
     assert {i: r.refers_to for i, r in got.items() if r.record_type == "revisit"} == {0: 1, 7: 9, 8: 9}
 
 
+def test_archives_hold_repeated_pages_and_pages_without_a_key(spark, scratch):
+    long, other = "x" * 3000, "y" * 2500
+    rows = [(1, long), (2, long), (2, long), (2, other), (2, "short"), (3, other), (None, long), (None, None), (None, None)]
+    pages = spark.createDataFrame([(i, "http://x/", t) for i, t in rows], "page_id long, url string, html string")
+    for count in (0, len(rows)):
+        warc.write_pages(pages.limit(count), f"{scratch}/{count}", segment=700)
+    assert warc.read_pages(spark, f"{scratch}/0").count() == 0
+    got = Counter((r.page_id, r.payload_bytes, r.refers_to) for r in warc.read_pages(spark, f"{scratch}/{len(rows)}").collect())
+    assert got == Counter([
+        (1, 3000, 2), (2, 3000, None), (2, 3000, None), (2, 2500, 3), (2, 5, None), (3, 2500, None), (None, 3000, None), (None, 0, None), (None, 0, None),
+    ])
+
+
 def test_missing_segments_are_noticed(spark):
     page = next(iter([b"".join([b"HTTP/1.1 200 OK\r\n\r\n", b"x" * 50])]))
     rows = [("response", "p", "p", 1, None, page[:30]), ("continuation", "p:3", "p", 3, len(page), page[40:])]
