@@ -398,14 +398,19 @@ def stratified_response_sample(responses: DataFrame, n: int = 100, seed: int = 4
 
 def consultation_summary(cores: DataFrame, questions: DataFrame, responses: DataFrame) -> DataFrame:
     """Per consultation: submissions, answers, question mix, respondents, attachments, period."""
-    submissions = latest(responses).filter(F.col(KEY).isNotNull())
+    # Answer lists are reduced to counts before versions are compared, so they are not shuffled.
+    counted = responses.select(
+        "_id", "modified_at", KEY, "submitted_at",
+        X.email_key(F.col("user_info.email")).alias("_email"),
+        _elements(F.col("questions_answers_list")).alias("_answers"),
+        _elements(F.filter("questions_answers_list", lambda a: a["nameAttachment"].isNotNull())).alias("_attachments"),
+    )
+    submissions = latest(counted).filter(F.col(KEY).isNotNull())
     per_key = submissions.groupBy(F.col(KEY).alias("displayName")).agg(
         F.count(F.lit(1)).alias("submissions"),
-        F.sum(_elements(F.col("questions_answers_list"))).alias("answers"),
-        F.count_distinct(X.email_key(F.col("user_info.email"))).alias("respondents"),
-        F.sum(
-            _elements(F.filter("questions_answers_list", lambda a: a["nameAttachment"].isNotNull()))
-        ).alias("attachments"),
+        F.sum("_answers").alias("answers"),
+        F.count_distinct("_email").alias("respondents"),
+        F.sum("_attachments").alias("attachments"),
         F.min("submitted_at").alias("firstSubmission"),
         F.max("submitted_at").alias("lastSubmission"),
     )
@@ -536,15 +541,14 @@ def respondent_id_coverage(cores: DataFrame, responses: DataFrame) -> DataFrame:
 
 def question_answer_rate(questions: DataFrame, responses: DataFrame) -> DataFrame:
     """Share of each consultation's latest submissions that answered each question."""
-    submissions = latest(responses)
-    per_key = submissions.filter(F.col(KEY).isNotNull()).groupBy(F.col(KEY).alias("consultationKey")).agg(
-        F.count(F.lit(1)).alias("submissions")
-    )
+    # Only the numbers of answered questions are shuffled, each once per submission.
+    told = F.filter("questions_answers_list", lambda a: ~X.is_blank(a["answer_text"]))
+    numbers = F.array_distinct(F.transform(told, lambda a: a["question_number"]))
+    reduced = responses.select("_id", "modified_at", F.col(KEY).alias("consultationKey"), numbers.alias("_answered"))
+    submissions = latest(reduced).filter(F.col("consultationKey").isNotNull())
+    per_key = submissions.groupBy("consultationKey").agg(F.count(F.lit(1)).alias("submissions"))
     answered = (
-        answers(submissions)
-        .filter(~X.is_blank(F.col("answer.answer_text")))
-        .select("consultationKey", F.col("answer.question_number").alias("questionId"), "feedbackId")
-        .distinct()
+        submissions.select("consultationKey", F.explode("_answered").alias("questionId"))
         .groupBy("consultationKey", "questionId")
         .agg(F.count(F.lit(1)).alias("answered"))
     )
@@ -942,9 +946,9 @@ def data_quality_summary(cores: DataFrame, responses: DataFrame, questions: Data
         F.count_if(countries.isNotNull() & C.parse_country(countries).isNull()).alias("responses_bad_countries"),
         F.count(F.lit(1)).alias("_rows"),
     )
-    exact_repeats = responses.agg(
-        (F.count(F.lit(1)) - F.count_distinct(F.struct(*responses.columns))).alias("responses_exact_repeats")
-    )
+    # A version is told apart by its id, its instant and a hash of its contents, so documents are not shuffled.
+    content = F.struct("_id", "modified_at", F.xxhash64(*responses.columns).alias("content"))
+    exact_repeats = responses.agg((F.count(F.lit(1)) - F.count_distinct(content)).alias("responses_exact_repeats"))
     superseded = responses.groupBy(C.object_id(F.col("_id")).alias("_oid"), "modified_at").agg(
         F.lit(1).alias("_v")
     ).agg((F.count(F.lit(1)) - F.count_distinct("_oid")).alias("responses_superseded"))

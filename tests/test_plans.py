@@ -102,3 +102,11 @@ def test_broadcast_needs_both_bounds(spark):
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+@pytest.mark.parametrize("job", [runs.consultation_summary, runs.question_answer_rate])
+def test_answer_lists_are_reduced_before_versions_are_compared(spark, small_dir, job, capsys):
+    job(spark, small_dir).explain("formatted")
+    nodes = capsys.readouterr().out.split("\n\n")
+    shuffled = [node for node in nodes if "hashpartitioning(feedbackId" in node]
+    assert shuffled and not any("questions_answers_list" in node or "user_info" in node for node in shuffled)
