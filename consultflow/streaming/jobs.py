@@ -242,8 +242,9 @@ def stream_consultation_refresh(
 
     Per micro-batch: the valid drop lines are merged into the submissions
     table (latest version per id), and only the summary rows of
-    consultations whose key occurs in the batch are recomputed; all other
-    rows are carried over unchanged. Both tables are written once per batch
+    consultations whose key occurs in the batch, or that a submission of the
+    batch belonged to before, are recomputed from their own submissions; all
+    other rows are carried over unchanged. Both tables are written once per batch
     id, each from the state committed before that batch, so a replayed batch
     reproduces the same tables and is never applied twice.
     """
@@ -264,9 +265,12 @@ def stream_consultation_refresh(
         current = before(submissions, batch_id, lambda: responses)
         submissions.write(ingest.merge_submissions(current, valid), batch_id)
         merged = spark.read.parquet(submissions.committed_path(batch_id))
-        touched = valid.filter(F.col(KEY).isNotNull()).select(F.col(KEY).alias("displayName")).distinct()
+        moved = current.join(valid.select("_id"), "_id", "left_semi")
+        keys = valid.select(KEY).unionByName(moved.select(KEY)).filter(F.col(KEY).isNotNull())
+        touched = keys.select(F.col(KEY).alias("displayName")).distinct().checkpoint()
         touched_cores = cores.join(touched, "displayName", "left_semi")
-        fresh = reports.consultation_summary(touched_cores, questions, merged)
+        own = merged.join(touched.withColumnRenamed("displayName", KEY), KEY, "left_semi").select(merged.columns)
+        fresh = reports.consultation_summary(touched_cores, questions, own)
         previous = before(summary, batch_id, lambda: reports.consultation_summary(cores, questions, responses))
         kept = previous.join(touched_cores.select(F.col("name").alias("consultationId")), "consultationId", "left_anti")
         summary.write(kept.unionByName(fresh), batch_id)
