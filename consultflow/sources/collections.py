@@ -47,15 +47,19 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
 FACT_COLLECTIONS = ("responses", "response_drops")
 
 
+# Scans with fewer splits than this part of the cores are spread.
+FEW_SPLITS = 0.25
+
+
 def spread(df: DataFrame) -> DataFrame:
-    """Round-robin the rows over the cluster when the scan has fewer splits than cores.
+    """Round-robin the rows over the cluster when the scan would leave most cores idle.
 
     A fact table landed as one or a few files would otherwise parse JSON and
     build every fanned-out document row in a handful of tasks. Inputs with
-    enough files keep their scan partitioning and pay no shuffle.
+    enough splits keep their scan partitioning and pay no shuffle.
     """
     parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < parallelism:
+    if df.rdd.getNumPartitions() < FEW_SPLITS * parallelism:
         return df.repartition(parallelism)
     return df
 
