@@ -859,6 +859,44 @@ def top_keywords(totals: DataFrame, k: int = 100) -> DataFrame:
     return top_k_with_ties(rolled, "total", k).select("lemma", "total", "consultations", "rank")
 
 
+def related_consultations(totals: DataFrame, k: int = 5) -> DataFrame:
+    """The ``k`` consultations closest to each one, by the cosine of their TF-IDF keyword weights.
+
+    Comparing all consultations that share a keyword would pair nearly all of
+    them. A first pass over the strongest consultations of each keyword gives
+    every consultation a similarity that its ``k`` best are sure to reach. Its
+    commonest keywords, which together cannot reach it, then need no partners:
+    who is close enough also shares a rarer one. No close consultation is missed.
+    """
+    rolled = keyword_rollup(totals).select("consultationKey", "lemma", "total").checkpoint()
+    n = rolled.agg(F.count_distinct("consultationKey")).first()[0]
+    spread = rolled.groupBy("lemma").agg(F.count("*").alias("df"))
+    weighted = rolled.join(spread, "lemma").withColumn("w", F.col("total") * F.log(F.lit(n) / F.col("df"))).filter("w > 0")
+    length = weighted.groupBy("consultationKey").agg(F.sqrt(F.sum(F.col("w") * F.col("w"))).alias("length"))
+    vectors = weighted.join(length, "consultationKey").select(
+        F.col("consultationKey").alias("a"), "lemma", "df", (F.col("w") / F.col("length")).alias("w")
+    ).checkpoint()
+    others = vectors.select(F.col("a").alias("b"), "lemma", F.col("w").alias("v"))
+
+    def best(pairs: DataFrame) -> DataFrame:
+        """Rank of each partner among those of ``a``, up to ``k``."""
+        order = Window.partitionBy("a").orderBy(F.col("similarity").desc(), "b")
+        return pairs.withColumn("rank", F.row_number().over(order).cast("int")).filter(F.col("rank") <= k)
+
+    strongest = Window.partitionBy("lemma").orderBy(F.col("v").desc(), "b")
+    leaders = others.withColumn("_place", F.row_number().over(strongest)).filter(F.col("_place") <= 2 * k).drop("_place")
+    product = F.sum(F.col("w") * F.col("v")).alias("similarity")
+    sure = best(vectors.join(leaders, "lemma").filter("a <> b").groupBy("a", "b").agg(product))
+    sure = sure.filter(F.col("rank") == k).select("a", F.col("similarity").alias("least"))
+    rest = Window.partitionBy("a").orderBy(F.col("df").desc(), "lemma").rowsBetween(Window.unboundedPreceding, 0)
+    telling = vectors.withColumn("reach", F.sqrt(F.sum(F.col("w") * F.col("w")).over(rest))).join(sure, "a", "left").filter(
+        F.col("least").isNull() | (F.col("reach") > F.col("least") - 1e-9)
+    )
+    pairs = telling.select("a", "lemma").join(others, "lemma").filter("a <> b").select("a", "b").distinct()
+    exact = pairs.join(vectors, "a").join(others, ["b", "lemma"]).groupBy("a", "b").agg(product)
+    return best(exact).select(F.col("a").alias("consultationKey"), F.col("b").alias("relatedKey"), "similarity", "rank")
+
+
 def entity_rollup(totals: DataFrame) -> DataFrame:
     """Precomputed named entities per consultation: mentions and scores."""
     rows = totals.filter(F.col(KEY).isNotNull()).select(

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from consultflow.plans import documents, ingest, reports, staged, text_mining
+from consultflow.plans import documents, ingest, reports, staged, store, text_mining
 from consultflow.sources import drops, storage
 from consultflow.streaming import jobs as streams
 from consultflow.streaming import sources as stream_sources
@@ -191,6 +191,23 @@ def consultation_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def consultation_documents_by_question(spark: SparkSession, base_dir: str) -> DataFrame:
+    return store.consultation_documents_by_question(
+        load.cores(spark, base_dir), load.responses(spark, base_dir), load.questions(spark, base_dir)
+    )
+
+
+def question_analytics(spark: SparkSession, base_dir: str) -> DataFrame:
+    return store.question_analytics(
+        load.cores(spark, base_dir), load.responses(spark, base_dir), load.questions(spark, base_dir),
+        load.question_totals(spark, base_dir),
+    )
+
+
+def user_profiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    return store.user_profiles(load.cores(spark, base_dir), load.responses(spark, base_dir))
+
+
 def sentiment_by_question(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.sentiment_by_question(load.responses(spark, base_dir))
 
@@ -215,6 +232,10 @@ def top_keywords(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.top_keywords(load.question_totals(spark, base_dir))
 
 
+def related_consultations(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.related_consultations(load.question_totals(spark, base_dir))
+
+
 def entity_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.entity_rollup(load.question_totals(spark, base_dir))
 
@@ -239,6 +260,10 @@ def upsert_responses(spark: SparkSession, base_dir: str) -> DataFrame:
     return ingest.upsert_responses(load.responses(spark, base_dir), load.response_drops(spark, base_dir))
 
 
+def answer_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    return ingest.answer_changes(load.responses(spark, base_dir), load.response_drops(spark, base_dir))
+
+
 def infer_drop_schema(spark: SparkSession, base_dir: str) -> DataFrame:
     drop_table = load.table_path(base_dir, "response_drops")
     stage = storage.work_dir(spark, "infer_drop_schema", storage.fingerprint(spark, [drop_table]))

@@ -68,8 +68,9 @@ def read_collection(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read one collection with its declared schema, from Parquet or else from ``<name>.json`` lines."""
     lines = f"{base_dir.rstrip('/')}/{name}.json"
     if not storage.exists(spark, table_path(base_dir, name)) and storage.exists(spark, lines):
-        return read_json_lines(spark, lines, schemas.COLLECTIONS[name])
-    raw = spark.read.parquet(table_path(base_dir, name))
+        raw = read_json_lines(spark, lines, schemas.COLLECTIONS[name])
+    else:
+        raw = spark.read.parquet(table_path(base_dir, name))
     if name in FACT_COLLECTIONS:
         raw = spread(raw)
     return conform(raw, schemas.COLLECTIONS[name])

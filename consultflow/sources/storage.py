@@ -87,17 +87,18 @@ def new_snapshot_name() -> str:
     return f"{SNAPSHOT_PREFIX}{stamp}-{uuid.uuid4().hex[:8]}"
 
 
-def write_snapshot(df: DataFrame, target: str, fmt: str = "parquet", single_file: bool = False) -> str:
+def write_snapshot(df: DataFrame, target: str, fmt: str = "parquet", single_file: bool = False, rows_per_file: int = 0) -> str:
     """Write ``df`` as a new complete snapshot under ``target``; return its path.
 
     This is how outputs are replaced: the previous snapshots stay untouched
     and readers move to the new one once its commit marker exists.
     ``single_file`` produces one part file (one writer task); the plan above
-    the final exchange still runs in parallel.
+    the final exchange still runs in parallel. ``rows_per_file`` splits what a
+    task writes into files of at most that many rows (0: no limit).
     """
     path = f"{target.rstrip('/')}/{new_snapshot_name()}"
     out = df.repartition(1) if single_file else df
-    writer = out.write.mode("errorifexists").format(fmt)
+    writer = out.write.mode("errorifexists").format(fmt).option("maxRecordsPerFile", rows_per_file)
     if fmt == "json":
         writer = writer.option("timestampFormat", JSON_INSTANT)
     writer.save(path)
