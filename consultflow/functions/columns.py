@@ -7,6 +7,8 @@ generation. Conditions follow SQL three-valued logic: a null input takes the
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -86,6 +88,15 @@ def attachment_path(consultation_key: Column, folder: str, file_name: Column) ->
     )
 
 
+def bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once, however often ``use`` refers to it.
+
+    Spark computes an expression again at each mention inside a condition or a
+    pushed-down filter, which is costly if it parses text.
+    """
+    return F.element_at(F.transform(F.array(value), use), 1)
+
+
 def json_object(text: Column) -> Column:
     """The text as a VARIANT if it is exactly one complete JSON object, else null.
 
@@ -96,9 +107,13 @@ def json_object(text: Column) -> Column:
     members = F.try_variant_get(
         F.try_parse_json(F.concat(F.lit('{"value":'), text, F.lit(',"~end":0}'))), "$", "map<string,variant>"
     )
-    value = F.try_element_at(members, F.lit("value"))
-    whole = (F.size(members) == 2) & F.map_contains_key(members, "~end") & F.schema_of_variant(value).startswith("OBJECT")
-    return F.when(whole, value)
+
+    def whole_object(found: Column) -> Column:
+        value = F.try_element_at(found, F.lit("value"))
+        whole = (F.size(found) == 2) & F.map_contains_key(found, "~end") & F.schema_of_variant(value).startswith("OBJECT")
+        return F.when(whole, value)
+
+    return bound(members, whole_object)
 
 
 def parse_country(countries: Column) -> Column:
@@ -110,7 +125,7 @@ def parse_country(countries: Column) -> Column:
     all give null.
     """
     member = F.try_variant_get(json_object(countries), "$.country", "variant")
-    return F.when(F.schema_of_variant(member) == "STRING", F.try_variant_get(member, "$", "string"))
+    return bound(member, lambda m: F.when(F.schema_of_variant(m) == "STRING", F.try_variant_get(m, "$", "string")))
 
 
 def country_failure(countries: Column) -> Column:
@@ -119,14 +134,16 @@ def country_failure(countries: Column) -> Column:
     ``empty`` for blank text, ``malformed`` for anything but one valid JSON
     object, ``no_country`` for an object without a string country.
     """
-    parsed = json_object(countries)
-    member = F.try_variant_get(parsed, "$.country", "variant")
-    return (
-        F.when(countries.isNull(), F.lit(None))
-        .when(F.trim(F.regexp_replace(countries, r"(?U)\s+", "")) == "", F.lit("empty"))
-        .when(parsed.isNull(), F.lit("malformed"))
-        .when(F.coalesce(F.schema_of_variant(member) != "STRING", F.lit(True)), F.lit("no_country"))
-    )
+    def failure(parsed: Column) -> Column:
+        member = F.try_variant_get(parsed, "$.country", "variant")
+        return (
+            F.when(countries.isNull(), F.lit(None))
+            .when(F.trim(F.regexp_replace(countries, r"(?U)\s+", "")) == "", F.lit("empty"))
+            .when(parsed.isNull(), F.lit("malformed"))
+            .when(F.coalesce(F.schema_of_variant(member) != "STRING", F.lit(True)), F.lit("no_country"))
+        )
+
+    return bound(json_object(countries), failure)
 
 
 def lit_null(data_type: str) -> Column:
