@@ -16,26 +16,28 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from consultflow.operators.joins import bounded_broadcast
+from consultflow.operators.joins import bounded_broadcast, join_dimension
+from consultflow.operators.numbering import numbered
 
 FRAME = 1000
+# A pool with less than this part of all shares gets no slots of its own in a long frame, so rounding moves a share by a twentieth at most.
+OWN_SLOTS = 100
+# Frame of two pools; its square fits a long.
+HALVES = 1 << 30
+# Name of the pool of small sources; keys of single sources are empty or start with "=".
+SMALL = "*"
 # Documents of a source that are numbered together, on average; bounds the rows of one task.
 NUMBERED_TOGETHER = 2_000
 
 
-def tempered_shares(docs: DataFrame, power: float = 0.5, frame: int = FRAME, source: str = "source") -> DataFrame:
+def tempered_shares(docs: DataFrame, power: float = 0.5, source: str = "source") -> DataFrame:
     """Target shares (``pool``, ``share``) that lift small sources over their natural size.
 
-    The weight of a source is its number of documents to ``power``. Sources whose
-    weight rounds to no slot, and documents without a source, share one pool with
-    a null name, so there are at most ``frame`` + 1 rows.
+    The share of a source is its number of documents to ``power``, in thousandths.
+    There is a row for every source, and one with a null name for documents without a source.
     """
-    sizes = docs.groupBy(F.col(source).alias("pool")).agg(F.pow(F.count("*"), F.lit(power)).alias("weight"))
-    total = sizes.agg(F.sum("weight").alias("total"))
-    # ``total`` is a single row.
-    slots = sizes.join(F.broadcast(total)).withColumn("slots", F.col("weight") / F.col("total") * frame)
-    pool = F.when(F.col("slots") >= 0.5, F.col("pool"))
-    return slots.groupBy(pool.alias("pool")).agg(F.greatest(F.round(F.sum("slots")), F.lit(1)).cast("int").alias("share"))
+    weight = F.pow(F.count("*"), F.lit(power))
+    return docs.groupBy(F.col(source).alias("pool")).agg(F.greatest(F.round(weight * 1000), F.lit(1)).cast("long").alias("share"))
 
 
 def frame_schedule(shares: DataFrame) -> DataFrame:
@@ -75,6 +77,42 @@ def frame_schedule(shares: DataFrame) -> DataFrame:
     )
 
 
+def _halved(pools: DataFrame) -> DataFrame:
+    """``pools`` (``_pool``, ``share``) with ``path``: how to get from a block of a pool to its slot among all of them.
+
+    The pools are numbered by share. The bits of the number, from the last one on,
+    name the halves that a pool belongs to. A step of the path holds the slots
+    ``own`` that its half has of ``HALVES``, and ``late``, which is 1 for the second half.
+    """
+    placed = numbered(pools, [], ["share", "_pool"], "_place").checkpoint()
+    levels = max(placed.count() - 1, 0).bit_length()
+    steps = placed.withColumn("_level", F.explode(F.sequence(F.lit(0), F.lit(levels - 1)) if levels else F.array().cast("array<int>")))
+    steps = steps.withColumn("_late", F.expr("shiftright(_place, _level) % 2")).withColumn("_both", F.expr("shiftright(_place, _level + 1)"))
+    first, second = (F.sum(F.when(F.col("_late") == late, F.col("share"))) for late in (0, 1))
+    part = F.round(first / (first + second) * HALVES).cast("long")
+    # A half without a counterpart has all slots, and needs no step.
+    halves = steps.groupBy("_level", "_both").agg(F.greatest(F.lit(1), F.least(part, F.lit(HALVES - 1))).alias("_part"), second.alias("_second"))
+    halves = halves.filter("_second IS NOT NULL").drop("_second").checkpoint()
+    own = F.when(F.col("_late") == 0, F.col("_part")).otherwise(HALVES - F.col("_part"))
+    paths = join_dimension(steps, halves, {"_level": "_level", "_both": "_both"}).groupBy("_pool").agg(
+        F.array_sort(F.collect_list(F.struct(F.col("_level").alias("level"), own.alias("own"), F.col("_late").alias("late")))).alias("path")
+    )
+    return pools.join(paths, "_pool", "left")
+
+
+def _slot_of_all(block: str, path: str) -> Column:
+    """Slot among all small pools of a ``block`` of one of them; the block itself without a ``path``.
+
+    The first half of two has the slots floor(j * F / own), the second the slots
+    ceil((j + 1) * F / own) - 1: together every slot once, each at its release or deadline.
+    """
+    whole = f"at div step.own * {HALVES}L"
+    return F.expr(
+        f"coalesce(aggregate({path}, {block}, (at, step) -> "
+        f"{whole} + ((at % step.own + step.late) * {HALVES}L - step.late) div step.own), {block})"
+    )
+
+
 def _numbered(docs: DataFrame, key: str) -> DataFrame:
     """``docs`` with ``_number``, counting the rows of each ``_pool`` from 0 in a shuffled order.
 
@@ -82,9 +120,8 @@ def _numbered(docs: DataFrame, key: str) -> DataFrame:
     size asks for. Bins are counted first; a row is then numbered within its bin
     only, so that a source with a large part of all rows spreads over many tasks.
     """
-    sizes = docs.groupBy("_pool").agg(F.ceil(F.count("*") / NUMBERED_TOGETHER).alias("_bins"))
-    # There are as many pools as shares, which the frame bounds.
-    sized = docs.join(F.broadcast(sizes.withColumnRenamed("_pool", "_p")), F.col("_pool").eqNullSafe(F.col("_p"))).drop("_p")
+    sizes = docs.groupBy("_pool").agg(F.ceil(F.count("*") / NUMBERED_TOGETHER).alias("_bins")).checkpoint()
+    sized = join_dimension(docs, sizes, {"_pool": "_pool"})
     dealt = sized.withColumn("_order", F.xxhash64(F.col(key))).withColumn("_bin", F.pmod("_order", "_bins")).drop("_bins")
     counts = dealt.groupBy("_pool", "_bin").agg(F.count("*").alias("n"))
     before = Window.partitionBy("_pool").orderBy("_bin").rowsBetween(Window.unboundedPreceding, -1)
@@ -92,36 +129,68 @@ def _numbered(docs: DataFrame, key: str) -> DataFrame:
         F.col("_pool").alias("_p"), F.col("_bin").alias("_b"), F.coalesce(F.sum("n").over(before), F.lit(0)).alias("_offset")
     ).checkpoint()
     within = F.row_number().over(Window.partitionBy("_pool", "_bin").orderBy("_order", key)) - 1
-    same = F.col("_pool").eqNullSafe(F.col("_p")) & (F.col("_bin") == F.col("_b"))
+    same = (F.col("_pool") == F.col("_p")) & (F.col("_bin") == F.col("_b"))
     return dealt.withColumn("_within", within).join(bounded_broadcast(offsets), same).withColumn(
         "_number", F.col("_offset") + F.col("_within")
     ).drop("_order", "_bin", "_within", "_p", "_b", "_offset")
 
 
+def _pools(shares: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Every ``_pool`` with its ``_top`` and ``path``, and the ``share`` of every top pool (``pool``) in slots of a frame.
+
+    Shares that add up to a frame of bounded length are slots as they are. Of
+    others, the small ones go together into one top pool that is large enough itself.
+    """
+    total = shares.agg(F.sum("share")).first()[0] or 0
+    least = 0 if total <= FRAME else -(-total // OWN_SLOTS)
+    small, large = F.sum(F.when(F.col("share") < least, F.col("share"))), F.min(F.when(F.col("share") >= least, F.col("share")))
+    found = shares.agg(small.alias("small"), large.alias("large")).first()
+    if found["small"] and found["small"] < least:
+        least = found["large"] + 1
+    tops = shares.withColumn("_top", F.when(F.col("share") < least, F.lit(SMALL)).otherwise(F.col("_pool")))
+    slots = F.round(F.sum("share") * min(1.0, FRAME / max(total, 1))).cast("int")
+    frame = tops.groupBy(F.col("_top").alias("pool")).agg(slots.alias("share"))
+    path = "array<struct<level: int, own: bigint, late: bigint>>"
+    if found["small"]:
+        halved = _halved(tops.filter(F.col("_top") == SMALL).select("_pool", "share"))
+        tops = tops.join(halved.select("_pool", F.col("path").cast(path).alias("path")), "_pool", "left")
+    else:
+        tops = tops.withColumn("path", F.lit(None).cast(path))
+    return tops.select("_pool", "_top", "path").checkpoint(), frame
+
+
 def mixed(
     docs: DataFrame, shares: DataFrame, block: int = 16, key: str = "doc_id", source: str = "source"
 ) -> DataFrame:
     """``docs`` with ``mix_slot`` and ``mix_place``: sorted by both, the sources follow their target shares.
 
-    ``shares`` has at most a few thousand rows of ``pool`` and ``share``. Sources
-    it does not name, and null sources, belong to the pool with a null name, which
-    gets one slot if it has no share of its own. ``block`` documents take a slot.
+    ``shares`` has any number of rows of ``pool`` and a positive whole ``share``.
+    Sources it does not name, and null sources, belong to the pool with a null name,
+    which gets a share of 1 if it has none of its own. ``block`` documents take a slot.
+    Shares that add up to more than ``FRAME`` are kept to within a twentieth of each.
     Every row is placed exactly once, repeated ones too. When a source runs out,
     its slots stay empty and the others keep their proportions to each other.
     Earlier columns of the two names are replaced.
     """
-    shares = shares.select("pool", "share").checkpoint()
-    names = shares.filter("pool IS NOT NULL").select(F.col("pool").alias("_pool"))
-    # The frame bounds both tables that are broadcast.
-    pooled = docs.drop("mix_slot", "mix_place").join(F.broadcast(names), F.col(source) == F.col("_pool"), "left")
-    if shares.filter("pool IS NULL").isEmpty() and not pooled.filter("_pool IS NULL").isEmpty():
-        shares = shares.unionByName(shares.sparkSession.createDataFrame([(None, 1)], "pool string, share int"))
-    plan = frame_schedule(shares).checkpoint()
-    numbered = _numbered(pooled, key).withColumn("_block", F.floor(F.col("_number") / block))
+    def named(name: str) -> Column:
+        return F.coalesce(F.concat(F.lit("="), F.col(name)), F.lit(""))
+
+    shares = shares.select(named("pool").alias("_pool"), F.col("share").cast("long").alias("share")).checkpoint()
+    names = shares.select(F.col("_pool").alias("_name"), "_pool")
+    pooled = join_dimension(docs.drop("mix_slot", "mix_place").withColumn("_name", named(source)), names, {"_name": "_name"}, "left")
+    pooled = pooled.drop("_name").withColumn("_pool", F.coalesce("_pool", F.lit("")))
+    if shares.filter("_pool = ''").isEmpty() and not pooled.filter("_pool = ''").isEmpty():
+        shares = shares.unionByName(shares.sparkSession.range(1).select(F.lit("").alias("_pool"), F.lit(1).cast("long").alias("share")))
+    pools, frame = _pools(shares)
+    plan = frame_schedule(frame).checkpoint()
+    numbers = _numbered(pooled, key).withColumn("_block", F.floor(F.col("_number") / block))
+    blocks = join_dimension(numbers, pools, {"_pool": "_pool"}).withColumn("_block", _slot_of_all("_block", "path"))
     wide = plan.groupBy("pool", "share", "frame").agg(F.array_sort(F.collect_list(F.struct("turn", "slot"))).alias("turns"))
-    placed = numbered.join(F.broadcast(wide), F.col("_pool").eqNullSafe(F.col("pool")))
-    turn = F.element_at("turns", (F.col("_block") % F.col("share") + 1).cast("int"))["slot"]
-    return placed.withColumn("mix_slot", F.floor(F.col("_block") / F.col("share")) * F.col("frame") + turn).withColumn(
+    wide = wide.select(F.col("pool").alias("_p"), F.col("share").alias("_share"), F.col("frame").alias("_frame"), F.col("turns").alias("_turns"))
+    # The frame bounds the table that is broadcast.
+    placed = blocks.join(F.broadcast(wide), F.col("_top") == F.col("_p"))
+    turn = F.element_at("_turns", (F.col("_block") % F.col("_share") + 1).cast("int"))["slot"]
+    return placed.withColumn("mix_slot", F.floor(F.col("_block") / F.col("_share")) * F.col("_frame") + turn).withColumn(
         "mix_place", (F.col("_number") % block).cast("int")
     ).select(*[c for c in docs.columns if c not in ("mix_slot", "mix_place")], "mix_slot", "mix_place")
 

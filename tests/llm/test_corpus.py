@@ -40,6 +40,21 @@ def test_mixing_places_every_row_once(spark, monkeypatch):
     assert mixing.mixed(docs.limit(0), mixing.tempered_shares(docs.limit(0))).count() == 0
 
 
+def test_each_of_many_small_sources_keeps_its_share(spark):
+    # Small sources of 4 and 36 documents beside a hot one; far more of them than a frame has slots.
+    docs = spark.range(3000).selectExpr("concat('s', id) AS source", "explode(sequence(1, IF(id % 2 = 0, 4, 36))) AS n")
+    docs = docs.union(spark.range(40_000).selectExpr("'hot'", "int(id)")).selectExpr("source", "monotonically_increasing_id() AS doc_id")
+    placed = mixing.mixed(docs, mixing.tempered_shares(docs), block=1).collect()
+    assert len(placed) == 100_000 == len({r.mix_slot for r in placed})
+    slots = defaultdict(list)
+    for r in placed:
+        slots[r.source].append(r.mix_slot)
+    # The square roots of the sizes add up to 1500 * 2 + 1500 * 6 + 200. The hot source has whole slots of a frame: 16 for 16.4.
+    for name, found in slots.items():
+        share = 16 / 1000 if name == "hot" else len(found) ** 0.5 / 12_200
+        assert all(abs(i - slot * share) < 2.5 for i, slot in enumerate(sorted(found)))
+
+
 def luhn(digits: str) -> bool:
     return sum(sum(divmod(int(d) * (1 + i % 2), 10)) for i, d in enumerate(reversed(digits))) % 10 == 0
 
