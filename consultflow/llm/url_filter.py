@@ -5,14 +5,14 @@ host and its subdomains, and the longest fitting rule decides. URLs that no rule
 covers are judged by gradient-boosted trees on lexical features of the URL alone:
 its length and depth, the share of digits, the entropy of its characters, the
 number of parameters and hyphens, and how often URLs with the same host ending or
-the same first folder were blocked. The trees learn from labelled URLs, of which the ones that a rule
-covers are a ready source.
+the same first folder were blocked. These rates count all labelled URLs; the trees learn from a
+sample of them. URLs that a rule covers are a ready source of labels.
 """
 
 from __future__ import annotations
 
 import math
-from collections import Counter, defaultdict
+from collections import Counter
 
 import pyarrow as pa
 from pyspark.ml.classification import GBTClassifier
@@ -21,8 +21,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from consultflow.operators.joins import join_dimension
+
 # Strength of the overall rate in the rate of a host ending, in URLs.
 PRIOR = 20.0
+# Labelled URLs are counted in so many groups; a URL that trees learn from gets the rates of the other groups.
+FOLDS = 5
 
 
 def host_and_path(url: Column) -> tuple[Column, Column]:
@@ -43,10 +47,33 @@ def fitting_rule(host: Column, path: Column, rules: dict[str, str]) -> Column:
     return chosen
 
 
-def _parts(host: str, path: str) -> list[str]:
+def _parts(host: Column, path: Column) -> list[Column]:
     """The parts whose block rates are features: last label of the host, its last two, first folder."""
-    labels = host.rsplit(".", 2)
-    return [labels[-1], ".".join(labels[-2:]), "/" + path[1:].partition("/")[0] if path.count("/") > 1 else "/"]
+    folder = F.concat(F.lit("/"), F.regexp_extract(path, "^/([^/]*)/", 1))
+    return [F.substring_index(host, ".", -1), F.substring_index(host, ".", -2), folder]
+
+
+def _with_rates(urls: DataFrame, counts: DataFrame, overall: float, url: str, fold: Column | None = None) -> DataFrame:
+    """``urls`` with ``_host``, ``_path`` and the block rates of their parts (``_rates``).
+
+    ``counts`` has ``place``, ``part`` and, for each fold, ``seen`` and ``blocked``.
+    The URL's own ``fold`` is left out of its rates, if given.
+    """
+    host, path = host_and_path(F.col(url))
+    rated, rates = urls.withColumns({"_host": host, "_path": path}), []
+
+    def count(folds: str) -> Column:
+        total = F.aggregate(folds, F.lit(0).cast("long"), lambda a, n: a + n)
+        return total if fold is None else total - F.get(folds, fold)
+
+    for i, part in enumerate(_parts(F.col("_host"), F.col("_path"))):
+        side = counts.filter(F.col("place") == i).select(
+            F.col("part").alias("_part"), F.col("seen").alias(f"_seen{i}"), F.col("blocked").alias(f"_blocked{i}")
+        )
+        rated = join_dimension(rated.withColumn("_part", part), side, {"_part": "_part"}, "left").drop("_part")
+        rate = (count(f"_blocked{i}") + PRIOR * overall) / (count(f"_seen{i}") + PRIOR)
+        rates.append(F.coalesce(rate, F.lit(overall)))
+    return rated.withColumn("_rates", F.array(*rates))
 
 
 def _features(url: str, host: str, path: str, rates: list[float]) -> list[float]:
@@ -67,10 +94,10 @@ def _features(url: str, host: str, path: str, rates: list[float]) -> list[float]
 
 
 class UrlModel:
-    """Trained trees with the block rates of the URL parts they were trained with."""
+    """Trained trees with the counts of all labelled URLs by their parts."""
 
-    def __init__(self, trees, rates: dict[str, float], overall: float):
-        self.trees, self.rates, self.overall = trees, rates, overall
+    def __init__(self, trees, counts: DataFrame | None, overall: float):
+        self.trees, self.counts, self.overall = trees, counts, overall
 
     def with_score(self, urls: DataFrame, url: str = "url", name: str = "score") -> DataFrame:
         """``urls`` with the probability that a URL is to be blocked.
@@ -79,55 +106,48 @@ class UrlModel:
         """
         if self.trees is None:
             return urls.withColumn(name, F.lit(self.overall))
-        rates, overall = self.rates, self.overall
 
         @F.arrow_udf(T.ArrayType(T.DoubleType()))
-        def features(url: pa.Array, host: pa.Array, path: pa.Array) -> pa.Array:
-            rows = zip(url.to_pylist(), host.to_pylist(), path.to_pylist())
-            return pa.array(
-                [_features(u or "", h, p, [rates.get(e, overall) for e in _parts(h, p)]) for u, h, p in rows],
-                pa.list_(pa.float64()),
-            )
-
-        host, path = host_and_path(F.col(url))
-        scored = self.trees.transform(urls.withColumn("_features", array_to_vector(features(F.col(url), host, path))))
+        def features(url: pa.Array, host: pa.Array, path: pa.Array, rates: pa.Array) -> pa.Array:
+            rows = zip(url.to_pylist(), host.to_pylist(), path.to_pylist(), rates.to_pylist())
+            return pa.array([_features(u or "", h, p, r) for u, h, p, r in rows], pa.list_(pa.float64()))
+
+        rated = _with_rates(urls, self.counts, self.overall, url)
+        scored = self.trees.transform(rated.withColumn("_features", array_to_vector(features(F.col(url), "_host", "_path", "_rates"))))
         return scored.withColumn(name, vector_to_array("_probability")[1]).select(
             *[F.col(f"`{c}`") for c in urls.columns if c != name], name
         )
 
 
 def fit(labelled: DataFrame, rows: int = 20_000, trees: int = 10, depth: int = 4, url: str = "url") -> UrlModel:
-    """Train on at most ``rows`` of the ``labelled`` URLs (``url``, ``blocked`` as a boolean).
+    """Train on the ``labelled`` URLs (``url``, ``blocked`` as a boolean); repeated ones count once.
 
-    The rows with the smallest URL hashes are taken, so the sample is the same on
-    every run. The rates of URL parts leave out the URL they are used for.
+    The block rates of URL parts count all of them. The trees learn from at most
+    ``rows``, those with the smallest URL hashes, so the sample is the same on
+    every run. The rates they learn with come from other URLs, since a rate that
+    counts a URL, or leaves out just that one, gives its label away.
     """
-    host, path = host_and_path(F.col(url))
     usable = labelled.filter(F.col(url).isNotNull() & F.col("blocked").isNotNull())
-    sample = usable.select(F.col(url).alias("url"), host.alias("host"), path.alias("path"), F.col("blocked").cast("int").alias("y"))
-    sample = sample.orderBy(F.xxhash64("url"), "url", "y").limit(rows).collect()
-    overall = sum(r.y for r in sample) / len(sample) if sample else 0.0
+    usable = usable.select(F.col(url).alias("url"), F.col("blocked").cast("int").alias("y")).distinct().checkpoint()
+    fold = (F.crc32("url") % FOLDS).cast("int")
+    parts = usable.select("y", fold.alias("fold"), F.posexplode(F.array(*_parts(*host_and_path(F.col("url"))))).alias("place", "part"))
+
+    def by_fold(value: Column) -> Column:
+        return F.array(*[F.sum(F.when(F.col("fold") == f, value).otherwise(0)) for f in range(FOLDS)])
+
+    counts = parts.groupBy("place", "part").agg(by_fold(F.lit(1)).alias("seen"), by_fold(F.col("y")).alias("blocked")).checkpoint()
+    overall = usable.agg(F.avg("y")).first()[0] or 0.0
     if overall in (0.0, 1.0):
-        return UrlModel(None, {}, overall)
-    seen, blocked = defaultdict(int), defaultdict(int)
-    for r in sample:
-        for part in _parts(r.host, r.path):
-            seen[part] += 1
-            blocked[part] += r.y
-    data = [
-        (float(r.y), _features(r.url, r.host, r.path, [
-            (blocked[e] - r.y + PRIOR * overall) / (seen[e] - 1 + PRIOR) for e in _parts(r.host, r.path)
-        ]))
-        for r in sample
-    ]
+        return UrlModel(None, None, overall)
+    sample = usable.orderBy(F.xxhash64("url"), "url", "y").limit(rows)
+    drawn = _with_rates(sample, counts, overall, "url", fold).select("url", "y", "_host", "_path", "_rates").collect()
+    data = [(float(r.y), _features(r.url, r._host, r._path, r._rates)) for r in sorted(drawn, key=lambda r: (r.url, r.y))]
     frame = labelled.sparkSession.createDataFrame(data, "label double, features array<double>")
     frame = frame.coalesce(1).select("label", array_to_vector("features").alias("_features"))
     booster = GBTClassifier(
         labelCol="label", featuresCol="_features", predictionCol="_prediction", maxIter=trees, maxDepth=depth, stepSize=0.3, seed=7
     )
-    rates = {e: (blocked[e] + PRIOR * overall) / (seen[e] + PRIOR) for e in seen}
-    fitted = booster.fit(frame).setProbabilityCol("_probability").setRawPredictionCol("_raw")
-    return UrlModel(fitted, rates, overall)
+    return UrlModel(booster.fit(frame).setProbabilityCol("_probability").setRawPredictionCol("_raw"), counts, overall)
 
 
 def judged(pages: DataFrame, rules: dict[str, str], model: UrlModel | None = None, url: str = "url") -> DataFrame:

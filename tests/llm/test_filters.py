@@ -86,6 +86,16 @@ def test_trees_learn_from_labelled_urls(spark):
     assert url_filter.fit(labelled.limit(0)).trees is None
 
 
+def test_block_rates_count_urls_outside_the_training_sample(spark):
+    # Invented addresses that differ in nothing but their domain; most domains have no URL among the 150 that trees learn from.
+    blocked = np.random.default_rng(3).permutation(300) < 150
+    rows = [(f"http://www.site{d + 100}.example/page{n + 10}", bool(blocked[d])) for d in range(300) for n in range(20)]
+    labelled = spark.createDataFrame(rows + rows[:20] * 50, "url string, blocked boolean")
+    model = url_filter.fit(labelled, rows=150, trees=3)
+    scored = model.with_score(labelled.distinct()).collect()
+    assert len(scored) == 6000 and np.mean([(r.score >= 0.5) == r.blocked for r in scored]) > 0.99
+
+
 def test_quality_network_separates_and_reads_whole_texts(spark):
     rng = np.random.default_rng(1)
     good = [" ".join(rng.choice(["the", "river", "is", "long", "and", "cold"], 80)) + "." for _ in range(120)]
