@@ -242,15 +242,25 @@ def near_duplicates(
 
 
 def keep_one(docs: DataFrame, width: int = 4, distance: int = 4, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """``docs`` with one document of each component: the one with the smallest key.
+    """``docs`` with one row of each component: one with the smallest key, null keys last.
 
-    Rows with equal key and text are one document and stay or go together. Of
-    different texts under one key, each is judged in its own component. Rows with
-    a null key cannot be told apart from others and are kept.
+    Of different texts under one key, each is judged in its own component. Of
+    rows with equal key and text, any one stays.
     """
     texts = docs.select(F.col(key), F.col(text).alias("_text"))
     marked = with_fingerprint(texts, width, text="_text").withColumn("_hash", F.xxhash64("_text")).drop("_text").checkpoint()
-    found = _components(marked, key, distance)
-    copies = found.filter(F.col(key) != F.col("component_id")).select(F.col(key).alias("_key"), "_hash").distinct()
-    same = (F.col(key) == F.col("_key")) & (F.xxhash64(text) == F.col("_hash"))
-    return docs.join(copies, same, "left_anti")
+    # Components are named by a fingerprint here, which is never null.
+    found = _components(marked.withColumn("_node", F.col("fingerprint")), "_node", distance)
+    rows = found.groupBy("component_id", F.col(key).alias("_key"), "_hash").agg(F.count("*").alias("_n")).checkpoint()
+    first = F.min(F.struct(F.col("_key").isNull().alias("last"), "_key", "_hash", "_n"))
+    kept = rows.groupBy("component_id").agg(first.alias("first")).select("first._key", "first._hash", "first._n").checkpoint()
+    stays = kept.select(F.col("_key").alias("_k"), F.col("_hash").alias("_h"))
+    copies = rows.join(stays, F.col("_key").eqNullSafe(F.col("_k")) & (F.col("_hash") == F.col("_h")), "left_anti").select("_key", "_hash")
+    same = F.col(key).eqNullSafe(F.col("_key")) & (F.xxhash64(text) == F.col("_hash"))
+    left = docs.join(copies.checkpoint(), same, "left_anti")
+    repeated = kept.filter("_n > 1").select("_key", "_hash")
+    if repeated.isEmpty():
+        return left
+    # Only repeated rows are moved to find one of each.
+    once = left.join(repeated, same, "left_semi").withColumn("_hash", F.xxhash64(text)).dropDuplicates([key, "_hash"]).drop("_hash")
+    return left.join(repeated, same, "left_anti").unionByName(once)

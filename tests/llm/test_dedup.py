@@ -59,6 +59,13 @@ def test_every_component_keeps_a_document_when_keys_repeat(spark):
     assert sorted(((r.doc_id or 0), r.text) for r in kept) == [(0, "no key"), (3, first), (5, second)]
 
 
+def test_one_row_stays_of_repeated_rows_and_null_keys(spark):
+    first, second, third = (" ".join(f"{w}{i}" for i in range(60)) for w in "abc")
+    rows = [(1, first), (1, first), (None, first), (None, second), (None, second), (None, third), (4, third), (4, third), (9, third)]
+    kept = simhash.keep_one(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id or 0, r.text) for r in kept) == [(0, second), (1, first), (4, third)]
+
+
 def test_no_documents(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert simhash.near_duplicates(empty).count() == 0
