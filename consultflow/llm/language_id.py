@@ -121,10 +121,10 @@ def fit(
 ) -> Codes:
     """Train on a sample of at most ``rows`` texts with a known language and at most ``max_chars`` characters.
 
-    Held-out documents are never used.
+    Every language has an equal part in it, as far as it has texts. Held-out documents are never used.
     """
     labels = docs.select(key, F.col(lang).alias("label"))
-    return train(labelled_sample(docs.select(key, text), labels, rows, max_chars, key, text))
+    return train(labelled_sample(docs.select(key, text), labels, rows, max_chars, key, text, even=True))
 
 
 def language(codes: Codes, text: Column) -> Column:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 FOLDS = 5
@@ -14,17 +14,23 @@ def held_out(key: Column) -> Column:
 
 
 def labelled_sample(
-    docs: DataFrame, labels: DataFrame, rows: int, max_chars: int, key: str = "doc_id", text: str = "text"
+    docs: DataFrame, labels: DataFrame, rows: int, max_chars: int, key: str = "doc_id", text: str = "text", even: bool = False
 ) -> list[tuple[str, object]]:
     """At most ``rows`` whole texts with their label, the same ones on every run.
 
     ``labels`` has the columns ``key`` and ``label``. Held-out documents, null
     labels, null texts and texts above ``max_chars`` are never drawn, so the
     sample is at most ``rows * max_chars`` characters. Labels are drawn first and
-    alone; only the texts of the drawn keys are then read.
+    alone; only the texts of the drawn keys are then read. An ``even`` sample has
+    equally many of each label, as far as there are, so that rare ones are in it.
     """
     usable = labels.filter(F.col("label").isNotNull() & F.col(key).isNotNull() & ~held_out(F.col(key)))
-    drawn = usable.select(key, "label").orderBy(F.xxhash64(key), key, "label").limit(rows)
+    order = [F.xxhash64(key), F.col(key), F.col("label")]
+    if even:
+        # No task passes on more than ``rows`` of a label.
+        turn = F.row_number().over(Window.partitionBy("label").orderBy(*order))
+        usable, order = usable.select(key, "label", turn.alias("_turn")).filter(F.col("_turn") <= rows), [F.col("_turn"), *order]
+    drawn = usable.orderBy(*order).limit(rows).select(key, "label")
     # The limit bounds the broadcast side to ``rows`` keys with a label.
     found = docs.select(key, text).filter(F.length(text) <= max_chars).join(F.broadcast(drawn), key)
     chosen = found.select(key, text, "label").orderBy(key, "label").limit(rows).collect()

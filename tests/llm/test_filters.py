@@ -130,6 +130,11 @@ def test_languages_of_held_out_texts(spark, small_dir):
     assert language_id.identify(language_id.train([]), b"some text")[0] == "und"
 
 
+def test_rare_languages_are_learned(spark):
+    docs = spark.range(20_000).selectExpr("id AS doc_id", "IF(id < 10, 'salve munde', 'hello world') AS text", "IF(id < 10, 'la', 'en') AS lang")
+    assert language_id.fit(docs, rows=40).languages == ["en", "la"]
+
+
 def test_sample_leaves_out_held_out_rows(spark):
     docs = spark.createDataFrame([(i, f"t{i}") for i in range(100)] + [(None, "x"), (200, None)], "doc_id long, text string")
     labels = spark.createDataFrame([(i, i % 2) for i in range(100)] + [(None, 1), (200, 1), (3, None)], "doc_id long, label int")
