@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from consultflow.llm import (
-    decontamination, language_id, line_dedup, mixing, pseudonyms, quality_classifier, quality_rules, simhash, url_filter, warc,
+    clustering, decontamination, language_id, line_dedup, mixing, neighbours, periodic_runs, pseudonyms, quality_classifier,
+    quality_rules, simhash, url_filter, warc,
 )
 from consultflow.llm.samples import held_out
 from consultflow.sources.collections import table_path
@@ -109,3 +110,30 @@ def benchmark_hits(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(F.array_join(hits["items"], ","), 256).alias("items_sha256"),
         (F.size(hits["spans"]) > 0).alias("contaminated"),
     )
+
+
+def repeated_word_runs(docs: DataFrame) -> DataFrame:
+    """Number, digest and strongest of the periodic word runs of every document, and a digest of the text without them."""
+    runs = F.col("runs.runs")
+    lines = F.transform(runs, lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    found = periodic_runs.with_runs(docs.select("doc_id", "text")).withColumn("best", periodic_runs.strongest(runs))
+    return found.select(
+        "doc_id",
+        F.size(runs).cast("bigint").alias("n_runs"),
+        "best.start", "best.length", "best.period",
+        F.expr("1000 * best.length div best.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2("runs.collapsed", 256).alias("collapsed_sha256"),
+    )
+
+
+def clustered_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Cluster of every embedding after three rounds over 16 centroids, with the inertia and a digest of the centroid."""
+    found = clustering.with_inertia(*clustering.clustered(_table(spark, folder, "embeddings")))
+    digest = F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256)
+    return found.withColumn("centroid_sha256", digest).drop("centroid")
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 embeddings with the largest inner product for every twentieth one."""
+    return neighbours.nearest(_table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0)
