@@ -138,9 +138,8 @@ def _lists(centres: Centres, copies: int | None, ratio: float):
             else:
                 part = lengthened(part, centres.longest)
             near = near_centres(centres, part, ratio)
-            if copies is not None and copies < near.shape[1]:
-                near[near > np.partition(near, copies - 1, axis=1)[:, copies - 1:copies]] = np.inf
-            chosen += [np.flatnonzero(row) for row in np.isfinite(near)]
+            order = np.argsort(near, axis=1, kind="stable")[:, :copies]
+            chosen += [lists[np.isfinite(near[i, lists])] for i, lists in enumerate(order)]
         return pa.array(chosen, pa.list_(pa.int32()))
 
     return lists
@@ -154,6 +153,16 @@ def products(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return total
 
 
+def _largest(scores: np.ndarray, keep: int) -> np.ndarray:
+    """Columns of the ``keep`` largest numbers of every row, largest first, of equal ones the first."""
+    least = np.partition(scores, -keep, axis=1)[:, -keep]
+    # More than ``keep`` columns reach the least number if some are equal to it.
+    row, column = np.nonzero(scores >= least[:, None])
+    order = np.lexsort((column, -scores[row, column], row))
+    first = np.searchsorted(row, np.arange(len(scores)))
+    return column[order[first[:, None] + np.arange(keep)]]
+
+
 _BEST = "search string, best array<struct<order: double, key: bigint>>"
 
 
@@ -172,8 +181,7 @@ def _compared(keep: int):
         for start in range(0, len(searches), step := max(1, CELLS // len(names))):
             part = searches[start:start + step]
             scores = (part @ vectors.T)[:, owner]
-            # Columns stand in the order of their keys, which a stable sort keeps for equal scores.
-            top = np.argsort(-scores, axis=1, kind="stable")[:, :keep]
+            top = _largest(scores, min(keep, len(names)))
             exact = products(part[:, None, :], vectors[owner[top]])
             best += [[{"order": -s, "key": k} for s, k in zip(*row)] for row in zip(exact.tolist(), names[top].tolist())]
         return pa.table({"search": asked["same"], "best": pa.array(best, pa.list_(_PAIR))})
@@ -235,9 +243,9 @@ def nearest(vectors: DataFrame, searched: Column, count: int = 20, key: str = "v
     asked = asked.withColumn("list", F.explode(_lists(centres, None, RATIO)("vector")))
     left, right = _in_parts(posted, asked)
     best = left.groupBy("list", "part").cogroup(right.groupBy("list", "part")).applyInArrow(_compared(count + 1), _BEST)
-    merged = best.groupBy("search").agg(
-        F.slice(F.array_sort(F.array_distinct(F.flatten(F.collect_list("best")))), 1, count + 1).alias("best")
-    ).checkpoint()
+    # A key comes from as many lists as hold it, so this many of the nearest hold enough different ones.
+    sorted_best = F.slice(F.array_sort(F.flatten(F.collect_list("best"))), 1, COPIES * (count + 1))
+    merged = best.groupBy("search").agg(F.slice(F.array_distinct(sorted_best), 1, count + 1).alias("best")).checkpoint()
 
     own = join_dimension(rows.filter("searched").select("key", "same").distinct(), merged, {"same": "search"})
     others = F.slice(F.filter("best", lambda b: b["key"] != F.col("key")), 1, count)
