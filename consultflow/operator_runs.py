@@ -47,10 +47,12 @@ def json_sink(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def json_sink_single_file(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Questions written as one JSON-lines file (one writer task) and read back."""
-    target = _fresh(spark, "json_sink_single_file")
-    path = storage.write_snapshot(load.questions(spark, base_dir), target, fmt="json", single_file=True)
-    return load.read_json_lines(spark, path, schemas.QUESTIONS)
+    """Questions written as JSON lines in place of what an earlier run left, and read back.
+
+    All tasks write; a single file is an option of ``storage.replace_output``.
+    """
+    target = _scratch(spark, base_dir, "json_sink_replacing", ("questions",))
+    return load.read_json_lines(spark, storage.replace_output(load.questions(spark, base_dir), target, fmt="json"), schemas.QUESTIONS)
 
 
 def parquet_sink(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -203,8 +205,8 @@ def preview(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def repartition(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Consultation groups moved into one partition; contents unchanged."""
-    return reports.consultation_link_groups(load.cores(spark, base_dir)).repartition(1)
+    """Consultation groups with all rows of a consultation in one partition; contents unchanged."""
+    return reports.consultation_link_groups(load.cores(spark, base_dir)).repartition("consultationId")
 
 
 def union_all(spark: SparkSession, base_dir: str) -> DataFrame:

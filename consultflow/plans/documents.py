@@ -355,10 +355,11 @@ def run_feedbacks_job(spark: SparkSession, input_dir: str, output_dir: str) -> s
 def run_consultations_job(spark: SparkSession, input_dir: str, output_dir: str) -> str:
     """Replace the consultation documents with one new JSON-lines file.
 
-    The new file is a committed snapshot under ``output_dir``; readers take
-    the newest one (``storage.read_snapshot``).
+    The earlier file goes to the archive beside ``output_dir``. One task writes
+    the file, as its readers take a single one; ``single_file=False`` of
+    ``storage.replace_output`` writes in parallel.
     """
-    return storage.write_snapshot(consultations_from(spark, input_dir), output_dir, fmt="json", single_file=True)
+    return storage.replace_output(consultations_from(spark, input_dir), output_dir, fmt="json", single_file=True)
 
 
 def run_analytics_job(spark: SparkSession, input_dir: str, output_dir: str) -> str:

@@ -1024,14 +1024,14 @@ def data_quality_summary(cores: DataFrame, responses: DataFrame, questions: Data
 
 
 def run_latest_responses_job(spark, input_dir: str, target: str) -> str:
-    """Write the deduplicated submissions table as a new committed Parquet snapshot.
+    """Replace the deduplicated submissions table, in Parquet.
 
     Reports over many loads can read this table instead of deduplicating the
     raw submissions again; running the job on its own output changes nothing.
     """
-    return storage.write_snapshot(latest_responses(load.responses(spark, input_dir)), target)
+    return storage.replace_output(latest_responses(load.responses(spark, input_dir)), target)
 
 
 def run_answer_facts_job(spark, input_dir: str, target: str) -> str:
-    """Write the answer fact table as a new committed Parquet snapshot."""
-    return storage.write_snapshot(answer_facts(load.responses(spark, input_dir)), target)
+    """Replace the answer fact table, in Parquet."""
+    return storage.replace_output(answer_facts(load.responses(spark, input_dir)), target)

@@ -409,5 +409,4 @@ def incremental_consultation_refresh(spark: SparkSession, base_dir: str) -> Data
             f"{folder}/tables", f"{folder}/checkpoint",
         )
     )
-    current = streams.current_summary(spark, f"{folder}/tables")
-    return current if current is not None else reports.consultation_summary(cores, questions, responses)
+    return streams.current_summary(spark, f"{folder}/tables")

@@ -47,21 +47,29 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
 FACT_COLLECTIONS = ("responses", "response_drops")
 
 
-# Scans with fewer splits than this part of the cores are spread.
-FEW_SPLITS = 0.25
+# A scan is spread if fewer than this part of the cores would get rows.
+BUSY = 0.5
+# Scans with this many splits for each core are taken to be spread already.
+MANY = 4
 
 
 def spread(df: DataFrame) -> DataFrame:
     """Round-robin the rows over the cluster when the scan would leave most cores idle.
 
     A fact table landed as one or a few files would otherwise parse JSON and
-    build every fanned-out document row in a handful of tasks. Inputs with
-    enough splits keep their scan partitioning and pay no shuffle.
+    build every fanned-out document row in a handful of tasks. Splits say little:
+    a Parquet file of several splits gives all its rows to one of them if it has a
+    single row group, so splits with rows are counted, from the file footers alone.
+    Inputs with many splits for each core keep their scan partitioning, so nothing
+    that is large for the cluster is ever moved.
     """
     parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < FEW_SPLITS * parallelism:
-        return df.repartition(parallelism)
-    return df
+    splits = df.rdd.getNumPartitions()
+    if splits >= MANY * parallelism:
+        return df
+    if splits >= BUSY * parallelism:
+        splits = df.select(F.spark_partition_id()).distinct().count()
+    return df.repartition(parallelism) if splits < BUSY * parallelism else df
 
 
 def read_collection(spark: SparkSession, base_dir: str, name: str) -> DataFrame:

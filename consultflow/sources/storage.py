@@ -1,10 +1,12 @@
 """File-system helpers over Hadoop's FileSystem API, so that every path scheme
 Spark can read (local, HDFS, object stores) works the same way.
 
-Outputs are never deleted or overwritten in place. A job that must *replace*
-its output writes a new complete snapshot folder under the target; readers
-take the newest snapshot whose write committed (Spark's ``_SUCCESS`` marker).
-Interrupted writes leave an uncommitted folder that readers ignore.
+Nothing is ever deleted. ``replace_output`` writes the new output beside the
+target, moves the old one into an archive folder and takes its place, so any
+reader of the target sees the newest rows only. Jobs that keep several states of
+a table write snapshots instead: complete folders, of which readers take the
+newest one that Spark committed (its ``_SUCCESS`` marker). Interrupted writes
+leave uncommitted folders that readers ignore.
 """
 
 from __future__ import annotations
@@ -97,12 +99,55 @@ def write_snapshot(df: DataFrame, target: str, fmt: str = "parquet", single_file
     task writes into files of at most that many rows (0: no limit).
     """
     path = f"{target.rstrip('/')}/{new_snapshot_name()}"
+    _write(df, path, fmt, single_file, rows_per_file)
+    return path
+
+
+def _write(df: DataFrame, path: str, fmt: str, single_file: bool, rows_per_file: int) -> None:
     out = df.repartition(1) if single_file else df
     writer = out.write.mode("errorifexists").format(fmt).option("maxRecordsPerFile", rows_per_file)
     if fmt == "json":
         writer = writer.option("timestampFormat", JSON_INSTANT)
     writer.save(path)
-    return path
+
+
+def archive_of(target: str) -> str:
+    """Folder beside ``target`` that keeps its earlier outputs."""
+    return f"{target.rstrip('/')}.replaced"
+
+
+def _is_output(spark: SparkSession, path: str) -> bool:
+    """True for a finished Spark output, an empty folder, or a folder of snapshots only."""
+    fs, jpath = _fs(spark, path)
+    names = [s.getPath().getName() for s in fs.listStatus(jpath)]
+    return is_committed(spark, path) or all(n.startswith(SNAPSHOT_PREFIX) for n in names)
+
+
+def replace_output(
+    df: DataFrame, target: str, fmt: str = "parquet", single_file: bool = False, rows_per_file: int = 0
+) -> str:
+    """Write ``df`` in place of what ``target`` holds; return ``target``.
+
+    ``df`` may read ``target`` itself, as it is written in full before anything is
+    moved. What was there goes to ``archive_of(target)``. A folder that holds
+    anything but an output of Spark is refused and left as it is. If a run stops
+    between the two moves, the target is missing until the job runs again, and
+    both outputs are in the archive.
+    """
+    spark, target = df.sparkSession, target.rstrip("/")
+    if exists(spark, target) and not _is_output(spark, target):
+        raise FileExistsError(f"{target} holds other files than a finished output; nothing was replaced")
+    name = new_snapshot_name()
+    new = f"{archive_of(target)}/next-{name}"
+    _write(df, new, fmt, single_file, rows_per_file)
+    fs, place = _fs(spark, target)
+    _, written = _fs(spark, new)
+    _, old = _fs(spark, f"{archive_of(target)}/{name}")
+    if fs.exists(place) and not fs.rename(place, old):
+        raise OSError(f"could not move {target} to its archive")
+    if not fs.rename(written, place):
+        raise OSError(f"could not move {new} to {target}")
+    return target
 
 
 def current_snapshot(spark: SparkSession, target: str) -> str | None:

@@ -19,11 +19,13 @@ from pyspark.sql.streaming import StreamingQuery
 from consultflow.functions import columns as C
 from consultflow.functions import text as X
 from consultflow.operators.joins import bounded_broadcast
+from consultflow.operators.versions import latest_versions
 from consultflow.plans import documents
 from consultflow.plans.common import KEY, day_after_utc, question_flags
 from consultflow.sources import drops as DR
 from consultflow.sources import schemas
 from consultflow.streaming.sources import BatchTable
+from consultflow.streaming.upserts import UpsertTable, replaced
 
 RESPONSE_COLUMNS = [f.name for f in schemas.RESPONSES.fields]
 
@@ -104,32 +106,27 @@ def response_counts_table(spark: SparkSession, root: str) -> DataFrame:
 # --- latest versions ---------------------------------------------------------------
 
 
+def _latest_table(spark: SparkSession, root: str) -> UpsertTable:
+    def newest(held: DataFrame, rows: DataFrame) -> DataFrame:
+        return latest_versions(held.unionByName(rows))
+
+    return UpsertTable(spark, root, schemas.RESPONSES, C.object_id(F.col("_id")), newest)
+
+
 def stream_latest_responses(stream: DataFrame, root: str, checkpoint: str) -> StreamingQuery:
     """Maintain the latest version of every submission id.
 
-    Spark's streaming deduplication on (id, modified_at) drops copies and
-    repeated versions; its state holds only those two keys per version,
-    never the documents. Each new version is appended once to the table's
-    batch log, and readers take the newest version per id, so a late older
-    version never replaces a newer one.
+    Each batch is merged into the buckets of its ids, so it costs as much as those
+    hold and no streaming state is kept. A late older version never replaces a
+    newer one, and copies change nothing.
     """
-    versions = stream.withColumn("feedbackId", C.object_id(F.col("_id"))).dropDuplicates(
-        ["feedbackId", "modified_at"]
-    )
-    table = BatchTable(stream.sparkSession, root)
-    return (
-        _start(versions.select(*RESPONSE_COLUMNS), checkpoint)
-        .outputMode("append")
-        .foreachBatch(table.write)
-        .start()
-    )
+    table = _latest_table(stream.sparkSession, root)
+    return _start(stream.select(*RESPONSE_COLUMNS), checkpoint).outputMode("append").foreachBatch(table.upsert).start()
 
 
 def latest_responses_table(spark: SparkSession, root: str) -> DataFrame:
-    """The maintained table: newest version per id over all committed batches."""
-    log = BatchTable(spark, root).read(schemas.RESPONSES)
-    newest = Window.partitionBy(C.object_id(F.col("_id"))).orderBy(F.col("modified_at").desc())
-    return log.withColumn("_n", F.row_number().over(newest)).filter(F.col("_n") == 1).drop("_n")
+    """The maintained table: one row per submission id."""
+    return _latest_table(spark, root).read()
 
 
 # --- alerts ------------------------------------------------------------------------------
@@ -235,6 +232,19 @@ QUARANTINE_SCHEMA = "path string, line_no bigint, line string, reason string"
 # --- incremental summary refresh -------------------------------------------------------
 
 
+_SUMMARY = T.StructType([
+    T.StructField("consultationId", T.StringType()),
+    *[T.StructField(name, T.LongType()) for name in ("submissions", "answers", "openQuestions", "closedQuestions", "respondents", "attachments")],
+    *[T.StructField(name, T.TimestampType()) for name in ("firstSubmission", "lastSubmission")],
+])
+# Number of the batch that a table starts with, before those of the stream.
+FIRST_LOAD = -1
+
+
+def _summary_table(spark: SparkSession, root: str) -> UpsertTable:
+    return UpsertTable(spark, f"{root}/summary", _SUMMARY, F.col("consultationId"), replaced("consultationId"), buckets=16)
+
+
 def stream_consultation_refresh(
     stream: DataFrame, cores: DataFrame, questions: DataFrame, responses: DataFrame, root: str, checkpoint: str
 ) -> StreamingQuery:
@@ -243,41 +253,36 @@ def stream_consultation_refresh(
     Per micro-batch: the valid drop lines are merged into the submissions
     table (latest version per id), and only the summary rows of
     consultations whose key occurs in the batch, or that a submission of the
-    batch belonged to before, are recomputed from their own submissions; all
-    other rows are carried over unchanged. Both tables are written once per batch
-    id, each from the state committed before that batch, so a replayed batch
-    reproduces the same tables and is never applied twice.
+    batch belonged to before, are recomputed from their own submissions. Both
+    tables rewrite only the buckets of changed rows, once per batch id and from the
+    state before that batch, so a replayed batch reproduces the same tables and is
+    never applied twice.
     """
     from consultflow.plans import ingest, reports
 
     spark = stream.sparkSession
-    submissions = BatchTable(spark, f"{root}/submissions")
-    summary = BatchTable(spark, f"{root}/summary")
-
-    def before(table: BatchTable, batch_id: int, initial):
-        paths = table.committed_paths(before=batch_id)
-        return spark.read.parquet(paths[-1]) if paths else initial()
+    submissions = UpsertTable(spark, f"{root}/submissions", schemas.RESPONSES, C.object_id(F.col("_id")), ingest.merge_submissions)
+    summary = _summary_table(spark, root)
+    submissions.upsert(responses, FIRST_LOAD)
+    if not summary.applied(FIRST_LOAD):
+        summary.upsert(reports.consultation_summary(cores, questions, responses).checkpoint(), FIRST_LOAD)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        if summary.committed_path(batch_id) is not None:
+        if summary.applied(batch_id):
             return
-        valid = DR.ingest(batch).select(*RESPONSE_COLUMNS)
-        current = before(submissions, batch_id, lambda: responses)
-        submissions.write(ingest.merge_submissions(current, valid), batch_id)
-        merged = spark.read.parquet(submissions.committed_path(batch_id))
-        moved = current.join(valid.select("_id"), "_id", "left_semi")
+        valid = DR.ingest(batch).select(*RESPONSE_COLUMNS).checkpoint()
+        moved = submissions.near(valid, before=batch_id).join(valid.select("_id"), "_id", "left_semi")
+        submissions.upsert(valid, batch_id)
         keys = valid.select(KEY).unionByName(moved.select(KEY)).filter(F.col(KEY).isNotNull())
         touched = keys.select(F.col(KEY).alias("displayName")).distinct().checkpoint()
         touched_cores = cores.join(touched, "displayName", "left_semi")
+        merged = submissions.read(before=batch_id + 1)
         own = merged.join(touched.withColumnRenamed("displayName", KEY), KEY, "left_semi").select(merged.columns)
-        fresh = reports.consultation_summary(touched_cores, questions, own)
-        previous = before(summary, batch_id, lambda: reports.consultation_summary(cores, questions, responses))
-        kept = previous.join(touched_cores.select(F.col("name").alias("consultationId")), "consultationId", "left_anti")
-        summary.write(kept.unionByName(fresh), batch_id)
+        summary.upsert(reports.consultation_summary(touched_cores, questions, own).checkpoint(), batch_id)
 
     return _start(stream, checkpoint).foreachBatch(apply).start()
 
 
-def current_summary(spark: SparkSession, root: str) -> DataFrame | None:
-    paths = BatchTable(spark, f"{root}/summary").committed_paths()
-    return spark.read.parquet(paths[-1]) if paths else None
+def current_summary(spark: SparkSession, root: str) -> DataFrame:
+    """The maintained summary, one row per consultation."""
+    return _summary_table(spark, root).read()

@@ -6,6 +6,7 @@ from collections import Counter
 from itertools import product
 
 import pytest
+from pyspark.sql import functions as F
 
 from consultflow import operator_runs as ops
 from consultflow.plans import documents
@@ -137,7 +138,8 @@ def test_columns_and_rows_are_dropped(spark, folder):
     left = ops.drop_columns(spark, folder)
     assert not {"sets", "links"} & set(left.columns) and len(left.columns) == len(CORE_FIELDS) - 2
     assert Counter(r["_id"]["$oid"] for r in ops.filter_by_key(spark, folder).collect()) == {"r1": 2, "r2": 1}
-    assert ops.repartition(spark, folder).rdd.getNumPartitions() == 1
+    places = ops.repartition(spark, folder).select("consultationId", F.spark_partition_id()).distinct()
+    assert places.count() == places.select("consultationId").distinct().count()
 
 
 def test_joins_over_several_tables(spark, folder):

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import pathlib
+
 import pytest
+from pyspark.sql import functions as F
 
 from consultflow import runs
+from consultflow.sources import collections as load
 
 
 def plan_text(df) -> str:
@@ -110,3 +114,21 @@ def test_answer_lists_are_reduced_before_versions_are_compared(spark, small_dir,
     nodes = capsys.readouterr().out.split("\n\n")
     shuffled = [node for node in nodes if "hashpartitioning(feedbackId" in node]
     assert shuffled and not any("questions_answers_list" in node or "user_info" in node for node in shuffled)
+
+
+def test_a_file_of_one_row_group_is_dealt_to_every_core(spark, small_dir, scratch):
+    load.responses(spark, small_dir).coalesce(1).write.parquet(f"{scratch}/responses.parquet")
+    # The file then has about ten splits, but all rows start in the same one.
+    size = max(f.stat().st_size for f in pathlib.Path(f"{scratch}/responses.parquet").glob("*.parquet"))
+    settings = {"spark.sql.files.maxPartitionBytes": size // 10 + 1, "spark.sql.files.openCostInBytes": 0}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        scan = spark.read.parquet(f"{scratch}/responses.parquet")
+        assert scan.rdd.getNumPartitions() >= 8 and scan.select(F.spark_partition_id()).distinct().count() == 1
+        dealt = load.responses(spark, scratch).groupBy(F.spark_partition_id()).count().collect()
+        assert len(dealt) == 8
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
