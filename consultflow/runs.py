@@ -10,10 +10,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from consultflow.plans import documents, ingest, reports, staged, store, text_mining
+from consultflow.plans import activity, documents, ingest, reports, staged, store, text_mining
 from consultflow.sources import drops, storage
 from consultflow.streaming import jobs as streams
 from consultflow.streaming import sources as stream_sources
+from consultflow.streaming import watch
 from consultflow.sources import collections as load
 
 
@@ -410,3 +411,28 @@ def incremental_consultation_refresh(spark: SparkSession, base_dir: str) -> Data
         )
     )
     return streams.current_summary(spark, f"{folder}/tables")
+
+
+def submission_bursts(spark: SparkSession, base_dir: str) -> DataFrame:
+    bursts = activity.submission_bursts(activity.submission_events(load.responses(spark, base_dir)))
+    return bursts.select("consultationKey", "firstSubmission", "lastSubmission", "submissions")
+
+
+def active_respondents(spark: SparkSession, base_dir: str) -> DataFrame:
+    folder = storage.work_dir(spark, "activity", storage.new_snapshot_name())
+    return activity.active_respondents(activity.activity_table(spark, activity.run_activity_job(spark, base_dir, folder)).read())
+
+
+def stream_missing_submissions(spark: SparkSession, base_dir: str) -> DataFrame:
+    folder = _stream_folder(spark, "missing_submissions")
+    responses, landed = (stream_sources.stream_table(spark, base_dir, name) for name in ("responses", "response_drops"))
+    for query in watch.stream_submission_ids(responses, landed, folder, f"{folder}/checkpoint"):
+        streams.run(query)
+    return watch.raise_missing_alerts(spark, folder)
+
+
+def stream_closing_reports(spark: SparkSession, base_dir: str) -> DataFrame:
+    folder, cores = _stream_folder(spark, "closing_reports"), load.cores(spark, base_dir)
+    responses = stream_sources.stream_table(spark, base_dir, "responses")
+    streams.run(watch.stream_submissions_in_time(responses, cores, folder, f"{folder}/checkpoint"))
+    return watch.issue_closing_reports(spark, cores, folder)
