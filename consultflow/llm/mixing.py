@@ -7,8 +7,9 @@ the released block whose deadline comes first keeps every source less than one
 block away from its target at any point of the order.
 
 Shares are whole numbers that add up to the frame, so the schedule repeats with
-every frame: it is worked out once, for a frame of bounded length, and every
-block of the corpus finds its slot from its number alone.
+every frame and no source ever drifts from its share. It is worked out once, for a
+frame of bounded length, and every block of the corpus finds its slot from its
+number alone.
 """
 
 from __future__ import annotations
@@ -19,8 +20,10 @@ from pyspark.sql import functions as F
 from consultflow.operators.joins import bounded_broadcast, join_dimension
 from consultflow.operators.numbering import numbered
 
-FRAME = 1000
-# A pool with less than this part of all shares gets no slots of its own in a long frame, so rounding moves a share by a twentieth at most.
+# Longest frame, in slots, and the part of it that is worked out at once.
+FRAME = 100_000
+STRETCH = 1000
+# Beyond a stretch, a source with less than this part of all shares gets no slots of its own; this bounds the sources of the schedule.
 OWN_SLOTS = 100
 # Frame of two pools; its square fits a long.
 HALVES = 1 << 30
@@ -33,44 +36,61 @@ NUMBERED_TOGETHER = 2_000
 def tempered_shares(docs: DataFrame, power: float = 0.5, source: str = "source") -> DataFrame:
     """Target shares (``pool``, ``share``) that lift small sources over their natural size.
 
-    The share of a source is its number of documents to ``power``, in thousandths.
-    There is a row for every source, and one with a null name for documents without a source.
+    The share of a source is proportional to its number of documents to ``power``, and
+    counted in slots of a frame that is nearly as long as possible. There is a row for
+    every source, and one with a null name for documents without a source.
     """
-    weight = F.pow(F.count("*"), F.lit(power))
-    return docs.groupBy(F.col(source).alias("pool")).agg(F.greatest(F.round(weight * 1000), F.lit(1)).cast("long").alias("share"))
+    weights = docs.groupBy(F.col(source).alias("pool")).agg(F.pow(F.count("*"), F.lit(power)).alias("weight")).checkpoint()
+    total = weights.agg(F.sum("weight")).first()[0] or 1.0
+    # A tenth is left for the many sources that are rounded up to one slot.
+    return weights.select("pool", F.greatest(F.round(F.col("weight") * (0.9 * FRAME / total)), F.lit(1)).cast("long").alias("share"))
 
 
 def frame_schedule(shares: DataFrame) -> DataFrame:
     """Slots of one frame: ``pool``, ``share``, ``turn`` (0 to share - 1), ``slot``, ``frame``.
 
-    ``shares`` has ``pool`` and a positive whole ``share``; the frame is their sum.
-    The slots are filled one after the other by a fold over the frame.
+    ``shares`` has ``pool`` and a positive whole ``share``; the frame is their sum. A
+    first fold over the frame only counts the turns that each pool has had when a
+    stretch begins; the stretches are then filled independently of one another.
     """
     listed = shares.agg(F.sort_array(F.collect_list(F.struct("pool", "share"))).alias("pools"), F.sum("share").cast("int").alias("frame"))
     listed = listed.filter("frame > 0")
     frame, pools = F.col("frame"), F.col("pools")
 
-    def deadline(turn: Column, share: Column) -> Column:
-        return F.ceil((turn + 1) * frame / share).cast("int")
+    def first_deadline(turns: Column, slot: Column) -> Column:
+        """Index of the pool whose next block is released and has the earliest deadline."""
+        length = frame.cast("double")
+        waiting = F.zip_with(pools, turns, lambda p, turn: F.struct(p["share"].alias("share"), turn.alias("turn")))
+        ready = F.transform(waiting, lambda x, i: F.when(
+            F.floor(x["turn"] * length / x["share"]) <= slot,
+            F.struct(F.ceil((x["turn"] + 1) * length / x["share"]).alias("deadline"), i.alias("i")),
+        ))
+        return F.array_min(ready)["i"]
+
+    def after(turns: Column, chosen: Column) -> Column:
+        return F.transform(turns, lambda turn, i: turn + F.when(i == chosen, 1).otherwise(0))
 
-    def release(turn: Column, share: Column) -> Column:
-        return F.floor(turn * frame / share).cast("int")
+    def bound(value: Column, use) -> Column:
+        """``use(value)`` with the value worked out once."""
+        return F.element_at(F.transform(F.array(value), use), 1)
+
+    def count(state: Column, slot: Column) -> Column:
+        saved = F.when(slot % STRETCH == 0, F.concat(state["saved"], F.array(state["turns"]))).otherwise(state["saved"])
+        return F.struct(bound(first_deadline(state["turns"], slot), lambda c: after(state["turns"], c)).alias("turns"), saved.alias("saved"))
 
     def fill(state: Column, slot: Column) -> Column:
-        waiting = F.zip_with(pools, state["turns"], lambda p, turn: F.struct(p["share"].alias("share"), turn.alias("turn")))
-        ready = F.transform(waiting, lambda x, i: F.when(
-            release(x["turn"], x["share"]) <= slot, F.struct(deadline(x["turn"], x["share"]).alias("deadline"), i.alias("i"))
+        return bound(first_deadline(state["turns"], slot), lambda c: F.struct(
+            after(state["turns"], c).alias("turns"), F.concat(state["filled"], F.array(c)).alias("filled")
         ))
-        chosen = F.array_min(ready)["i"]
-        # The choice is bound once, then used for the counters and for the list of slots.
-        return F.element_at(F.transform(F.array(chosen), lambda c: F.struct(
-            F.transform(state["turns"], lambda turn, i: turn + F.when(i == c, 1).otherwise(0)).alias("turns"),
-            F.concat(state["filled"], F.array(c)).alias("filled"),
-        )), 1)
-
-    start = F.struct(F.transform(pools, lambda _: F.lit(0)).alias("turns"), F.array().cast("array<int>").alias("filled"))
-    filled = F.aggregate(F.sequence(F.lit(0), frame - 1), start, fill, lambda s: s["filled"])
-    slots = listed.select("pools", "frame", F.posexplode(filled).alias("slot", "i"))
+
+    none = F.transform(pools, lambda _: F.lit(0))
+    start = F.struct(none.alias("turns"), F.array().cast("array<array<int>>").alias("saved"))
+    saved = F.aggregate(F.sequence(F.lit(0), frame - 1), start, count, lambda s: s["saved"])
+    stretches = listed.select("pools", "frame", F.posexplode(saved).alias("stretch", "turns"))
+    begin, end = F.col("stretch") * STRETCH, F.least(F.col("stretch") * STRETCH + STRETCH, frame)
+    start = F.struct(F.col("turns").alias("turns"), F.array().cast("array<int>").alias("filled"))
+    filled = F.aggregate(F.sequence(begin, end - 1), start, fill, lambda s: s["filled"])
+    slots = stretches.select("pools", "frame", begin.alias("begin"), F.posexplode(filled).alias("at", "i")).withColumn("slot", F.col("begin") + F.col("at"))
     turn = F.row_number().over(Window.partitionBy("i").orderBy("slot")) - 1
     return slots.select(F.element_at("pools", F.col("i") + 1).alias("p"), turn.alias("turn"), "slot", "frame").select(
         "p.pool", "p.share", "turn", "slot", "frame"
@@ -138,11 +158,11 @@ def _numbered(docs: DataFrame, key: str) -> DataFrame:
 def _pools(shares: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Every ``_pool`` with its ``_top`` and ``path``, and the ``share`` of every top pool (``pool``) in slots of a frame.
 
-    Shares that add up to a frame of bounded length are slots as they are. Of
-    others, the small ones go together into one top pool that is large enough itself.
+    The small ones go together into one top pool that is large enough itself. Shares
+    that add up to a frame of bounded length are slots as they are.
     """
     total = shares.agg(F.sum("share")).first()[0] or 0
-    least = 0 if total <= FRAME else -(-total // OWN_SLOTS)
+    least = 0 if total <= STRETCH else -(-total // OWN_SLOTS)
     small, large = F.sum(F.when(F.col("share") < least, F.col("share"))), F.min(F.when(F.col("share") >= least, F.col("share")))
     found = shares.agg(small.alias("small"), large.alias("large")).first()
     if found["small"] and found["small"] < least:
@@ -167,7 +187,9 @@ def mixed(
     ``shares`` has any number of rows of ``pool`` and a positive whole ``share``.
     Sources it does not name, and null sources, belong to the pool with a null name,
     which gets a share of 1 if it has none of its own. ``block`` documents take a slot.
-    Shares that add up to more than ``FRAME`` are kept to within a twentieth of each.
+    Sources with a hundredth of all shares or more stay less than a block away from their
+    target at any point, smaller ones less than three. Shares that add up to more than
+    ``FRAME`` are rounded to slots of such a frame first.
     Every row is placed exactly once, repeated ones too. When a source runs out,
     its slots stay empty and the others keep their proportions to each other.
     Earlier columns of the two names are replaced.

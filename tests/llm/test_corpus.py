@@ -40,6 +40,25 @@ def test_mixing_places_every_row_once(spark, monkeypatch):
     assert mixing.mixed(docs.limit(0), mixing.tempered_shares(docs.limit(0))).count() == 0
 
 
+def test_unequal_sources_never_drift_from_their_shares(spark):
+    # Documents for thousands of slots; the target is the square root of a source's size.
+    sizes = {"a": 700, "b": 2_100, "c": 9_000, "d": 31_000, "e": 100_000}
+    rows = spark.createDataFrame(list(sizes.items()), "source string, n int").selectExpr("source", "explode(sequence(1, n)) AS i")
+    docs = rows.selectExpr("source", "xxhash64(source, i) AS doc_id")
+    placed = mixing.mixed(docs, mixing.tempered_shares(docs), block=4).select("source", "mix_slot").distinct().collect()
+    total = sum(n**0.5 for n in sizes.values())
+    slots = defaultdict(list)
+    for r in placed:
+        slots[r.source].append(r.mix_slot)
+    assert max(map(max, slots.values())) > 20_000
+    for source, found in slots.items():
+        share = sizes[source] ** 0.5 / total
+        for done, slot in enumerate(sorted(found)):
+            # Before and after its slot; a share is rounded by half a slot of the frame at most.
+            slack = 1 + slot / mixing.FRAME
+            assert abs(done - slot * share) < slack and abs(done + 1 - (slot + 1) * share) < slack
+
+
 def test_each_of_many_small_sources_keeps_its_share(spark):
     # Small sources of 4 and 36 documents beside a hot one; far more of them than a frame has slots.
     docs = spark.range(3000).selectExpr("concat('s', id) AS source", "explode(sequence(1, IF(id % 2 = 0, 4, 36))) AS n")
@@ -49,9 +68,9 @@ def test_each_of_many_small_sources_keeps_its_share(spark):
     slots = defaultdict(list)
     for r in placed:
         slots[r.source].append(r.mix_slot)
-    # The square roots of the sizes add up to 1500 * 2 + 1500 * 6 + 200. The hot source has whole slots of a frame: 16 for 16.4.
+    # The square roots of the sizes add up to 1500 * 2 + 1500 * 6 + 200.
     for name, found in slots.items():
-        share = 16 / 1000 if name == "hot" else len(found) ** 0.5 / 12_200
+        share = len(found) ** 0.5 / 12_200
         assert all(abs(i - slot * share) < 2.5 for i, slot in enumerate(sorted(found)))
 
 
