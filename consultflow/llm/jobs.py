@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import secrets
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -92,9 +93,13 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def pseudonymous_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Documents with personal numbers, dates and addresses replaced by pseudonyms of the same format."""
+    """Documents with personal numbers, dates and addresses replaced by pseudonyms of the same format.
+
+    The key is the setting ``consultflow.pseudonyms.secret``. Without one, each run draws its own
+    random key, so that nobody can undo the pseudonyms, but those of two runs don't match.
+    """
     docs = _table(spark, folder, "documents").select("doc_id", "text")
-    return pseudonyms.with_pseudonyms(docs, spark.conf.get("consultflow.pseudonyms.secret", "not a secret: set your own"))
+    return pseudonyms.with_pseudonyms(docs, spark.conf.get("consultflow.pseudonyms.secret", None) or secrets.token_hex(32))
 
 
 def benchmark_hits(spark: SparkSession, folder: str) -> DataFrame:

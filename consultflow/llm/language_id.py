@@ -26,7 +26,8 @@ from consultflow.llm.text import raw_texts
 
 SLOTS = 1 << 14
 UNKNOWN = "und"
-_LETTER = re.compile(r"[^\W\d_]")
+# Letters, and number signs such as one half, which are sorted out one by one.
+_LETTER_LIKE = re.compile(r"[^\W\d_]")
 # Bytes looked up at once; bounds memory for very long texts.
 STRETCH = 1 << 18
 
@@ -49,17 +50,23 @@ def codewords(count: int) -> np.ndarray:
     return matrix[1:count + 1, 1:]
 
 
-def _slots(raw: bytes) -> np.ndarray:
-    """Table slots of all byte trigrams of a lower-cased text with a space at either end."""
-    b = np.frombuffer(b" " + raw.lower() + b" ", np.uint8).astype(np.uint32)
+def _framed(raw: bytes) -> bytes:
+    """The lower-cased text with a space at either end."""
+    return b" " + raw.lower() + b" "
+
+
+def _slots(framed: bytes) -> np.ndarray:
+    """Table slots of all byte trigrams."""
+    b = np.frombuffer(framed, np.uint8).astype(np.uint32)
     return ((b[:-2] * 961 + b[1:-1] * 31 + b[2:]) * np.uint32(2654435761) >> np.uint32(18)).astype(np.int64)
 
 
 def _margins(weights: np.ndarray, raw: bytes) -> np.ndarray:
     """Mean trigram weight per bit over the whole text, plus the offsets in the last row."""
-    total, count = np.zeros(weights.shape[1]), 0
-    for start in range(0, max(1, len(raw)), STRETCH):
-        slots = _slots(raw[start:start + STRETCH])
+    total, count, framed = np.zeros(weights.shape[1]), 0, _framed(raw)
+    # Pieces share two bytes, so that every trigram is in exactly one of them.
+    for start in range(0, max(1, len(framed) - 2), STRETCH):
+        slots = _slots(framed[start:start + STRETCH + 2])
         total += weights.take(slots, axis=0).sum(axis=0)
         count += len(slots)
     return total / max(1, count) + weights[-1]
@@ -70,9 +77,13 @@ def _losses(codes: Codes, margins: np.ndarray) -> np.ndarray:
     return np.logaddexp(0, -codes.words * margins) @ codes.trust
 
 
+def _has_letter(text: str) -> bool:
+    return any(found[0].isalpha() for found in _LETTER_LIKE.finditer(text))
+
+
 def identify(codes: Codes, raw: bytes | None) -> tuple[str, float, bool]:
     """Language, its probability among the known ones, and whether the text is ambiguous."""
-    if not raw or not codes.languages or not _LETTER.search(raw.decode("utf-8", "replace")):
+    if not raw or not codes.languages or not _has_letter(raw.decode("utf-8", "replace")):
         return UNKNOWN, 0.0, True
     losses = _losses(codes, _margins(codes.weights, raw))
     share = np.exp(losses.min() - losses)
@@ -94,7 +105,7 @@ def train(sample: list[tuple[str, str]], epochs: int = 8, rate: float = 1.0, see
     weights = np.zeros((SLOTS + 1, bits), np.float32)
     squares = np.full(weights.shape, 1e-8, np.float32)
     rng = np.random.default_rng(seed)
-    texts = [(*np.unique(_slots(text.encode()), return_counts=True), words[languages.index(name)]) for text, name in sample]
+    texts = [(*np.unique(_slots(_framed(text.encode())), return_counts=True), words[languages.index(name)]) for text, name in sample]
     aside = [k for k in range(len(texts)) if k % 5 == 4]
     learn = np.array([k for k in range(len(texts)) if k % 5 != 4], int)
 
@@ -123,14 +134,15 @@ def fit(
 
     Every language has an equal part in it, as far as it has texts. Held-out documents are never used.
     """
-    labels = docs.select(key, F.col(lang).alias("label"))
+    labels = docs.filter(F.length(text) <= max_chars).select(key, F.col(lang).alias("label"))
     return train(labelled_sample(docs.select(key, text), labels, rows, max_chars, key, text, even=True))
 
 
 def language(codes: Codes, text: Column) -> Column:
     """Struct of ``lang``, ``score`` (0 to 1) and ``ambiguous`` for each whole text.
 
-    Null texts and texts without a letter are ``und`` with score 0.
+    Null texts and texts without a letter are ``und`` with score 0. Every row is judged by
+    itself, so repeated rows get equal results and an empty table stays empty.
     """
 
     @F.arrow_udf("struct<lang: string, score: double, ambiguous: boolean>")

@@ -18,7 +18,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ROUNDS = 8
-EMAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}"
+# An address has at most 64 characters before the @ and 127 labels after it. The bounds keep long look-alikes harmless.
+EMAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{1,64}+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+){0,126}\.[A-Za-z]{2,}"
 DATE = r"(?<![\w/.-])\d{4}-\d{2}-\d{2}(?![\w/-])"
 ADDRESS = r"(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\w)"
 PHONE = r"(?<![\w+])(?:\+?\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\w)|(?<!\w)\+\d{1,3}(?:[ .-]?\d{2,4}){2,4}(?!\w)"
@@ -148,6 +149,7 @@ def pseudonym(value: Column, secret: str) -> Column:
 def with_pseudonyms(docs: DataFrame, secret: str, text: str = "text", count: str = "n_replaced") -> DataFrame:
     """``docs`` with personal values in ``text`` replaced, and their number in ``count``.
 
+    ``secret`` decides all pseudonyms: with it they can be undone, and another one gives others.
     Null texts stay null with a count of 0; empty texts and texts without such
     values stay as they are. Repeated rows get equal results. An earlier column
     called ``count`` is replaced.

@@ -5,7 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from consultflow.operators.joins import bounded_broadcast
+
 FOLDS = 5
+# Values that the draw of a key can take.
+DRAWS = 1 << 40
 
 
 def held_out(key: Column) -> Column:
@@ -25,11 +29,14 @@ def labelled_sample(
     equally many of each label, as far as there are, so that rare ones are in it.
     """
     usable = labels.filter(F.col("label").isNotNull() & F.col(key).isNotNull() & ~held_out(F.col(key)))
-    order = [F.xxhash64(key), F.col(key), F.col("label")]
+    draw = F.pmod(F.xxhash64(key), F.lit(DRAWS))
+    order = [draw, F.col(key), F.col("label")]
     if even:
-        # No task passes on more than ``rows`` of a label.
+        # The number of rows with a label tells below which draw about twice as many lie as are wanted. Only those are ranked.
+        counts = usable.groupBy("label").agg((2.0 * rows / F.count("*") * DRAWS).alias("_below"))
+        few = usable.join(bounded_broadcast(counts), "label").filter(draw < F.col("_below"))
         turn = F.row_number().over(Window.partitionBy("label").orderBy(*order))
-        usable, order = usable.select(key, "label", turn.alias("_turn")).filter(F.col("_turn") <= rows), [F.col("_turn"), *order]
+        usable, order = few.select(key, "label", turn.alias("_turn")), [F.col("_turn"), *order]
     drawn = usable.orderBy(*order).limit(rows).select(key, "label")
     # The limit bounds the broadcast side to ``rows`` keys with a label.
     found = docs.select(key, text).filter(F.length(text) <= max_chars).join(F.broadcast(drawn), key)

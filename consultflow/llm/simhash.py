@@ -9,10 +9,12 @@ its nodes together, from the top bit down. A pair of nodes carries the number
 of bits in which their prefixes differ and is dropped as soon as that number
 exceeds the allowed distance.
 
-To spread the walk over a cluster, the 64 bits are cut into one block more than
+To spread the walk over a cluster, the 64 bits are cut into two blocks more than
 the allowed distance. Two fingerprints within that distance agree in at least
-one whole block, so each trie is walked once per block, with that block rotated
-to the top and only below nodes that agree in it. Nodes with very many
+two whole blocks, so each trie is walked once per pair of blocks, with these on
+top and only below nodes that agree in both. For a distance of 4 these are 15
+walks over two million nodes each, so that a node of a very large corpus still
+holds few fingerprints, and each is copied 15 times at any size. Nodes with very many
 fingerprints are dealt out in chunks, and every pair of chunks is a work unit
 of its own. A unit keeps its links as stars (each fingerprint to one centre of
 its local group), so a group never yields all of its pairs.
@@ -21,11 +23,13 @@ its local group), so a group never yields all of its pairs.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
+from itertools import combinations, pairwise
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -157,32 +161,65 @@ def trie_links(left: np.ndarray, right: np.ndarray, depth: int, distance: int) -
     return _roots(parent)
 
 
-def _rotated(values: np.ndarray, by: int) -> np.ndarray:
-    return values if by == 0 else (values << np.uint64(by)) | (values >> np.uint64(BITS - by))
+@dataclass(frozen=True)
+class Walk:
+    """One order of the bits: blocks (first bit, length) from the top on, of which two must agree."""
 
+    blocks: tuple[tuple[int, int], ...]
 
-def _walk(distance: int, starts: list[int]):
+    @property
+    def depth(self) -> int:
+        return self.blocks[0][1] + self.blocks[1][1]
+
+    def arranged(self, values: np.ndarray) -> np.ndarray:
+        """``values`` with their bits in this order."""
+        result = np.zeros_like(values)
+        for first, length in self.blocks:
+            result = (result << np.uint64(length)) | ((values << np.uint64(first)) >> np.uint64(BITS - length))
+        return result
+
+    def top(self, value: str) -> Column:
+        """The bits that must agree, as a number."""
+        a, b = (F.shiftrightunsigned(F.shiftleft(value, first), BITS - length) for first, length in self.blocks[:2])
+        return F.shiftleft(a, self.blocks[1][1]).bitwiseOR(b)
+
+
+def walks(distance: int) -> list[Walk]:
+    """Every pair of blocks on top of the others."""
+    count = distance + 2
+    ends = [BITS * b // count for b in range(count + 1)]
+    blocks = [(a, b - a) for a, b in pairwise(ends)]
+    return [Walk((*pair, *(b for b in blocks if b not in pair))) for pair in combinations(blocks, 2)]
+
+
+def _walk(distance: int):
     """The links of every work unit that a partition holds."""
+    orders = walks(distance)
 
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = pa.Table.from_batches(batches) if (batches := list(batches)) else None
         if table is None or not table.num_rows:
             return
-        block, i, j, own, value = (table.column(c).to_numpy() for c in ("block", "i", "j", "own", "fingerprint"))
-        unit = np.vstack([block, i, j]).T
-        for b, x, y in np.unique(unit, axis=0):
-            here = (block == b) & (i == x) & (j == y)
-            depth = starts[b + 1] - starts[b]
-            values = value[here].view(np.uint64)
-            left = np.sort(_rotated(values[own[here] == x], starts[b]))
-            right = left if x == y else np.sort(_rotated(values[own[here] == y], starts[b]))
-            root = trie_links(left, right, depth, distance)
-            every = left if x == y else np.concatenate([left, right])
+        number, i, j, own, value = (table.column(c).to_numpy() for c in ("walk", "i", "j", "own", "fingerprint"))
+        rows = np.lexsort((j, i, number))
+        unit = np.vstack([number, i, j])[:, rows]
+        for here in np.split(rows, np.flatnonzero((np.diff(unit) != 0).any(axis=0)) + 1):
+            order, x, y = orders[number[here[0]]], i[here[0]], j[here[0]]
+
+            def side(chunk: int) -> tuple[np.ndarray, np.ndarray]:
+                values = value[here[own[here] == chunk]].view(np.uint64)
+                arranged = order.arranged(values)
+                by = np.argsort(arranged)
+                return arranged[by], values[by]
+
+            left, every = side(x)
+            right = left
+            if x != y:
+                right, more = side(y)
+                every = np.concatenate([every, more])
+            root = trie_links(left, right, order.depth, distance)
             linked = np.flatnonzero(root != np.arange(len(root)))
-            back = (BITS - starts[b]) % BITS
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(_rotated(every[k], back).view(np.int64)) for k in (linked, root[linked])], ["src", "dst"]
-            )
+            yield pa.RecordBatch.from_arrays([pa.array(every[k].view(np.int64)) for k in (linked, root[linked])], ["src", "dst"])
 
     return walk
 
@@ -193,29 +230,21 @@ def fingerprint_links(fingerprints: DataFrame, distance: int, chunk: int = CHUNK
     ``fingerprints`` has distinct values in its column ``fingerprint``. Every
     pair within the distance is connected through the links, not always directly.
     """
-    blocks = distance + 1
-    starts = [BITS * b // blocks for b in range(blocks + 1)]
-    tops = F.array(*[
-        F.struct(
-            F.lit(b).alias("block"),
-            F.shiftrightunsigned(F.shiftleft("fingerprint", starts[b]), BITS - starts[b + 1] + starts[b]).alias("top"),
-        )
-        for b in range(blocks)
-    ])
+    tops = F.array(*[F.struct(F.lit(n).alias("walk"), order.top("fingerprint").alias("top")) for n, order in enumerate(walks(distance))])
     keyed = fingerprints.select("fingerprint", F.inline(tops))
     crowded = (
-        keyed.groupBy("block", "top").count().filter(F.col("count") > chunk)
-        .select("block", "top", F.ceil(F.col("count") / chunk).cast("int").alias("chunks")).checkpoint()
+        keyed.groupBy("walk", "top").count().filter(F.col("count") > chunk)
+        .select("walk", "top", F.ceil(F.col("count") / chunk).cast("int").alias("chunks")).checkpoint()
     )
-    own = F.pmod(F.xxhash64("fingerprint", "block"), F.col("chunks")).cast("int")
+    own = F.pmod(F.xxhash64("fingerprint", "walk"), F.col("chunks")).cast("int")
     dealt = (
-        keyed.join(bounded_broadcast(crowded), ["block", "top"], "left")
+        keyed.join(bounded_broadcast(crowded), ["walk", "top"], "left")
         .withColumn("chunks", F.coalesce("chunks", F.lit(1)))
         .withColumn("own", own)
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
-        .select("block", "top", "own", "fingerprint", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
+        .select("walk", "top", "own", "fingerprint", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
     )
-    return dealt.repartition("block", "top", "i", "j").mapInArrow(_walk(distance, starts), "src long, dst long")
+    return dealt.repartition("walk", "top", "i", "j").mapInArrow(_walk(distance), "src long, dst long")
 
 
 def _components(marked: DataFrame, key: str, distance: int) -> DataFrame:

@@ -14,7 +14,7 @@ from __future__ import annotations
 import hashlib
 import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -25,6 +25,7 @@ from consultflow.operators.graph import dealt_anew
 
 SEGMENT_BYTES = 1 << 20
 TRANSFER_CHUNK = 1 << 14
+FILE_BYTES = 1 << 24
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _END = "\r\n\r\n"
 _ID = "urn:page:"
@@ -75,15 +76,20 @@ def page_records(
 
 def write_pages(
     pages: DataFrame, path: str, date: str = "2024-01-01T00:00:00Z", min_revisit: int = 1000,
-    segment: int = SEGMENT_BYTES, records_per_file: int = 5000, key: str = "page_id", url: str = "url", html: str = "html",
+    segment: int = SEGMENT_BYTES, records_per_file: int | None = None, key: str = "page_id", url: str = "url", html: str = "html",
 ) -> None:
     """Write one archive entry per page to gzipped files in a new folder ``path``.
 
     Of pages with equal payloads of at least ``min_revisit`` bytes, the one with
     the largest key is a response and the others revisit it. A null page has an
     empty payload. Pages with a null key are responses. Repeated rows are written
-    as often as they occur; other columns are ignored.
+    as often as they occur; other columns are ignored. An empty table gives an archive
+    without records. Unless ``records_per_file`` is given, a file takes about ``FILE_BYTES``
+    of pages, so that a reader can hold it.
     """
+    if records_per_file is None:
+        mean = pages.agg(F.avg(F.octet_length(F.col(html)))).first()[0] or 0
+        records_per_file = max(1, int(FILE_BYTES / (mean + 1000)))
     body = F.coalesce(F.col(html), F.lit("")).cast("binary")
     marked = pages.select(F.col(key).alias("id"), F.col(url).alias("url"), body.alias("body")).withColumn("digest", F.sha1("body"))
     shared = (
@@ -106,35 +112,58 @@ def write_pages(
     ).text(path)
 
 
-def _inflated(content: bytes) -> bytes:
-    """All members of a gzip file, or the bytes as they are."""
+def inflated(content: bytes, step: int = 1 << 20) -> Iterator[bytes]:
+    """The bytes of an archive in pieces: those of all members of a gzip file, or the content as it is.
+
+    What follows damage inside a gzip file can't be told; the pieces end there.
+    """
     if not content.startswith(b"\x1f\x8b"):
-        return content
-    parts = []
+        yield from (content[i:i + step] for i in range(0, len(content), step))
+        return
     while content:
         member = zlib.decompressobj(31)
-        parts += [member.decompress(content), member.flush()]
+        while not member.eof and content:
+            try:
+                yield member.decompress(content, step)
+            except zlib.error:
+                return
+            content = member.unconsumed_tail
         content = member.unused_data.lstrip(b"\0")
-    return b"".join(parts)
 
 
-def parsed_records(archive: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
+def parsed_records(pieces: Iterable[bytes]) -> Iterator[tuple[dict[str, str], bytes | None]]:
     """Header fields (names in lower case) and block of every record of an archive.
 
-    Reading stops where the bytes no longer form a whole record.
+    A record whose length is missing, wrong or beyond the end has no block; reading
+    goes on at the next header. One record is held at a time; only a length beyond the end
+    has the rest of the archive held, too.
     """
-    at = 0
-    while (start := archive.find(b"WARC/", at)) >= 0:
-        end = archive.find(b"\r\n\r\n", start)
-        if end < 0:
+    held, pieces = bytearray(), iter(pieces)
+
+    def reaches(length: int) -> bool:
+        while len(held) < length and (piece := next(pieces, None)) is not None:
+            held.extend(piece)
+        return len(held) >= length
+
+    def found(mark: bytes, start: int) -> int:
+        while (at := held.find(mark, start)) < 0:
+            start = max(start, len(held) - len(mark) + 1)
+            if not reaches(len(held) + 1):
+                return -1
+        return at
+
+    while (start := found(b"WARC/", 0)) >= 0:
+        del held[:start]
+        if (end := found(b"\r\n\r\n", 0)) < 0:
             return
-        lines = archive[start:end].decode("utf-8", "replace").split("\r\n")[1:]
+        lines = held[:end].decode("utf-8", "replace").split("\r\n")[1:]
         fields = {name.strip().lower(): value.strip() for name, _, value in (line.partition(":") for line in lines)}
         size = fields.get("content-length", "")
-        if not size.isdigit() or end + 4 + int(size) > len(archive):
-            return
-        at = end + 4 + int(size)
-        yield fields, archive[end + 4:at]
+        last = end + 4 + int(size) if re.fullmatch("[0-9]{1,18}", size) else 0
+        # Two line breaks end a record; at the end of an archive they may be missing.
+        whole = last and reaches(last) and (not reaches(last + 2) or held[last:last + 2] == b"\r\n")
+        yield fields, bytes(held[end + 4:last]) if whole else None
+        del held[:last if whole else end]
 
 
 def payload_of(block: bytes) -> bytes | None:
@@ -160,22 +189,24 @@ def payload_of(block: bytes) -> bytes | None:
         at += 2
 
 
+def _number(text: str | None) -> int | None:
+    return int(text) if text and re.fullmatch("[0-9]{1,9}", text) else None
+
+
 _RECORD = "type string, id string, refers_to string, uri string, digest string, origin string, segment int, total bigint, block binary"
 
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:
-    """Every record of the archives below ``path`` as one row."""
+    """Every record of the archives below ``path`` as one row; a damaged record has a null block."""
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def row(f: dict[str, str], block: bytes) -> dict:
+        def row(f: dict[str, str], block: bytes | None) -> dict:
             name = f.get("warc-record-id", "").strip("<>")
             origin = f.get("warc-segment-origin-id", "").strip("<>")
-            number = f.get("warc-segment-number")
             return {
                 "type": f.get("warc-type"), "id": name, "refers_to": f.get("warc-refers-to", "").strip("<>") or None,
                 "uri": f.get("warc-target-uri"), "digest": f.get("warc-payload-digest", "").rpartition(":")[2] or None,
-                "origin": origin or name, "segment": int(number) if number else None,
-                "total": int(f["warc-segment-total-length"]) if "warc-segment-total-length" in f else None, "block": block,
+                "origin": origin or name, "segment": _number(f.get("warc-segment-number")), "total": _number(f.get("warc-segment-total-length")), "block": block,
             }
 
         schema = pa.schema([
@@ -185,9 +216,9 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
         for batch in batches:
             for content in batch.column(0):
                 held, size = [], 0
-                for fields, block in parsed_records(_inflated(content.as_py())):
+                for fields, block in parsed_records(inflated(content.as_py())):
                     held.append(row(fields, block))
-                    size += len(block)
+                    size += len(block or b"")
                     if size > 1 << 24:
                         yield pa.RecordBatch.from_pylist(held, schema)
                         held, size = [], 0

@@ -99,6 +99,16 @@ def test_pseudonyms_keep_format_and_link_equal_values(spark):
     assert other != card
 
 
+def test_pseudonyms_of_endless_look_alikes(spark):
+    # Invented texts of a million characters and more that look like values to their end.
+    units = ["a@" + "b." * 600_000 + "com", "x" * 10**6 + "@y.org", "a@" + "b" * 10**6, "1" * 10**6, "1-" * 500_000, "1.2." * 250_000, "2020-01-01-" * 90_000, "+1 23 " * 170_000, "a@b.c" * 200_000]
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate([*units, "ask j.doe@mail.example.org."])], "doc_id long, text string")
+    got = {r.doc_id: r for r in pseudonyms.with_pseudonyms(docs, "key").collect()}
+    assert all(len(got[i].text) == len(t) for i, t in enumerate(units))
+    assert got[len(units)].n_replaced == 1 and got[len(units)].text.endswith("@mail.example.org.")
+    assert pseudonyms.with_pseudonyms(docs.limit(0), "key").count() == 0
+
+
 def test_permutation_reaches_every_value_once(spark):
     days = spark.range(36524).select(F.date_format(F.date_add(F.lit("1900-01-01").cast("date"), F.col("id").cast("int")), "yyyy-MM-dd").alias("v"))
     r = days.select(pseudonyms.pseudonym(F.col("v"), "k").alias("p")).agg(F.count_distinct("p").alias("n"), F.min("p").alias("a"), F.max("p").alias("b")).first()
@@ -152,7 +162,22 @@ def test_framing_and_gzip_members():
     assert warc.payload_of(chunked[:-12]) is None
     assert warc.payload_of(b"HTTP/1.1 200 OK\r\n\r\nplain") == b"plain"
     import gzip
-    assert warc._inflated(gzip.compress(b"one") + gzip.compress(b"two")) == b"onetwo"
+    assert b"".join(warc.inflated(gzip.compress(b"one") + gzip.compress(b"two"), step=2)) == b"onetwo"
+
+
+@pytest.mark.parametrize("step", [1, 7, 1 << 20])
+def test_reading_goes_on_after_a_damaged_record(step):
+    def record(name: str, length: object, block: bytes) -> bytes:
+        return f"WARC/1.1\r\nWARC-Record-ID: {name}\r\nContent-Length: {length}\r\n\r\n".encode() + block + b"\r\n\r\n"
+
+    # Lengths damaged on purpose: missing, too short, and beyond the end of the archive.
+    archive = b"".join([
+        record("a", 3, b"one"), record("b", "", b"two"), record("c", 4, b"four"), record("d", 2, b"three"),
+        record("e", 10**6, b"six"), record("f", 0, b""), record("g", 5, b"WARC/"),
+    ])
+    pieces = [archive[i:i + step] for i in range(0, len(archive), step)]
+    got = [(f["warc-record-id"], b) for f, b in warc.parsed_records(pieces)]
+    assert got == [("a", b"one"), ("b", None), ("c", b"four"), ("d", None), ("e", None), ("f", b""), ("g", b"WARC/")]
 
 
 def test_pipeline_stages_on_odd_rows(spark, small_dir):

@@ -202,3 +202,15 @@ def test_index_counts_and_locates_every_word_pair():
         for (a, b), first, last in zip(pairs, low, high):
             expected = np.flatnonzero((symbols[:-1] == a) & (symbols[1:] == b)).tolist()
             assert sorted(index.locate(np.arange(first, max(first, last))).tolist()) == expected
+
+
+def test_number_signs_are_no_letters_and_long_texts_are_scored_whole(monkeypatch):
+    codes = language_id.train([("the cat and the dog " * 3, "en"), ("die Katze und der Hund " * 3, "de")] * 10)
+    for text in ("½", "12 ² ½", "Ⅷ", "_ 1"):
+        assert language_id.identify(codes, text.encode()) == ("und", 0.0, True)
+    assert language_id.identify(codes, "½ the".encode())[0] == "en"
+    text = ("the cat und der dog " * 50).encode()
+    whole = language_id.identify(codes, text)
+    monkeypatch.setattr(language_id, "STRETCH", 7)
+    pieces = language_id.identify(codes, text)
+    assert pieces[0] == whole[0] and abs(pieces[1] - whole[1]) < 1e-9
