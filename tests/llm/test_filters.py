@@ -213,4 +213,5 @@ def test_number_signs_are_no_letters_and_long_texts_are_scored_whole(monkeypatch
     whole = language_id.identify(codes, text)
     monkeypatch.setattr(language_id, "STRETCH", 7)
     pieces = language_id.identify(codes, text)
-    assert pieces[0] == whole[0] and abs(pieces[1] - whole[1]) < 1e-9
+    # Weights have single precision, so the order in which they are added up shows.
+    assert pieces[0] == whole[0] and abs(pieces[1] - whole[1]) < 1e-5
