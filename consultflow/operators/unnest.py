@@ -18,14 +18,6 @@ def explode_answers(responses: DataFrame, alias: str = "answer") -> DataFrame:
     return responses.withColumn(alias, F.explode("questions_answers_list"))
 
 
-def explode_answers_with_position(responses: DataFrame, alias: str = "answer") -> DataFrame:
-    """One row per answer element with its 1-based ``position`` in the list."""
-    others = [F.col(f"`{c}`") for c in responses.columns]
-    return responses.select(*others, F.posexplode("questions_answers_list").alias("_pos", alias)).withColumn(
-        "position", (F.col("_pos") + 1).cast("int")
-    ).drop("_pos")
-
-
 def explode_owners(cores: DataFrame, alias: str = "owner") -> DataFrame:
     return cores.withColumn(alias, F.explode("owners"))
 

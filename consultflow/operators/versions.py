@@ -35,14 +35,3 @@ def latest_versions(responses: DataFrame, keep_id_column: bool = False) -> DataF
         .drop("_version_rank")
     )
     return latest if keep_id_column else latest.drop(FEEDBACK_ID)
-
-
-def earliest_versions(responses: DataFrame) -> DataFrame:
-    """One row per submission id: the version with the smallest ``submitted_at``."""
-    rank = Window.partitionBy(FEEDBACK_ID).orderBy(F.col("submitted_at").asc(), F.col("modified_at").asc())
-    return (
-        with_feedback_id(responses)
-        .withColumn("_version_rank", F.row_number().over(rank))
-        .filter(F.col("_version_rank") == 1)
-        .drop("_version_rank")
-    )

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import itertools
+import random
 
 from pyspark.sql import functions as F
 
+from consultflow.operators import similarity
 from consultflow.operators.graph import connected_components
-from consultflow.operators.similarity import similar_pairs
+from consultflow.operators.similarity import similar_groups, similar_pairs
 from consultflow.plans import text_mining as TM
 from consultflow.sources import collections as load
 
@@ -170,3 +172,39 @@ def test_campaign_clusters_match_brute_force(spark):
         groups.setdefault(find(t), []).append(t)
     expected = {t: (min(g), len(g), len(g)) for g in groups.values() if len(g) > 1 for t in g}
     assert got == expected and expected
+
+
+def test_similar_groups_follow_all_chains(spark):
+    rng, words = random.Random(8), [f"w{i}" for i in range(400)]
+    texts = []
+    for family in range(6):
+        base = rng.sample(words, 40)
+        for _ in range(25):
+            # Variants with one changed word each, and some that drift further from variant to variant.
+            base = base if family < 3 else changed
+            changed = [*base]
+            changed[rng.randrange(40)] = rng.choice(words)
+            texts.append((f"g{family % 2}", " ".join(changed)))
+    texts += [("g0", "a lone text"), ("g0", ""), (None, texts[0][1]), texts[0]]
+    frame = spark.createDataFrame(texts, "g string, t string")
+    got = {(r.g, r.t): r.cluster for r in similar_groups(frame, "g", "t", 0.8).collect()}
+    nodes = {t for t in texts if t[0]}
+    cluster = {n: n for n in nodes}
+    sets = {n: shingle_set(n[1]) for n in nodes}
+    near = [(a, b) for a, b in itertools.combinations(sorted(nodes), 2) if a[0] == b[0] and len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b])]
+    for _ in nodes:
+        for a, b in near:
+            cluster[a] = cluster[b] = min(cluster[a], cluster[b])
+    assert got == {n: cluster[n][1] for pair in near for n in pair} and len(set(got.values())) >= 6
+
+
+def test_a_campaign_does_not_compare_all_its_pairs(spark, monkeypatch):
+    rng = random.Random(9)
+    base = [f"w{i}" for i in range(100)]
+    texts = [" ".join([*base[:i], "edited", *base[i + 1:]]) for i in rng.sample(range(100), 90)]
+    compared, plain = [], similarity._compared
+    monkeypatch.setattr(similarity, "_compared", lambda candidates, *rest: compared.append(candidates.count()) or plain(candidates, *rest))
+    frame = spark.createDataFrame([("g", t) for t in texts], "g string, t string")
+    assert {(r.t, r.cluster) for r in similar_groups(frame, "g", "t", 0.8).collect()} == {(t, min(texts)) for t in texts}
+    # There are 4,005 pairs, all of them similar.
+    assert sum(compared) < 800
