@@ -10,7 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from consultflow.plans import activity, documents, ingest, reports, staged, store, text_mining
+from consultflow.plans import (
+    activity, documents, ingest, losses, opinions, refresh, release, reports, staged, store, text_mining,
+)
 from consultflow.sources import drops, storage
 from consultflow.streaming import jobs as streams
 from consultflow.streaming import sources as stream_sources
@@ -436,3 +438,23 @@ def stream_closing_reports(spark: SparkSession, base_dir: str) -> DataFrame:
     responses = stream_sources.stream_table(spark, base_dir, "responses")
     streams.run(watch.stream_submissions_in_time(responses, cores, folder, f"{folder}/checkpoint"))
     return watch.issue_closing_reports(spark, cores, folder)
+
+
+def migration_losses(spark: SparkSession, base_dir: str) -> DataFrame:
+    return losses.migration_losses(
+        load.cores(spark, base_dir), load.responses(spark, base_dir), load.questions(spark, base_dir),
+        load.question_totals(spark, base_dir),
+    )
+
+
+def open_data_release(spark: SparkSession, base_dir: str) -> DataFrame:
+    folder = storage.work_dir(spark, "open_data", storage.new_snapshot_name())
+    return spark.read.schema(release.RELEASE_SCHEMA).json(release.run_open_data_job(spark, base_dir, f"{folder}/release"))
+
+
+def opinion_groups(spark: SparkSession, base_dir: str) -> DataFrame:
+    return opinions.opinion_groups(load.cores(spark, base_dir), load.responses(spark, base_dir), load.questions(spark, base_dir))
+
+
+def refresh_collections(spark: SparkSession, base_dir: str) -> DataFrame:
+    return refresh.refresh_from(spark, base_dir, storage.work_dir(spark, "document_store", storage.new_snapshot_name()))
