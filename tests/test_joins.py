@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from consultflow.operators.joins import hot_keys, join_dimension
 from consultflow.plans import documents
+from tests.fixture import frames
 
 
 @pytest.fixture()
@@ -54,3 +55,18 @@ def test_document_jobs_give_equal_rows_without_broadcast(spark, small_dir, no_br
     shuffled = digest()
     spark.conf.unset("consultflow.broadcast.maxRows")
     assert digest() == shuffled
+
+
+@pytest.mark.parametrize("job, tables", [
+    (documents.feedbacks, ["cores", "responses", "questions"]),
+    (documents.consultations, ["cores", "responses", "questions"]),
+    (documents.analytics, ["cores", "responses", "questions", "question_totals"]),
+])
+def test_combinations_of_a_consultation_do_not_count_for_the_broadcast_bound(spark, no_broadcast, job, tables):
+    # Four consultations, one of which has eight or more combinations of sets, links, owners and questions.
+    data = frames(spark)
+    expected = job(*[data[t] for t in tables]).count()
+    spark.conf.set("consultflow.broadcast.maxRows", "4")
+    documents_of_all = job(*[data[t] for t in tables])
+    assert "_salt" not in documents_of_all._jdf.queryExecution().toString()
+    assert documents_of_all.count() == expected
