@@ -138,6 +138,18 @@ def test_related_consultations(spark, medium_dir, crowded):
     assert all(got[a] == pytest.approx(best[a]) for a in best)
 
 
+def test_related_consultations_are_found_across_blocks(spark):
+    # Made-up keywords: thirty consultations that share words to different degrees.
+    words = [(f"k{i:02}", 1, ([], [(1 + i * j % 7, f"w{j}") for j in range(1, 20) if i % j < 3], None)) for i in range(30)]
+    totals = spark.createDataFrame(words, schemas.QUESTION_TOTALS)
+    similar, best = closest(reports.keyword_rollup(totals).collect())
+    got = defaultdict(list)
+    for r in reports.related_consultations(totals, block=8).orderBy("consultationKey", "rank").collect():
+        assert r.similarity == pytest.approx(similar[r.consultationKey, r.relatedKey])
+        got[r.consultationKey].append(r.similarity)
+    assert got.keys() == best.keys() and all(got[a] == pytest.approx(best[a]) for a in best)
+
+
 def test_answer_changes_lead_from_the_old_table_to_the_new(spark, case):
     folder, _ = case
     responses, landed = load.responses(spark, folder), load.response_drops(spark, folder)
