@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import itertools
 import random
+import re
 
 from pyspark.sql import functions as F
 
@@ -12,6 +13,7 @@ from consultflow.operators.graph import connected_components
 from consultflow.operators.similarity import similar_groups, similar_pairs
 from consultflow.plans import text_mining as TM
 from consultflow.sources import collections as load
+from tests.fixture import frames
 
 
 def shingle_set(text):
@@ -122,6 +124,16 @@ def test_summaries_are_sentences_of_their_answers(spark, small_dir):
             assert any(r.sentence in t for t in texts[key])
 
 
+def test_summaries_move_words_by_number(spark):
+    # Words are joined to their frequencies by the number of the question, not by its long key.
+    data = frames(spark)
+    summaries = TM.extractive_summaries(data["questions"], data["responses"])
+    # "Very good": both words are as frequent as the most frequent one, none is in the title, and it comes first.
+    assert [(r.consultationKey, r.questionId, r.rank, r.sentence, r.score) for r in summaries.collect()] == [("PC-A", 2, 1, "Very good", 1.5)]
+    moved = re.findall(r"hashpartitioning\((.*?word#.*?)\)", summaries._jdf.queryExecution().executedPlan().toString())
+    assert moved and not any("consultationKey" in keys for keys in moved)
+
+
 def test_every_open_answer_gets_one_topic(spark, small_dir):
     questions, responses = load.questions(spark, small_dir), load.responses(spark, small_dir)
     topics = TM.answer_topics(questions, responses, topics=4)
