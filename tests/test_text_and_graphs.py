@@ -220,3 +220,14 @@ def test_a_campaign_does_not_compare_all_its_pairs(spark, monkeypatch):
     assert {(r.t, r.cluster) for r in similar_groups(frame, "g", "t", 0.8).collect()} == {(t, min(texts)) for t in texts}
     # There are 4,005 pairs, all of them similar.
     assert sum(compared) < 800
+
+
+def optimized(df):
+    return df._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_a_text_is_split_once_for_all_its_shingles(spark):
+    texts = spark.createDataFrame([("one two three four",), ("one two",)], "t string")
+    found = texts.select(similarity.shingles(F.col("t")).alias("s"))
+    assert optimized(found).count("split(") == 1
+    assert [set(r.s) for r in found.collect()] == [{"one two three", "two three four"}, {"one two"}]
