@@ -231,3 +231,12 @@ def test_a_text_is_split_once_for_all_its_shingles(spark):
     found = texts.select(similarity.shingles(F.col("t")).alias("s"))
     assert optimized(found).count("split(") == 1
     assert [set(r.s) for r in found.collect()] == [{"one two three", "two three four"}, {"one two"}]
+
+
+def test_only_open_answers_are_normalised_and_only_once(spark):
+    made = frames(spark)
+    texts = TM._open_texts(made["questions"], made["responses"]).select("feedbackId", "text")
+    plan = optimized(texts)
+    assert plan.count("ArrowEvalPython") == 1 and plan.count("regexp_replace") == 1
+    assert plan.index("ArrowEvalPython") < plan.index("LeftSemi")
+    assert [tuple(r) for r in texts.collect()] == [("r1", "très bien")]
