@@ -240,3 +240,11 @@ def test_only_open_answers_are_normalised_and_only_once(spark):
     assert plan.count("ArrowEvalPython") == 1 and plan.count("regexp_replace") == 1
     assert plan.index("ArrowEvalPython") < plan.index("LeftSemi")
     assert [tuple(r) for r in texts.collect()] == [("r1", "très bien")]
+
+
+def test_keywords_read_the_answers_once(spark):
+    made = frames(spark)
+    found = TM.question_keywords_tfidf(made["questions"], made["responses"])
+    assert "questions_answers_list" not in optimized(found)
+    # One question is the only document, so no term tells it from others.
+    assert {(r.term, r.score) for r in found.collect()} == {("very", 0.0), ("good", 0.0)}
