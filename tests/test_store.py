@@ -34,6 +34,13 @@ def test_numbers_continue_across_ranges(spark):
         assert [v for _, v in sorted(pairs)] == sorted(v for _, v in pairs)
 
 
+def test_gathered_answers_are_not_joined_again(spark, data_root):
+    """The documents hold all answer texts, so a join after they are built would move every text once more."""
+    documents = runs.consultation_documents_by_question(spark, f"{data_root}/sf0.001")
+    above = documents._jdf.queryExecution().optimizedPlan().toString().split("collect_list(answer")
+    assert len(above) > 1 and "Join" not in above[0]
+
+
 def by_question(t, size):
     given = defaultdict(list)
     for r in sorted(t.latest, key=lambda r: r["oid"]):
