@@ -18,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from consultflow.functions import columns as C
 from consultflow.functions import text as X
-from consultflow.operators.joins import bounded_broadcast
+from consultflow.operators.joins import bounded_broadcast, join_dimension
 from consultflow.operators.versions import latest_versions
 from consultflow.plans import documents
 from consultflow.plans.common import KEY, day_after_utc, question_flags
@@ -261,7 +261,7 @@ def stream_consultation_refresh(
     from consultflow.plans import ingest, reports
 
     spark = stream.sparkSession
-    submissions = UpsertTable(spark, f"{root}/submissions", schemas.RESPONSES, C.object_id(F.col("_id")), ingest.merge_submissions)
+    submissions = ingest.submissions_table(spark, f"{root}/submissions")
     summary = _summary_table(spark, root)
     submissions.upsert(responses, FIRST_LOAD)
     if not summary.applied(FIRST_LOAD):
@@ -277,7 +277,7 @@ def stream_consultation_refresh(
         touched = keys.select(F.col(KEY).alias("displayName")).distinct().checkpoint()
         touched_cores = cores.join(touched, "displayName", "left_semi")
         merged = submissions.read(before=batch_id + 1)
-        own = merged.join(touched.withColumnRenamed("displayName", KEY), KEY, "left_semi").select(merged.columns)
+        own = join_dimension(merged, touched, {KEY: "displayName"}, "left_semi")
         summary.upsert(reports.consultation_summary(touched_cores, questions, own).checkpoint(), batch_id)
 
     return _start(stream, checkpoint).foreachBatch(apply).start()

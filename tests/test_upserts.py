@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from consultflow.sources import storage
-from consultflow.streaming.upserts import UpsertTable, replaced
+from consultflow.streaming.upserts import BUCKET, UpsertTable, replaced
 
 
 def rows(df):
@@ -79,3 +79,20 @@ def test_a_batch_that_stopped_halfway_is_applied_by_the_next_try(spark, scratch,
     assert rows(table.read()) == [("a", 0), ("b", 0)]
     table.upsert(batch, 1)
     assert rows(table.read()) == [("a", 1), ("b", 0)]
+
+
+def test_a_merge_by_bucket_leaves_one_file_for_each_bucket(spark, scratch):
+    """Submissions are moved once, by bucket, and not once more to be written."""
+    moved = []
+
+    def merge(held, rows):
+        both = held.unionByName(rows).repartition(BUCKET)
+        moved.append(both)
+        return both.groupBy(BUCKET, "k").agg(F.max("v").alias("v"))
+
+    schema = spark.createDataFrame([], "k string, v int").schema
+    table = UpsertTable(spark, scratch, schema, F.col("k"), merge, 4, merges_buckets=True)
+    for batch, value in enumerate((1, 2)):
+        table.upsert(spark.createDataFrame([(str(i), value) for i in range(100 * value)], schema), batch)
+    assert rows(table.read()) == sorted((str(i), 2) for i in range(200))
+    assert len(table.read().inputFiles()) == 4 and all(BUCKET in frame.columns for frame in moved)
