@@ -107,6 +107,12 @@ def test_classifiers_beat_their_quality_bars(spark, medium_dir):
     assert accuracy >= 0.9
 
 
+def test_letter_triples_overlap_and_keep_characters_whole(spark):
+    texts = spark.createDataFrame([("Ab\ncd",), ("a\U0001F600b",), ("no",), ("",)], "features_text string")
+    found = [row.trigrams for row in TM.language_pipeline().getStages()[0].transform(texts).collect()]
+    assert found == [["a b \n", "b \n c", "\n c d"], ["a \U0001F600 b"], [], []]
+
+
 def test_summaries_are_sentences_of_their_answers(spark, small_dir):
     questions, responses = load.questions(spark, small_dir), load.responses(spark, small_dir)
     summaries = TM.extractive_summaries(questions, responses).collect()
